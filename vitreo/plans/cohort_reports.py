@@ -38,6 +38,13 @@ _BAND_SQL = ("CASE WHEN age BETWEEN 0 AND 20 THEN '0-20' WHEN age BETWEEN 21 AND
              "WHEN age BETWEEN 31 AND 40 THEN '31-40' WHEN age BETWEEN 41 AND 50 THEN '41-50' "
              "WHEN age BETWEEN 51 AND 60 THEN '51-60' WHEN age BETWEEN 61 AND 70 THEN '61-70' "
              "WHEN age BETWEEN 71 AND 80 THEN '71-80' ELSE '81+' END")
+
+
+def typed_exams_sql(source: str) -> str:
+    """CTEs ``typed`` (cast rows) and ``patients`` (latest row per id) over a relation of raw exam rows."""
+    return TYPED_EXAMS_SQL.replace("FROM exam_records", f"FROM {source}")
+
+
 TYPED_EXAMS_SQL = f"""typed0 AS (
   SELECT *, {_INT_SQL.format(c='patient_age')} AS age, {_FLAG_SQL} FROM exam_records
 ), typed AS (
@@ -331,3 +338,64 @@ SELECT id, max(struct_pack(t := loaded_at, a := age)).a AS age,
   max(CASE WHEN filename = left_fundus THEN struct_pack(t := loaded_at, k := left_keywords) END).k AS left_keywords,
   max(CASE WHEN filename = right_fundus THEN struct_pack(t := loaded_at, k := right_keywords) END).k AS right_keywords
 FROM typed WHERE id IS NOT NULL GROUP BY id"""
+
+
+LIMITED_BAND_COUNTS_SQL = f"""WITH {TYPED_EXAMS_SQL},
+r AS (SELECT age_group, id, row_number() OVER (ORDER BY loaded_at, filename, id NULLS FIRST) AS rn FROM typed),
+lim(row_limit) AS (VALUES (1000), (10000), (50000), (100000))
+SELECT CAST(row_limit AS INTEGER) AS row_limit, age_group, CAST(COUNT(id) AS BIGINT) AS patient_count
+FROM lim JOIN r ON r.rn <= lim.row_limit GROUP BY row_limit, age_group"""
+
+EXAM_SCAN_TYPED_SQL = f"""WITH {TYPED_EXAMS_SQL}
+SELECT id, filename,
+  CASE WHEN filename = left_fundus THEN 'left' WHEN filename = right_fundus THEN 'right' END AS eye,
+  age, age_group, sex, dx_n, dx_d, dx_g, dx_c, dx_a, dx_h, dx_m, dx_o, label_count, exam_time, loaded_at
+FROM typed"""
+
+PATIENT_DEDUPE_SQL = f"""WITH {TYPED_EXAMS_SQL}
+SELECT id, filename, age, age_group, sex, dx_n, dx_d, dx_g, dx_c, dx_a, dx_h, dx_m, dx_o, loaded_at FROM patients"""
+
+_LIST_RE = "^\\[" + ",".join([" *([0-9]+) *"] * 8) + "\\]$"
+PARSE_LABEL_LIST_SQL = f"""WITH {TYPED_EXAMS_SQL}, p AS (
+  SELECT *, COALESCE(regexp_matches(trim(labels), '{_LIST_RE}'), false) AS labels_valid FROM typed
+), q AS (
+  SELECT *, {", ".join(f"CASE WHEN labels_valid THEN TRY_CAST(regexp_extract(trim(labels), '{_LIST_RE}', {i + 1}) AS INTEGER) END AS l_{f}" for i, f in enumerate("ndgcahmo"))}
+  FROM p
+)
+SELECT id, filename, labels, labels_valid, l_n, l_d, l_g, l_c, l_a, l_h, l_m, l_o,
+  labels_valid AND {" AND ".join(f"COALESCE(l_{f} = dx_{f}, false)" for f in "ndgcahmo")} AS agrees
+FROM q"""
+
+LABEL_CORRELATIONS_SQL = f"""WITH {TYPED_EXAMS_SQL}, labels(label, pos) AS (
+  VALUES ('N', 0), ('D', 1), ('G', 2), ('C', 3), ('A', 4), ('H', 5), ('M', 6), ('O', 7)),
+v AS (
+  SELECT label, CAST([dx_n, dx_d, dx_g, dx_c, dx_a, dx_h, dx_m, dx_o][pos + 1] AS DOUBLE) AS flag,
+    CASE WHEN age BETWEEN 0 AND 120 THEN CAST(age AS DOUBLE) END AS a,
+    CASE WHEN patient_sex = 'Male' THEN 1.0 WHEN patient_sex = 'Female' THEN 0.0 END AS m
+  FROM labels CROSS JOIN typed
+), w AS (
+  SELECT label, CASE WHEN a IS NOT NULL AND flag IS NOT NULL THEN a END AS a1,
+    CASE WHEN a IS NOT NULL AND flag IS NOT NULL THEN flag END AS f1,
+    CASE WHEN m IS NOT NULL AND flag IS NOT NULL THEN m END AS m2,
+    CASE WHEN m IS NOT NULL AND flag IS NOT NULL THEN flag END AS f2
+  FROM v
+)
+SELECT label,
+  CASE WHEN COUNT(a1) >= 2 AND var_pop(a1) > 0 AND var_pop(f1) > 0 THEN corr(a1, f1) END AS corr_age,
+  CAST(COUNT(a1) AS BIGINT) AS age_rows,
+  CASE WHEN COUNT(m2) >= 2 AND var_pop(m2) > 0 AND var_pop(f2) > 0 THEN corr(m2, f2) END AS corr_male,
+  CAST(COUNT(m2) AS BIGINT) AS sex_rows
+FROM w GROUP BY label"""
+
+_TS_COLUMNS = ("exam_time", "loaded_at")
+_ALL_COLUMNS = ("id", "patient_age", "patient_sex", "left_fundus", "right_fundus", "left_keywords",
+                "right_keywords", "n", "d", "g", "c", "a", "h", "m", "o", "labels", "filename",
+                "exam_time", "loaded_at")
+EXAM_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS row_count,
+  CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count,
+  CAST({"0" if c in _TS_COLUMNS else f"COUNT(*) FILTER (WHERE trim({c}) = '')"} AS BIGINT) AS blank_count,
+  CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_count,
+  {f"strftime(MIN({c}), '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MIN({c})"} AS min_value,
+  {f"strftime(MAX({c}), '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MAX({c})"} AS max_value
+FROM exam_records""" for c in _ALL_COLUMNS)

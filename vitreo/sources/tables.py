@@ -97,3 +97,11 @@ def read_image_folder(spark: SparkSession, folder: str, glob: str = "*") -> Data
     """Every file under an image folder, recursively, as (path, modification_time, length, content)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", True).load(folder))
+
+
+def class_list(spark: SparkSession, data_dir: str, max_classes: int = 1000) -> list[str]:
+    """Class names in class_index order. The class table is a small fixed dimension; its size is checked."""
+    rows = read_table(spark, data_dir, "class_names").orderBy("class_index").limit(max_classes + 1).collect()
+    if len(rows) > max_classes:
+        raise ValueError(f"class_names has more than {max_classes} rows")
+    return [r["name"] for r in rows]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -41,6 +42,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     return v
 
 
@@ -59,9 +62,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, tol: float = 1e-6):
     columns = spark_df.columns
     got = rows_of([r.asDict(recursive=True) for r in spark_df.collect()], columns)
     con = duckdb_views(data_dir)
-    ref_df = con.execute(sql).df()
-    assert list(ref_df.columns) == columns, (list(ref_df.columns), columns)
-    want = rows_of(ref_df.to_dict("records"), columns)
+    cur = con.execute(sql)
+    ref_columns = [d[0] for d in cur.description]
+    assert ref_columns == columns, (ref_columns, columns)
+    want = rows_of([dict(zip(ref_columns, r)) for r in cur.fetchall()], columns)
     got.sort(key=_key)
     want.sort(key=_key)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"

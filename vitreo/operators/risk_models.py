@@ -1,10 +1,13 @@
 """Per-diagnosis logistic risk models from age and sex, with in-sample AUC.
 
-The features are assembled once and cached; the eight fits (one per flag) then run as
-concurrent Spark jobs from a thread pool. AUC is computed exactly for all eight labels in
-one grouped pass: a model's score depends only on (age, sex index), so the scores form a
-small table of distinct values whose cumulative negative counts give the rank statistic
-(tied scores count one half).
+The only features are age and a sex index, so the exam rows are first aggregated, in one
+pass for all eight flags, into binomial counts per (flag, age, sex index): positives and
+negatives. Each group becomes two weighted rows, and MLlib's logistic regression is fitted
+on those with ``weightCol``. The weighted objective (and the weighted standardisation) is
+exactly that of the raw rows, while the fitted table's size depends on the number of
+distinct ages and sex values, not on the number of exams. The eight fits run as concurrent
+Spark jobs. AUC is computed exactly from the same groups: scores are ordered per flag and
+cumulative negative counts give the rank statistic (tied scores count one half).
 """
 
 from __future__ import annotations
@@ -34,28 +37,44 @@ def model_rows(typed: DataFrame, indexer: StringIndexerModel) -> DataFrame:
         .transform(indexed.filter(F.col("age").isNotNull()))
 
 
-def fit_label_models(rows: DataFrame, max_iter: int = 10, parallelism: int = 8) -> dict[str, LogisticRegressionModel]:
+def binomial_groups(typed: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+    """(label, age, sex_index, pos, neg) over the usable rows of every flag (age known, flag 0/1)."""
+    indexed = indexer.transform(typed.select("age", "patient_sex", *DX))
+    long = _long_rows(indexed).select("label", "age", "sex_index", "flag")
+    usable = long.filter(F.col("age").isNotNull() & F.col("flag").isin(0, 1))
+    return usable.groupBy("label", "age", "sex_index").agg(F.count_if(F.col("flag") == 1).alias("pos"),
+                                                           F.count_if(F.col("flag") == 0).alias("neg"))
+
+
+def weighted_rows(groups: DataFrame) -> DataFrame:
+    """Two rows per group, label 1 weighted by positives and label 0 by negatives (zero weights dropped)."""
+    sides = F.array(F.struct(F.lit(1.0).alias("y"), F.col("pos").cast("double").alias("w")),
+                    F.struct(F.lit(0.0).alias("y"), F.col("neg").cast("double").alias("w")))
+    rows = groups.select("label", "age", "sex_index", F.explode(sides).alias("s")).select(
+        "label", "age", "sex_index", "s.y", "s.w").filter(F.col("w") > 0)
+    return VectorAssembler(inputCols=["age", "sex_index"], outputCol="features").transform(rows)
+
+
+def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8) -> dict[str, LogisticRegressionModel]:
     """One binary logistic regression per flag (intercept, no penalty, standardised features)."""
-    cached = rows.select("features", *DX).cache()
+    data = weighted_rows(groups).select("label", "features", "y", "w").cache()
 
-    def fit(i: int):
-        dx = DX[i]
-        data = cached.filter(F.col(dx).isin(0, 1)).select("features", F.col(dx).cast("double").alias("label"))
+    def fit(code: str):
         lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                                standardization=True, featuresCol="features", labelCol="label")
-        return CODES[i], lr.fit(data)
+                                standardization=True, featuresCol="features", labelCol="y", weightCol="w")
+        return code, lr.fit(data.filter(F.col("label") == code))
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return dict(pool.map(fit, range(len(DX))))
+            return dict(pool.map(fit, CODES))
     finally:
-        cached.unpersist()
+        data.unpersist()
 
 
 def save_models(models: dict[str, LogisticRegressionModel], indexer: StringIndexerModel, path: str) -> None:
-    indexer.write().overwrite().save(f"{path}/sex_indexer")
-    for code, model in models.items():
-        model.write().overwrite().save(f"{path}/label_{code}")
+    jobs = [(indexer, f"{path}/sex_indexer")] + [(m, f"{path}/label_{code}") for code, m in models.items()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        list(pool.map(lambda job: job[0].write().overwrite().save(job[1]), jobs))
 
 
 def load_models(path: str) -> tuple[dict[str, LogisticRegressionModel], StringIndexerModel]:
@@ -69,30 +88,33 @@ def _long_rows(typed: DataFrame) -> DataFrame:
     return typed.selectExpr("*", f"stack({len(DX)}, {pairs}) as (label, flag)")
 
 
-def model_report(typed: DataFrame, indexer: StringIndexerModel, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+def model_report(typed: DataFrame, groups: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
     """label, rows_used, rows_dropped, positives, auc, intercept, coef_age, coef_sex."""
     spark = typed.sparkSession
     params = spark.createDataFrame(
         [(code, float(m.intercept), float(m.coefficients[0]), float(m.coefficients[1])) for code, m in models.items()],
         "label string, intercept double, coef_age double, coef_sex double")
-    indexed = indexer.transform(typed.select("age", "patient_sex", *DX))
-    long = _long_rows(indexed).select("label", "age", "sex_index", "flag")
-    used = F.col("age").isNotNull() & F.col("flag").isin(0, 1)
-    counts = long.groupBy("label").agg(F.count_if(used).alias("rows_used"), F.count_if(~F.coalesce(used, F.lit(False)))
-                                       .alias("rows_dropped"), F.count_if(used & (F.col("flag") == 1)).alias("positives"))
-    scored = long.filter(used).join(F.broadcast(params), "label").withColumn(
-        "score", F.col("intercept") + F.col("coef_age") * F.col("age") + F.col("coef_sex") * F.col("sex_index"))
-    by_score = scored.groupBy("label", "score").agg(F.count_if(F.col("flag") == 1).alias("pos"),
-                                                    F.count_if(F.col("flag") == 0).alias("neg"))
+    total = typed.count()
+    score = F.col("intercept") + F.col("coef_age") * F.col("age") + F.col("coef_sex") * F.col("sex_index")
+    by_score = groups.join(F.broadcast(params), "label").groupBy("label", score.alias("score")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     below = F.sum("neg").over(Window.partitionBy("label").orderBy("score")
                               .rowsBetween(Window.unboundedPreceding, -1))
     ranked = by_score.withColumn("neg_below", F.coalesce(below, F.lit(0)))
-    auc = ranked.groupBy("label").agg(
-        (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))) / (F.sum("pos") * F.sum("neg"))).alias("auc"),
-        F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    auc = auc.select("label", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("auc")).alias("auc"))
-    return counts.join(auc, "label", "left").join(F.broadcast(params), "label", "left").select(
-        "label", "rows_used", "rows_dropped", "positives", "auc", "intercept", "coef_age", "coef_sex")
+    stats = ranked.groupBy("label").agg(
+        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
+        F.sum("pos").alias("positives"), F.sum("neg").alias("_n"))
+    report = stats.select(
+        "label", (F.col("positives") + F.col("_n")).alias("rows_used"),
+        (F.lit(total) - F.col("positives") - F.col("_n")).alias("rows_dropped"), "positives",
+        F.when((F.col("positives") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("positives") * F.col("_n")))
+        .alias("auc"))
+    labels = spark.createDataFrame([(c,) for c in CODES], "label string")
+    return labels.join(report, "label", "left").join(F.broadcast(params), "label", "left").select(
+        "label", F.coalesce("rows_used", F.lit(0)).cast("long").alias("rows_used"),
+        F.coalesce("rows_dropped", F.lit(total)).cast("long").alias("rows_dropped"),
+        F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
+        "auc", "intercept", "coef_age", "coef_sex")
 
 
 def score_rows(typed: DataFrame, indexer: StringIndexerModel, models: dict[str, LogisticRegressionModel]) -> DataFrame:

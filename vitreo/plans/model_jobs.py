@@ -18,20 +18,22 @@ def train_risk_models(spark: SparkSession, data_dir: str, model_dir: str):
     """Fit the sex indexer and the eight label models, save them under ``model_dir``."""
     typed = _typed(spark, data_dir)
     indexer = R.fit_sex_indexer(typed)
-    models = R.fit_label_models(R.model_rows(typed, indexer))
+    groups = R.binomial_groups(typed, indexer).cache()
+    models = R.fit_label_models(groups)
     R.save_models(models, indexer, model_dir)
-    return typed, indexer, models
+    return typed, groups, models
 
 
 def label_risk_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit one age-and-sex logistic model per diagnosis; report rows, in-sample AUC and parameters."""
-    typed, indexer, models = train_risk_models(spark, data_dir, model_dir or run_dir(spark, "risk_models"))
-    return R.model_report(typed, indexer, models)
+    typed, groups, models = train_risk_models(spark, data_dir, model_dir or run_dir(spark, "risk_models"))
+    return R.model_report(typed, groups, models)
 
 
 def label_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every usable exam row with its diagnosis's saved model."""
     path = model_dir or run_dir(spark, "risk_models")
-    train_risk_models(spark, data_dir, path)
+    _, groups, _ = train_risk_models(spark, data_dir, path)
+    groups.unpersist()
     models, indexer = R.load_models(path)
     return R.score_rows(_typed(spark, data_dir), indexer, models)

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitreo.session import ship_package
+
 # ASCII whitespace as Python's str.split() sees it (includes the four separator controls).
 _WS = r"[\t\n\x0b\x0c\r\x1c-\x1f ]"
 
@@ -26,6 +28,7 @@ def nfkd(s: pd.Series) -> pd.Series:
 
 def safe_name(name: str | Column) -> Column:
     """The safe form of a file name or raw key; '' when nothing survives."""
+    ship_package()
     c = F.col(name) if isinstance(name, str) else name
     text = F.when(c.rlike(r"[^\x00-\x7f]"), nfkd(c)).otherwise(c)
     text = F.regexp_replace(text, r"[^\x00-\x7f]", "")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vitreo.operators.intake import reasons
+from vitreo.session import ship_package
 
 WIDTH = 128
 
@@ -166,6 +167,7 @@ def near_duplicate_pairs(emb: DataFrame, threshold: float = 0.98, bands: int = 2
     """
     rows = emb.filter(usable(F.col("embedding"), width) & (norm(F.col("embedding")) > 0)) \
         .select("model_version", "filename", "embedding")
+    ship_package(emb.sparkSession)
     hasher = _band_hasher(width, bands, rows_per_band, bucket, seed)
     keyed = rows.withColumn("band_key", F.explode(hasher(F.col("embedding")))).select(
         "model_version", "filename", "band_key")
@@ -195,6 +197,7 @@ def top_k_similar(queries: DataFrame, corpus: DataFrame, k: int = 5, block_rows:
     exact, and neither a task nor the shuffle ever holds all query-corpus pairs.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     q_counts = {r["cls"]: r["n"] for r in queries.groupBy("cls").agg(F.count(F.lit(1)).alias("n")).collect()}
     c_counts = {r["cls"]: r["n"] for r in corpus.groupBy("cls").agg(F.count(F.lit(1)).alias("n")).collect()}
     blocks = [(cls, max(1, -(-q_counts[cls] // block_rows)), max(1, -(-c_counts.get(cls, 0) // block_rows)))

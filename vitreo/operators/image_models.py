@@ -23,6 +23,7 @@ from vitreo.functions.png import PngError, decode
 from vitreo.operators.classifiers import PREFERRED_VERSION, class_index
 from vitreo.operators.cohort import latest_per_key
 from vitreo.operators.images import file_name
+from vitreo.session import ship_package
 
 CNN_DIMS = 2048
 
@@ -76,6 +77,7 @@ def image_features(files: DataFrame, embedder, batch: int = 16) -> DataFrame:
         if pending:
             yield flush()
 
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(run, IMAGE_FEATURE_SCHEMA)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from vitreo.functions import pixels
 from vitreo.functions.png import PngError, decode, encode
+from vitreo.session import ship_package
 
 DECODE_FIELDS = [
     T.StructField("path", T.StringType()),
@@ -76,6 +77,7 @@ def decode_and_featurise(files: DataFrame, features: tuple[str, ...] = (), decod
         if out:
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
+    ship_package(files.sparkSession)
     src = files.select(F.col(path_col).alias("path"), F.col(content_col).alias("content"))
     return src.mapInPandas(run, schema)
 
@@ -146,4 +148,5 @@ def augment(files: DataFrame, ops: tuple[str, ...] = tuple(AUGMENTATIONS)) -> Da
                                 "width": img.shape[1], "content": encode(img)})
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(run, schema)

@@ -57,3 +57,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Operators that run Python code in tasks (pandas UDFs, ``mapInPandas``) call this; it
+    zips the package and hands it to ``SparkContext.addPyFile``, which distributes it to
+    every executor. Nothing happens when no session is active.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="vitreo-py-"), "vitreo"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="vitreo")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

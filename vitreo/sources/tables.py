@@ -26,6 +26,14 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# The schema Spark's binaryFile source itself requires (for streams it must be given exactly).
+BINARY_SOURCE_SCHEMA = T.StructType([
+    T.StructField("path", _S, False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 EMBEDDING_SCHEMA = T.StructType([
     T.StructField("filename", _S),
     T.StructField("model_version", _S),
@@ -96,7 +104,8 @@ def read_exam_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_image_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every file under an image folder, recursively, as (path, modification_time, length, content)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", True).load(folder))
+            .option("recursiveFileLookup", True).load(folder)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 def class_list(spark: SparkSession, data_dir: str, max_classes: int = 1000) -> list[str]:

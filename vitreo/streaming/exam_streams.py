@@ -19,7 +19,8 @@ LATE_SECONDS = 7 * 24 * 3600
 
 
 def exam_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(EXAM_RECORD_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(EXAM_RECORD_SCHEMA).option("pathGlobFilter", glob) \
+        .option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

@@ -11,19 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitreo.operators.images import decode_and_featurise
-from vitreo.sources.tables import BINARY_FILE_SCHEMA
+from vitreo.sources.tables import BINARY_FILE_SCHEMA, BINARY_SOURCE_SCHEMA
 
 
 def image_file_stream(spark: SparkSession, folder: str, source_format: str = "binaryFile", glob: str = "*",
                       files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
-    if source_format == "binaryFile":
-        reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
-    else:
-        reader = reader.format(source_format)
+    schema = BINARY_SOURCE_SCHEMA if source_format == "binaryFile" else BINARY_FILE_SCHEMA
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob) \
+        .option("recursiveFileLookup", "true").format(source_format)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder)
+    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
 def run_image_features(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):

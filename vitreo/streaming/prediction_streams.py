@@ -21,7 +21,8 @@ OUTPUT_COLUMNS = ["request_id", "requested_at", "key", "class_index", "class_nam
 
 def prediction_request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                               files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PREDICTION_REQUEST_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(PREDICTION_REQUEST_SCHEMA).option("pathGlobFilter", glob) \
+        .option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

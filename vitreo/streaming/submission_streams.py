@@ -18,7 +18,8 @@ from vitreo.sources.tables import SUBMISSION_SCHEMA
 
 def submission_stream_source(spark: SparkSession, folder: str, glob: str = "*.parquet",
                              files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SUBMISSION_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SUBMISSION_SCHEMA).option("pathGlobFilter", glob) \
+        .option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

@@ -239,3 +239,12 @@ def patient_eye_pairs(typed: DataFrame) -> DataFrame:
         F.count_if(is_right).alias("right_rows"),
         F.max(F.when(is_left, F.struct("loaded_at", "left_keywords"))).left_keywords.alias("left_keywords"),
         F.max(F.when(is_right, F.struct("loaded_at", "right_keywords"))).right_keywords.alias("right_keywords"))
+
+
+def sort_report(report: DataFrame, keys: list[str]) -> DataFrame:
+    """Order a small grouped report by ``keys`` ascending, NULLs first.
+
+    A report has one row per group, so it is gathered into one partition and sorted there:
+    no range-partitioning sample job, and the order survives ``collect``.
+    """
+    return report.coalesce(1).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])

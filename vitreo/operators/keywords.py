@@ -50,11 +50,10 @@ def top_keywords_by_label(rows: DataFrame, k: int = 5) -> DataFrame:
     label on every partition before the rows are shuffled to their label.
     """
     tags = F.array(*[F.when(F.col(dx) == 1, F.lit(code)) for dx, code in zip(DX, CODES)])
-    per_text = rows.groupBy("keywords", *DX).agg(F.count(F.lit(1)).alias("n"))
-    labelled = per_text.select("n", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("label"),
-                               phrases("keywords").alias("ph"))
-    counts = labelled.select("label", "n", F.explode("ph").alias("phrase")).groupBy("label", "phrase").agg(
-        F.sum("n").alias("rows"))
+    labelled = rows.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("label"),
+                           phrases("keywords").alias("ph"))
+    counts = labelled.select("label", F.explode("ph").alias("phrase")).groupBy("label", "phrase").agg(
+        F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("label").orderBy(F.col("rows").desc(), F.col("phrase"))
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "label", F.col("rank").cast("int"), "phrase", "rows")

@@ -57,7 +57,9 @@ def weighted_rows(groups: DataFrame) -> DataFrame:
 
 def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8) -> dict[str, LogisticRegressionModel]:
     """One binary logistic regression per flag (intercept, no penalty, standardised features)."""
-    data = weighted_rows(groups).select("label", "features", "y", "w").cache()
+    # One row per (flag, age, sex index, outcome): small whatever the exam count, so one
+    # partition serves every optimiser step with a single task.
+    data = weighted_rows(groups).select("label", "features", "y", "w").coalesce(1).cache()
 
     def fit(code: str):
         lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,

@@ -85,7 +85,7 @@ def patient_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exam rows per age band."""
-    return C.count_by(typed(spark, data_dir), "age_group")
+    return C.sort_report(C.count_by(typed(spark, data_dir), "age_group"), ["age_group"])
 
 
 ROWS_BY_AGE_BAND_SQL = f"""WITH {TYPED_EXAMS_SQL}
@@ -94,7 +94,7 @@ SELECT age_group, CAST(COUNT(*) AS BIGINT) AS count FROM typed GROUP BY age_grou
 
 def patients_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patients per age band, by each patient's latest row."""
-    return C.count_by(patient_rows(spark, data_dir, ["age_group"]), "age_group")
+    return C.sort_report(C.count_by(patient_rows(spark, data_dir, ["age_group"]), "age_group"), ["age_group"])
 
 
 PATIENTS_BY_AGE_BAND_SQL = f"""WITH {TYPED_EXAMS_SQL}
@@ -103,7 +103,7 @@ SELECT age_group, CAST(COUNT(*) AS BIGINT) AS count FROM patients GROUP BY age_g
 
 def rows_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exam rows per recorded sex value, exactly as typed."""
-    return C.count_by(typed(spark, data_dir), "sex")
+    return C.sort_report(C.count_by(typed(spark, data_dir), "sex"), ["sex"])
 
 
 ROWS_BY_SEX_SQL = f"""WITH {TYPED_EXAMS_SQL}
@@ -177,7 +177,8 @@ SELECT CAST(COUNT(*) FILTER (WHERE label_count > 1) AS BIGINT) AS multi_label_ro
 
 def multi_label_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-diagnosis exam rows per recorded sex and age band."""
-    return C.count_by(C.multi_label_rows(typed(spark, data_dir)), ["sex", "age_group"])
+    counts = C.count_by(C.multi_label_rows(typed(spark, data_dir)), ["sex", "age_group"])
+    return C.sort_report(counts, ["age_group", "sex"])
 
 
 MULTI_LABEL_DEMOGRAPHICS_SQL = f"""WITH {TYPED_EXAMS_SQL}
@@ -186,7 +187,7 @@ SELECT sex, age_group, CAST(COUNT(*) AS BIGINT) AS count FROM typed WHERE label_
 
 def mean_labels_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean diagnosis count per row in each age band, and the band's rows that have an id."""
-    return C.mean_labels_by_age_band(typed(spark, data_dir))
+    return C.sort_report(C.mean_labels_by_age_band(typed(spark, data_dir)), ["age_group"])
 
 
 MEAN_LABELS_BY_AGE_BAND_SQL = f"""WITH {TYPED_EXAMS_SQL}

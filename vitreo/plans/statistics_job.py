@@ -13,6 +13,8 @@ aggregate, so the exam table is shuffled once for all of them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,27 +36,48 @@ SUMMARY_GROUP = {
 PAGE_TABLES = ["distinct_patients_by_sex", "distinct_diagnosis_by_sex", "distinct_diagnosis_by_age_group"]
 
 
-def cohort_summaries(typed: DataFrame, patient_rows: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The four summary tables as DataFrames (wide, with published column names)."""
+def _grouped(typed: DataFrame, patient_rows: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Patient-grain counts and totals by sex and by band (one grouping-sets aggregate), and row-grain
+    totals by band. Both results are small: one row per group."""
     if patient_rows is None:
         patient_rows = C.patients(typed, ["sex", "age_group", *C.DX])
     totals = [F.sum(dx).alias(name) for dx, name in zip(C.DX, PUBLISHED)]
     by_group = (patient_rows.groupingSets([["sex"], ["age_group"]], "sex", "age_group")
                 .agg(F.count(F.lit(1)).alias("count"), *totals, F.grouping("sex").alias("_by_band")))
+    return by_group, typed.groupBy("age_group").agg(*totals)
+
+
+def _tables(by_group: DataFrame, rows_by_band: DataFrame) -> dict[str, DataFrame]:
     by_sex = by_group.filter(F.col("_by_band") == 0).withColumnRenamed("sex", "patient_sex")
     by_band = by_group.filter(F.col("_by_band") == 1)
     return {
         "distinct_patients_by_sex": by_sex.select("patient_sex", "count"),
         "distinct_diagnosis_by_sex": by_sex.select("patient_sex", *PUBLISHED),
-        "diagnosis_by_age_group": typed.groupBy("age_group").agg(*totals),
+        "diagnosis_by_age_group": rows_by_band,
         "distinct_diagnosis_by_age_group": by_band.select("age_group", *PUBLISHED),
     }
 
 
+def cohort_summaries(typed: DataFrame, patient_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four summary tables as DataFrames (wide, with published column names)."""
+    return _tables(*_grouped(typed, patient_rows))
+
+
 def publish_summaries(typed: DataFrame, store, patient_rows: DataFrame | None = None) -> None:
-    """Replace the four summary tables in ``store`` (a ParquetStore or JdbcStore)."""
-    for table, df in cohort_summaries(typed, patient_rows).items():
-        store.replace(table, df)
+    """Replace the four summary tables in ``store`` (a ParquetStore or JdbcStore).
+
+    The grouped results (one row per group) are computed once and cached, then the four
+    tables are written concurrently.
+    """
+    by_group, rows_by_band = (df.cache() for df in _grouped(typed, patient_rows))
+    try:
+        by_group.count()
+        rows_by_band.count()
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda item: store.replace(*item), _tables(by_group, rows_by_band).items()))
+    finally:
+        by_group.unpersist()
+        rows_by_band.unpersist()
 
 
 def summaries_long(store, tables=tuple(SUMMARY_GROUP), measure_name: str = "measure",

@@ -26,7 +26,7 @@ class ParquetStore:
         return f"{self.root}/{table}/v{version:06d}"
 
     def replace(self, table: str, df: DataFrame, partitions: int = 1) -> None:
-        version = self._versions.get(table, self._latest(table)) + 1
+        version = (self._versions[table] if table in self._versions else self._latest(table)) + 1
         df.coalesce(partitions).write.mode("overwrite").parquet(self._path(table, version))
         self._versions[table] = version
 

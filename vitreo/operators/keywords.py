@@ -104,5 +104,6 @@ def text_vectors(texts: DataFrame, model) -> DataFrame:
     vocab = model.getVectors().select(F.col("word").alias("term"), "vector")
     tokens = distinct.select("keywords", F.explode(terms("keywords")).alias("term"))
     known = tokens.join(vocab, "term")
-    means = known.groupBy("keywords").agg(Summarizer.mean(F.col("vector")).alias("v"))
-    return distinct.join(means, "keywords", "left").select("keywords", vector_to_array("v").alias("text_vector"))
+    means = known.groupBy("keywords").agg(Summarizer.mean(F.col("vector")).alias("v")).select(
+        "keywords", vector_to_array("v").alias("text_vector"))
+    return distinct.join(means, "keywords", "left")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitreo.functions.cohort import FLAGS
 from vitreo.operators import cohort as C
+from vitreo.operators.incremental import apply_batch
 from vitreo.operators.upsert import CurrentExamTable
 from vitreo.plans.cohort_reports import typed_exams_sql
 from vitreo.session import run_dir
@@ -137,15 +138,15 @@ def cohort_summary_incremental(spark: SparkSession, data_dir: str, work_root: st
     """Keep the summaries current while exam rows load in batches, corrections replacing rows.
 
     Each batch is merged into the current exam table (one row per id and image file, newest
-    load winning); the four summaries are then replaced from the current table.
+    load winning); the summaries then move by the change of the patients the batch touched
+    (see ``vitreo.operators.incremental``) and the four tables are replaced.
     """
     root = work_root or run_dir(spark, "cohort_incremental")
     table = CurrentExamTable(spark, f"{root}/current_exams")
     store = ParquetStore(spark, f"{root}/summary_store")
     raw = read_table(spark, data_dir, "exam_records")
     for batch in load_batches(raw, months):
-        table.merge(batch)
-        publish_summaries(C.typed_exams(table.read()), store)
+        apply_batch(table, store, batch)
     return summaries_long(store)
 
 

@@ -80,3 +80,14 @@ def test_kmeans_assigns_nearest_centre(spark):
         d = {k: np.linalg.norm(x - m) for k, m in means.items()}
         assert r["cluster"] == min(d, key=lambda k: (d[k], k))
         assert abs(r["distance"] - d[r["cluster"]]) < 1e-6
+
+
+def test_embedding_validation_reasons(spark, sf0001):
+    import tempfile
+
+    from vitreo.plans import embedding_jobs
+
+    out = embedding_jobs.embedding_validation(spark, sf0001, tempfile.mkdtemp())
+    assert dict(out.dtypes)["valid"] == "boolean"
+    for r in out.collect():
+        assert r["valid"] == (len(r["reasons"]) == 0)

@@ -94,3 +94,13 @@ def test_retry_dedupe_counts_posts(spark):
     assert got == {"a": 2, "b": 1}
     assert sum(got.values()) == df.count()
     assert df.select(F.col("request_id")).distinct().count() == 2
+
+
+def test_intake_reason_counts_agree_with_row_checks(spark, sf0001):
+    from vitreo.plans import intake_jobs
+
+    counts = {r["reason"]: r["rows"] for r in intake_jobs.intake_reason_counts(spark, sf0001).collect()}
+    checked = intake_jobs.exam_intake_validation(spark, sf0001, tempfile.mkdtemp()).collect()
+    assert counts.get("valid", 0) == sum(1 for r in checked if r["valid"])
+    for reason in ("age_invalid", "sex_invalid", "flag_invalid"):
+        assert counts.get(reason, 0) == sum(1 for r in checked if reason in r["reasons"])

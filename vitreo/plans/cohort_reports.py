@@ -400,3 +400,34 @@ EXAM_PROFILE_SQL = "\nUNION ALL\n".join(
   {f"strftime(MIN({c}), '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MIN({c})"} AS min_value,
   {f"strftime(MAX({c}), '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MAX({c})"} AS max_value
 FROM exam_records""" for c in _ALL_COLUMNS)
+
+
+def patient_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients whose current eye rows disagree on a diagnosis flag.
+
+    Flags belong to the patient, so both eyes' rows should carry the same values; after a
+    correction reaches only one row they differ. Current rows are the latest load per
+    (id, image file); NULL flags are ignored. One row per patient id with a conflict: rows
+    (current rows of the patient) and conflicting_flags (upper-case codes, in flag order).
+    """
+    from vitreo.operators.upsert import latest_exam_rows
+
+    current = C.typed_exams(latest_exam_rows(raw_exams(spark, data_dir)))
+    per_id = current.groupBy("id").agg(F.count(F.lit(1)).alias("rows"),
+                                       *[(F.min(dx) != F.max(dx)).alias(f"x_{dx}") for dx in C.DX])
+    codes = F.array(*[F.when(F.col(f"x_{dx}"), F.lit(code)) for dx, code in zip(C.DX, C.CODES)])
+    out = per_id.select("id", "rows", F.array_compact(codes).alias("conflicting_flags"))
+    return out.filter(F.size("conflicting_flags") > 0)
+
+
+PATIENT_FLAG_CONFLICTS_SQL = f"""WITH {typed_exams_sql('''(SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, filename ORDER BY loaded_at DESC) AS rn
+  FROM exam_records WHERE id IS NOT NULL) WHERE rn = 1)''')}, g AS (
+  SELECT id, COUNT(*) AS rows,
+    {", ".join(f"min(dx_{f}) <> max(dx_{f}) AS x_{f}" for f in "ndgcahmo")}
+  FROM typed GROUP BY id
+), c AS (
+  SELECT id, rows, list_filter([{", ".join(f"CASE WHEN x_{f} THEN '{f.upper()}' END" for f in "ndgcahmo")}],
+                               lambda v: v IS NOT NULL) AS conflicting_flags FROM g
+)
+SELECT id, CAST(rows AS BIGINT) AS rows, conflicting_flags FROM c WHERE len(conflicting_flags) > 0"""

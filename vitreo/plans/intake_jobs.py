@@ -88,4 +88,16 @@ def exam_intake_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     checked = I.exam_intake_checks(C.typed_exams(read_table(spark, data_dir, "exam_records")))
     raw_cols = [c for c in read_table(spark, data_dir, "exam_records").columns]
     checked.select(*raw_cols, "reasons", "valid").write.mode("overwrite").partitionBy("valid").parquet(out)
-    return spark.read.parquet(out).select("id", "filename", "loaded_at", "valid", "reasons")
+    return spark.read.parquet(out).select("id", "filename", "loaded_at", F.col("valid").cast("boolean"), "reasons")
+
+
+def intake_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many exam rows and distinct patient ids fail each intake check, plus the clean rows.
+
+    One row per reason ('valid' for rows without a reason): rows and patients (distinct
+    non-NULL ids). A row failing several checks counts once under each of its reasons.
+    """
+    checked = I.exam_intake_checks(C.typed_exams(read_table(spark, data_dir, "exam_records")))
+    reasons = F.when(F.size("reasons") == 0, F.array(F.lit("valid"))).otherwise(F.col("reasons"))
+    return checked.select("id", F.explode(reasons).alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("patients"))

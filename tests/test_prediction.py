@@ -39,3 +39,14 @@ def test_random_feature_embedder_is_deterministic():
     x = np.random.default_rng(1).standard_normal((2, 224, 224, 3)).astype(np.float32)
     a, b = RandomFeatureEmbedder()(x), RandomFeatureEmbedder()(x)
     assert a.shape == (2, 2048) and np.array_equal(a, b) and (a >= 0).all()
+
+
+def test_prediction_stream_scores_only_undiagnosed_uploads(spark, sf0001):
+    out = pj.prediction_stream(spark, sf0001, tempfile.mkdtemp()).collect()
+    requests = read_table(spark, sf0001, "prediction_requests")
+    assert len(out) == requests.select("request_id").distinct().count()
+    for r in out:
+        if r["needs_model"]:
+            assert r["error"] is not None or abs(sum(r["probabilities"]) - 1) < 1e-9
+        else:
+            assert r["class_name"] is None

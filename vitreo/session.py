@@ -14,7 +14,9 @@ def build_session(master: str = "local[*]", app_name: str = "vitreo", shuffle_pa
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution is on so that shuffle partition counts follow the data and skewed
-    join partitions are split at run time. The web UI is off: jobs are batch and headless.
+    join partitions are split at run time. Streaming state lives in RocksDB, off the JVM
+    heap, because exact stream deduplication keeps one key per distinct row. The web UI is
+    off: jobs are batch and headless.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "vitreo", shuffle_pa
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

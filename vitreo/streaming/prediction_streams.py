@@ -16,7 +16,8 @@ from vitreo.operators import classifiers as CL
 from vitreo.operators import image_models as IMM
 from vitreo.sources.tables import PREDICTION_REQUEST_SCHEMA
 
-OUTPUT_COLUMNS = ["request_id", "requested_at", "key", "class_index", "class_name", "probabilities", "error"]
+OUTPUT_COLUMNS = ["request_id", "requested_at", "key", "needs_model", "class_index", "class_name", "probabilities",
+                  "error"]
 
 
 def prediction_request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -29,18 +30,26 @@ def prediction_request_stream(spark: SparkSession, folder: str, glob: str = "*.p
 
 
 def score_uploads(batch: DataFrame, model, classes: list[str], scaler: DataFrame, embedder) -> DataFrame:
-    """Class prediction of each upload with an image; an error row for the others."""
+    """Class prediction of each upload that needs one; an error row for uploads without an image.
+
+    An upload needs a model prediction when it has an image and no diagnosis text (NULL or
+    empty; blanks count as text). Uploads with text keep a NULL prediction.
+    """
     name_ok = F.col("upload_name").isNotNull() & (F.col("upload_name") != "")
     has_image = name_ok & F.col("image").isNotNull() & (F.length("image") > 0)
-    keyed = batch.withColumn("key", F.when(name_ok, safe_name("upload_name"))).withColumn("has_image", has_image)
-    files = keyed.filter("has_image").select(F.col("request_id").alias("path"), F.col("image").alias("content"))
+    needs_model = has_image & (F.col("diagnostic").isNull() | (F.col("diagnostic") == ""))
+    keyed = batch.withColumn("key", F.when(name_ok, safe_name("upload_name"))).withColumn(
+        "has_image", has_image).withColumn("needs_model", needs_model)
+    # Retried posts repeat a request exactly: score each request once.
+    files = keyed.filter("needs_model").select(F.col("request_id").alias("path"), F.col("image").alias("content")) \
+        .dropDuplicates(["path"])
     feats = IMM.image_features(files, embedder)
     vectors = IMM.feature_vectors(feats, scaler)
     scored = CL.score(model, vectors.withColumn("embedding", F.col("image_features")), classes) \
         .select(F.col("path").alias("request_id"), "class_index", "class_name", "probabilities")
     errors = feats.filter(F.col("error").isNotNull()).select(F.col("path").alias("request_id"), "error")
     results = scored.withColumn("error", F.lit(None).cast("string")).unionByName(errors, allowMissingColumns=True)
-    meta = keyed.select("request_id", "requested_at", "key", "has_image").dropDuplicates(["request_id"])
+    meta = keyed.select("request_id", "requested_at", "key", "has_image", "needs_model").dropDuplicates(["request_id"])
     out = meta.join(results, "request_id", "left").withColumn(
         "error", F.when(~F.col("has_image"), F.lit("image_missing")).otherwise(F.col("error")))
     return out.select(*OUTPUT_COLUMNS)
@@ -71,5 +80,6 @@ def run_prediction_stream(stream: DataFrame, model_dir: str, out_root: str, chec
 
 
 def read_predictions(spark: SparkSession, out_root: str) -> DataFrame:
+    """One row per request: a retry that arrived in a later micro-batch is a copy of the first."""
     return spark.read.option("basePath", f"{out_root}/predictions").parquet(f"{out_root}/predictions/batch=*") \
-        .select(*OUTPUT_COLUMNS)
+        .select(*OUTPUT_COLUMNS).dropDuplicates(["request_id"])

@@ -68,7 +68,7 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, tol: float = 1e-6):
     want = rows_of([dict(zip(ref_columns, r)) for r in cur.fetchall()], columns)
     got.sort(key=_key)
     want.sort(key=_key)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     for g, w in zip(got, want):
         for a, b, c in zip(g, w, columns):
             if isinstance(a, float) or isinstance(b, float):

@@ -13,19 +13,19 @@ from vitreo.operators import intake as I
 from vitreo.sources.submission_log import SubmissionSink
 
 
-def reference_safe(name: str) -> str:
+def python_safe(name: str) -> str:
     name = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii").replace("/", " ")
     name = re.sub(r"[^A-Za-z0-9_.-]", "", "_".join(name.split()))
     return name.strip("._")
 
 
-def test_safe_name_matches_reference(spark):
+def test_safe_name_matches_python_definition(spark):
     # Made-up upload names covering paths, accents, ligatures, full-width and control whitespace.
     names = ["my eye (1).jpg", "../../etc/passwd", "é.png", "ﬁle.png", "  spaced  name .png", "", "___.png__",
              "naïve café.PNG", "日本.png", "a/b\\c.png", "tab\tname.png", "Ｆｕｌｌ.png", "x\x1fy.png", "..."]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(safe_name("n")).collect()]
-    assert got == [reference_safe(n) for n in names]
+    assert got == [python_safe(n) for n in names]
 
 
 def test_upload_key_is_utc_whatever_the_session_zone(spark):

@@ -19,6 +19,7 @@ def test_risk_model_auc_and_weighted_fit(spark, sf0001):
     typed = C.typed_exams(read_table(spark, sf0001, "exam_records"))
     report = {r["label"]: r for r in model_jobs.label_risk_models(spark, sf0001, tempfile.mkdtemp()).collect()}
     indexer = R.fit_sex_indexer(typed)
+    assert R.sex_indexer_from_groups(R.binomial_groups(typed)).labels == indexer.labels
     pdf = R.model_rows(typed, indexer).select("age", "sex_index", *C.DX).toPandas()
     for code in ("C", "D"):
         dx = "dx_" + code.lower()

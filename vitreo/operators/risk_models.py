@@ -1,8 +1,9 @@
 """Per-diagnosis logistic risk models from age and sex, with in-sample AUC.
 
 The only features are age and a sex index, so the exam rows are first aggregated, in one
-pass for all eight flags, into binomial counts per (flag, age, sex index): positives and
-negatives. Each group becomes two weighted rows, and MLlib's logistic regression is fitted
+pass for all eight flags, into binomial counts per (flag, age, sex text): positives,
+negatives and dropped rows. The sex index is read off those counts; it is the job's only
+scan of the exam table. Each group becomes two weighted rows, and MLlib's logistic regression is fitted
 on those with ``weightCol``. The weighted objective (and the weighted standardisation) is
 exactly that of the raw rows, while the fitted table's size depends on the number of
 distinct ages and sex values, not on the number of exams. The eight fits run as concurrent
@@ -37,21 +38,36 @@ def model_rows(typed: DataFrame, indexer: StringIndexerModel) -> DataFrame:
         .transform(indexed.filter(F.col("age").isNotNull()))
 
 
-def binomial_groups(typed: DataFrame, indexer: StringIndexerModel) -> DataFrame:
-    """(label, age, sex_index, pos, neg) over the usable rows of every flag (age known, flag 0/1)."""
-    indexed = indexer.transform(typed.select("age", "patient_sex", *DX))
-    long = _long_rows(indexed).select("label", "age", "sex_index", "flag")
-    usable = long.filter(F.col("age").isNotNull() & F.col("flag").isin(0, 1))
-    return usable.groupBy("label", "age", "sex_index").agg(F.count_if(F.col("flag") == 1).alias("pos"),
-                                                           F.count_if(F.col("flag") == 0).alias("neg"))
+def binomial_groups(typed: DataFrame) -> DataFrame:
+    """(label, age, patient_sex, pos, neg, dropped) over every exam row and flag, in one pass.
+
+    pos and neg count the usable rows (age known, flag 0 or 1) with flag 1 and 0; dropped
+    counts the others. This is the only scan of the exam table the risk models need.
+    """
+    long = _long_rows(typed.select("age", "patient_sex", *DX)).select("label", "age", "patient_sex", "flag")
+    usable = F.coalesce(F.col("age").isNotNull() & F.col("flag").isin(0, 1), F.lit(False))
+    return long.groupBy("label", "age", "patient_sex").agg(
+        F.count_if(usable & (F.col("flag") == 1)).alias("pos"), F.count_if(usable & (F.col("flag") == 0)).alias("neg"),
+        F.count_if(~usable).alias("dropped"))
+
+
+def sex_indexer_from_groups(groups: DataFrame) -> StringIndexerModel:
+    """The sex index of the exam rows, read off the grouped counts (every row is in each flag's groups).
+
+    The label list has one entry per distinct non-NULL sex value, so collecting it is bounded.
+    """
+    rows = groups.filter(F.col("label") == CODES[0]).groupBy("patient_sex").agg(
+        F.sum(F.col("pos") + F.col("neg") + F.col("dropped")).alias("rows")).filter(F.col("patient_sex").isNotNull())
+    labels = [r["patient_sex"] for r in rows.orderBy(F.col("rows").desc(), F.col("patient_sex")).collect()]
+    return StringIndexerModel.from_labels(labels, inputCol="patient_sex", outputCol="sex_index", handleInvalid="keep")
 
 
 def weighted_rows(groups: DataFrame) -> DataFrame:
     """Two rows per group, label 1 weighted by positives and label 0 by negatives (zero weights dropped)."""
     sides = F.array(F.struct(F.lit(1.0).alias("y"), F.col("pos").cast("double").alias("w")),
                     F.struct(F.lit(0.0).alias("y"), F.col("neg").cast("double").alias("w")))
-    rows = groups.select("label", "age", "sex_index", F.explode(sides).alias("s")).select(
-        "label", "age", "sex_index", "s.y", "s.w").filter(F.col("w") > 0)
+    rows = groups.filter(F.col("age").isNotNull()).select("label", "age", "sex_index", F.explode(sides).alias("s")) \
+        .select("label", "age", "sex_index", "s.y", "s.w").filter(F.col("w") > 0)
     return VectorAssembler(inputCols=["age", "sex_index"], outputCol="features").transform(rows)
 
 
@@ -90,33 +106,31 @@ def _long_rows(typed: DataFrame) -> DataFrame:
     return typed.selectExpr("*", f"stack({len(DX)}, {pairs}) as (label, flag)")
 
 
-def model_report(typed: DataFrame, groups: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
-    """label, rows_used, rows_dropped, positives, auc, intercept, coef_age, coef_sex."""
-    spark = typed.sparkSession
+def model_report(groups: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+    """label, rows_used, rows_dropped, positives, auc, intercept, coef_age, coef_sex.
+
+    ``groups`` are the indexed binomial groups; everything is computed from them.
+    """
+    spark = groups.sparkSession
     params = spark.createDataFrame(
         [(code, float(m.intercept), float(m.coefficients[0]), float(m.coefficients[1])) for code, m in models.items()],
         "label string, intercept double, coef_age double, coef_sex double")
-    total = typed.count()
     score = F.col("intercept") + F.col("coef_age") * F.col("age") + F.col("coef_sex") * F.col("sex_index")
-    by_score = groups.join(F.broadcast(params), "label").groupBy("label", score.alias("score")).agg(
+    usable = groups.filter(F.col("age").isNotNull())
+    by_score = usable.join(F.broadcast(params), "label").groupBy("label", score.alias("score")).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     below = F.sum("neg").over(Window.partitionBy("label").orderBy("score")
                               .rowsBetween(Window.unboundedPreceding, -1))
     ranked = by_score.withColumn("neg_below", F.coalesce(below, F.lit(0)))
-    stats = ranked.groupBy("label").agg(
+    auc = ranked.groupBy("label").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
-        F.sum("pos").alias("positives"), F.sum("neg").alias("_n"))
-    report = stats.select(
-        "label", (F.col("positives") + F.col("_n")).alias("rows_used"),
-        (F.lit(total) - F.col("positives") - F.col("_n")).alias("rows_dropped"), "positives",
-        F.when((F.col("positives") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("positives") * F.col("_n")))
-        .alias("auc"))
-    labels = spark.createDataFrame([(c,) for c in CODES], "label string")
-    return labels.join(report, "label", "left").join(F.broadcast(params), "label", "left").select(
-        "label", F.coalesce("rows_used", F.lit(0)).cast("long").alias("rows_used"),
-        F.coalesce("rows_dropped", F.lit(total)).cast("long").alias("rows_dropped"),
-        F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
-        "auc", "intercept", "coef_age", "coef_sex")
+        F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
+        "label", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))
+    counts = groups.groupBy("label").agg((F.sum("pos") + F.sum("neg")).alias("rows_used"),
+                                         F.sum("dropped").alias("rows_dropped"), F.sum("pos").alias("positives"))
+    return counts.join(auc, "label", "left").join(F.broadcast(params), "label", "left").select(
+        "label", F.col("rows_used").cast("long"), F.col("rows_dropped").cast("long"),
+        F.col("positives").cast("long"), "auc", "intercept", "coef_age", "coef_sex")
 
 
 def score_rows(typed: DataFrame, indexer: StringIndexerModel, models: dict[str, LogisticRegressionModel]) -> DataFrame:

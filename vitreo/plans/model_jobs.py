@@ -16,24 +16,24 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_risk_models(spark: SparkSession, data_dir: str, model_dir: str):
     """Fit the sex indexer and the eight label models, save them under ``model_dir``."""
-    typed = _typed(spark, data_dir)
-    indexer = R.fit_sex_indexer(typed)
-    groups = R.binomial_groups(typed, indexer).cache()
+    raw_groups = R.binomial_groups(_typed(spark, data_dir)).cache()
+    indexer = R.sex_indexer_from_groups(raw_groups)
+    groups = indexer.transform(raw_groups)
     models = R.fit_label_models(groups)
     R.save_models(models, indexer, model_dir)
-    return typed, groups, models
+    return raw_groups, groups, models
 
 
 def label_risk_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit one age-and-sex logistic model per diagnosis; report rows, in-sample AUC and parameters."""
-    typed, groups, models = train_risk_models(spark, data_dir, model_dir or run_dir(spark, "risk_models"))
-    return R.model_report(typed, groups, models)
+    _, groups, models = train_risk_models(spark, data_dir, model_dir or run_dir(spark, "risk_models"))
+    return R.model_report(groups, models)
 
 
 def label_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every usable exam row with its diagnosis's saved model."""
     path = model_dir or run_dir(spark, "risk_models")
-    _, groups, _ = train_risk_models(spark, data_dir, path)
-    groups.unpersist()
+    raw_groups, _, _ = train_risk_models(spark, data_dir, path)
+    raw_groups.unpersist()
     models, indexer = R.load_models(path)
     return R.score_rows(_typed(spark, data_dir), indexer, models)

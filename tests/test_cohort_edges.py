@@ -89,3 +89,16 @@ def test_label_positive_rows_one_per_flag(spark):
     typed = nine_rows(spark)
     got = C.label_positive_rows(typed).filter(F.col("id") == "4").select("label").collect()
     assert sorted(r[0] for r in got) == ["N", "O"]
+
+
+def test_first_rows_candidates_hold_the_first_rows(spark):
+    from datetime import datetime, timedelta, timezone
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [(t0 + timedelta(seconds=(i * 7919) % 5000), f"f{i}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "loaded_at timestamp, filename string")
+    cand = C.first_rows_candidates(df, 100, factor=2)
+    n = cand.count()
+    assert 100 <= n < 5000
+    first = {r["filename"] for r in df.orderBy("loaded_at", "filename").limit(100).collect()}
+    assert first <= {r["filename"] for r in cand.collect()}

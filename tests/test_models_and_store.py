@@ -92,3 +92,13 @@ def test_current_table_laws(spark):
     ages = {(r[0], r[16]): r[1] for r in all_at_once}
     assert ages[("1", "1_left.png")] == "31" and len(all_at_once) == 4
     assert df.count() == 7
+
+
+def test_incremental_summaries_do_not_depend_on_batch_split(spark, sf0001):
+    from vitreo.plans import statistics_job
+
+    def run(months):
+        out = statistics_job.cohort_summary_incremental(spark, sf0001, tempfile.mkdtemp(), months=months)
+        return sorted((r["summary"], str(r["group_value"]), r["measure"], r["value"]) for r in out.collect())
+
+    assert run(3) == run(24)

@@ -102,16 +102,46 @@ def mean_labels_by_age_band(typed: DataFrame) -> DataFrame:
         F.count("id").alias("total_patients"))
 
 
+def first_rows_candidates(df: DataFrame, n: int, order_col: str = "loaded_at", factor: int = 4,
+                          max_passes: int = 20) -> DataFrame:
+    """A subset of ``df`` that surely holds its first ``n`` rows in ``order_col`` order.
+
+    Instead of a global top-``n`` (which merges every partition's top ``n`` in one task),
+    approximate quantiles of ``order_col`` narrow a threshold ``t`` with at least ``n`` rows
+    at or below it: every one of the first ``n`` rows is then among the rows ``<= t``. Each
+    pass is a filter that Parquet can prune by column statistics plus one aggregate; passes
+    stop once at most ``factor * n`` candidates remain.
+    """
+    key = F.unix_micros(F.col(order_col))
+    cand, count = df, df.count()
+    for _ in range(max_passes):
+        if count <= factor * n:
+            break
+        q = min(1.0, 2.0 * n / count)
+        while True:
+            t = cand.agg(F.percentile_approx(key, q, 100000)).first()[0]
+            sub = cand.filter(key <= F.lit(t))
+            sub_count = sub.count()
+            if sub_count >= n or q >= 1.0:
+                break
+            q = min(1.0, q * 2)
+        if sub_count >= count:
+            break
+        cand, count = sub, sub_count
+    return cand
+
+
 def limited_band_counts(typed: DataFrame, limits=(1000, 10000, 50000, 100000)) -> DataFrame:
     """For each row limit, the first rows in (loaded_at, filename, id) order, counted per band.
 
-    Only the largest limit is ever materialised: ``orderBy().limit()`` plans a top-K that
-    keeps at most that many rows per partition, so no global sort of the table happens.
+    Only candidates for the largest limit are ranked (see ``first_rows_candidates``); their
+    number is bounded by a multiple of that limit, whatever the size of the table.
     """
     limits = sorted(limits)
     order = [F.col("loaded_at").asc(), F.col("filename").asc(), F.col("id").asc_nulls_first()]
-    head = typed.select("loaded_at", "filename", "id", "age_group").orderBy(*order).limit(limits[-1])
-    ranked = head.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
+    cols = typed.select("loaded_at", "filename", "id", "age_group")
+    head = first_rows_candidates(cols, limits[-1])
+    ranked = head.withColumn("_rn", F.row_number().over(Window.orderBy(*order))).filter(F.col("_rn") <= limits[-1])
     taken = ranked.withColumn(
         "row_limit", F.explode(F.filter(F.array(*[F.lit(n) for n in limits]), lambda n: F.col("_rn") <= n)))
     return taken.groupBy("row_limit", "age_group").agg(F.count("id").alias("patient_count"))

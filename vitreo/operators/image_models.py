@@ -25,7 +25,6 @@ from vitreo.operators.cohort import latest_per_key
 from vitreo.operators.images import file_name
 from vitreo.session import ship_package
 
-CNN_DIMS = 2048
 
 IMAGE_FEATURE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),

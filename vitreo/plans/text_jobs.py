@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitreo.functions.cohort import own_keywords
 from vitreo.operators import cohort as C

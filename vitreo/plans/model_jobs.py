@@ -14,19 +14,23 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.typed_exams(read_table(spark, data_dir, "exam_records"))
 
 
-def train_risk_models(spark: SparkSession, data_dir: str, model_dir: str):
-    """Fit the sex indexer and the eight label models, save them under ``model_dir``."""
+def train_risk_models(spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    """Fit the sex indexer and the eight label models; save them under ``model_dir`` when given."""
     raw_groups = R.binomial_groups(_typed(spark, data_dir)).cache()
     indexer = R.sex_indexer_from_groups(raw_groups)
     groups = indexer.transform(raw_groups)
     models = R.fit_label_models(groups)
-    R.save_models(models, indexer, model_dir)
+    if model_dir:
+        R.save_models(models, indexer, model_dir)
     return raw_groups, groups, models
 
 
 def label_risk_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit one age-and-sex logistic model per diagnosis; report rows, in-sample AUC and parameters."""
-    _, groups, models = train_risk_models(spark, data_dir, model_dir or run_dir(spark, "risk_models"))
+    """Fit one age-and-sex logistic model per diagnosis; report rows, in-sample AUC and parameters.
+
+    The models are saved only when ``model_dir`` is given; scoring jobs save and load their own.
+    """
+    _, groups, models = train_risk_models(spark, data_dir, model_dir)
     return R.model_report(groups, models)
 
 

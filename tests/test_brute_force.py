@@ -124,3 +124,46 @@ def test_exam_intake_validation(spark, sf001):
         want[tuple(reasons)] += 1
     got = Counter(tuple(r["reasons"]) for r in ij.exam_intake_validation(spark, sf001, tempfile.mkdtemp()).collect())
     assert got == want
+
+
+def test_eye_feature_table(spark, sf001):
+    from vitreo.functions.pixels import color_histogram
+    from vitreo.functions.png import PngError, decode
+    from vitreo.plans import feature_table_job
+
+    con = duckdb.connect()
+    classes = [x[0] for x in con.execute(f"select name from '{sf001}/class_names.parquet'").fetchall()]
+    eyes = {}
+    for r in con.execute(f"select id, filename, loaded_at, patient_age, patient_sex, c from "
+                         f"'{sf001}/exam_records.parquet' where id is not null").fetchall():
+        key = (r[0], r[1])
+        if key not in eyes or r[2] > eyes[key][2]:
+            eyes[key] = r
+    emb = {}
+    for f, v, e, label in con.execute(f"select filename, model_version, embedding, class_label from "
+                                      f"'{sf001}/image_embeddings.parquet'").fetchall():
+        if f not in emb or v == "cnn-2025.2":
+            emb[f] = (e, next((c for c in classes if label is not None and c.lower() == label.strip().lower()), None))
+    decodable = {}
+    for path, mtime, content in con.execute(f"select path, modification_time, content from "
+                                            f"'{sf001}/fundus_images.parquet'").fetchall():
+        try:
+            rgb, _ = decode(bytes(content))
+        except (PngError, ValueError):
+            continue
+        decodable.setdefault(path.rsplit("/", 1)[-1], []).append((mtime, path, color_histogram(rgb)))
+    # Per file name: the latest-modified decodable file, ties to the smaller path.
+    files = {name: min(c, key=lambda x: (-x[0].timestamp(), x[1])) for name, c in decodable.items()}
+    got = {(r["id"], r["filename"]): r for r in feature_table_job.eye_feature_table(spark, sf001, tempfile.mkdtemp())
+           .collect()}
+    assert set(got) == set(eyes)
+    for key, r in got.items():
+        src = eyes[key]
+        assert r["age"] == cast(src[3]) and r["dx_c"] == cast(src[5])
+        assert r["sex_code"] == {"Male": 0, "Female": 1}.get(src[4])
+        e = emb.get(key[1])
+        assert (r["embedding"] is None) == (e is None or e[0] is None)
+        assert r["class_label"] == (e[1] if e else None)
+        assert r["has_image"] == (key[1] in files)
+        if key[1] in files:
+            assert np.allclose(r["color_hist"], files[key[1]][2])

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitreo.functions.cohort import (FLAGS, age_band20, age_group, eye_side, int_from_text,
-                                     label_count, sex_code)
+from vitreo.functions.cohort import (FLAGS, age_band20, age_group_sql, eye_side_sql, int_from_text_sql,
+                                     label_count_sql, sex_code)
 
 DX = [f"dx_{f}" for f in FLAGS]
 TOTALS = [f"total_{f}" for f in FLAGS]
@@ -25,16 +25,10 @@ def typed_exams(raw: DataFrame) -> DataFrame:
 
     Raw columns stay available; Catalyst prunes whatever a report does not use.
     """
-    typed = raw.withColumns({
-        "age": int_from_text("patient_age"),
-        **{dx: int_from_text(flag) for dx, flag in zip(DX, FLAGS)},
-    })
-    return typed.withColumns({
-        "age_group": age_group("age"),
-        "sex": F.col("patient_sex"),
-        "label_count": label_count(DX),
-        "eye": eye_side(),
-    })
+    cast = raw.selectExpr("*", f"{int_from_text_sql('patient_age')} AS age",
+                          *[f"{int_from_text_sql(flag)} AS {dx}" for dx, flag in zip(DX, FLAGS)])
+    return cast.selectExpr("*", f"{age_group_sql('age')} AS age_group", "patient_sex AS sex",
+                           f"{label_count_sql(DX)} AS label_count", f"{eye_side_sql()} AS eye")
 
 
 def scan_typed(raw: DataFrame) -> DataFrame:

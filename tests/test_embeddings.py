@@ -91,3 +91,17 @@ def test_embedding_validation_reasons(spark, sf0001):
     assert dict(out.dtypes)["valid"] == "boolean"
     for r in out.collect():
         assert r["valid"] == (len(r["reasons"]) == 0)
+
+
+def test_scaled_embeddings_law_on_table(spark, sf001):
+    from vitreo.plans import embedding_jobs
+
+    out = embedding_jobs.scale_embeddings(spark, sf001).filter(F.col("scaled").isNotNull()).collect()
+    by_version = {}
+    for r in out:
+        by_version.setdefault(r["model_version"], []).append(r["scaled"])
+    for rows in by_version.values():
+        m = np.array(rows)
+        assert np.allclose(m.mean(axis=0), 0, atol=1e-9)
+        sd = m.std(axis=0, ddof=1)
+        assert np.all(np.isclose(sd, 1) | (np.abs(m).max(axis=0) == 0))

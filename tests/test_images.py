@@ -158,3 +158,26 @@ def test_duplicate_files(spark):
     files = spark.createDataFrame(rows, "path string, length bigint, content binary")
     got = sorted((r["first_path"], r["paths"], r["file_count"], r["length"]) for r in duplicate_files(files).collect())
     assert got == [("/x/1.png", ["/x/1.png", "/x/2.png"], 2, len(a)), ("/y/e0", ["/y/e0", "/y/e1"], 2, 0)]
+
+
+def test_augmented_copies_keep_the_pixels(spark, sf0001):
+    from vitreo.plans import image_jobs
+
+    files = {r["path"]: r["content"] for r in
+             spark.read.parquet(f"{sf0001}/fundus_images.parquet").select("path", "content").collect()}
+    rows = image_jobs.augment_images(spark, sf0001).collect()
+    assert {r["augmentation"] for r in rows} == {"hflip", "vflip", "rot90", "rot180", "rot270"}
+    for r in rows[:20]:
+        original, _ = decode(bytes(files[r["path"]]))
+        copy, _ = decode(bytes(r["content"]))
+        assert sorted(copy.reshape(-1, 3).tolist()) == sorted(original.reshape(-1, 3).tolist())
+        if r["augmentation"] == "hflip":
+            assert (copy == original[:, ::-1]).all()
+
+
+def test_pixel_vectors_range(spark, sf0001):
+    from vitreo.plans import image_jobs
+
+    for r in image_jobs.pixel_vectors(spark, sf0001).collect():
+        v = np.array(r["pixels"])
+        assert v.shape == (6912,) and v.min() >= 0 and v.max() <= 1

@@ -70,6 +70,11 @@ def test_submission_log_round_trip(spark):
     back = sorted(tuple(r) for r in sink.read_log().collect())
     direct = sorted(tuple(r) for r in I.submission_log_rows(df, "7340").collect())
     assert back == direct and len(back) == 4
+    import glob
+
+    for path in glob.glob(f"{sink.log_path}/batch=0/*.csv"):
+        lines = open(path, encoding="utf-8").read().splitlines()
+        assert lines[0].startswith("request_id,timestamp,") and sum(x.startswith("request_id,") for x in lines) == 1
     images = sink.read_images().groupBy("request_id", "side").count().collect()
     assert all(r["count"] == 1 for r in images) and len(images) == 8
 

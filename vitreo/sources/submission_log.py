@@ -40,7 +40,8 @@ class SubmissionSink:
         batch = str(batch_id) if batch_id is not None else uuid.uuid4().hex
         accepted_uploads(submissions, self.code).write.mode("overwrite").parquet(
             f"{self.image_path}/batch={batch}")
-        (submission_log_rows(submissions, self.code).coalesce(1).write.mode("overwrite")
+        # Written in parallel: every part file gets its own header line.
+        (submission_log_rows(submissions, self.code).write.mode("overwrite")
          .options(**CSV_OPTIONS).csv(f"{self.log_path}/batch={batch}"))
 
     def read_log(self) -> DataFrame:

@@ -397,8 +397,8 @@ EXAM_PROFILE_SQL = "\nUNION ALL\n".join(
   CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count,
   CAST({"0" if c in _TS_COLUMNS else f"COUNT(*) FILTER (WHERE trim({c}) = '')"} AS BIGINT) AS blank_count,
   CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_count,
-  {f"strftime(MIN({c}), '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MIN({c})"} AS min_value,
-  {f"strftime(MAX({c}), '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MAX({c})"} AS max_value
+  {f"strftime(MIN({c}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MIN({c})"} AS min_value,
+  {f"strftime(MAX({c}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')" if c in _TS_COLUMNS else f"MAX({c})"} AS max_value
 FROM exam_records""" for c in _ALL_COLUMNS)
 
 

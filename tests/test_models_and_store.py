@@ -102,3 +102,25 @@ def test_incremental_summaries_do_not_depend_on_batch_split(spark, sf0001):
         return sorted((r["summary"], str(r["group_value"]), r["measure"], r["value"]) for r in out.collect())
 
     assert run(3) == run(24)
+
+
+def test_saved_models_score_like_fitted_ones(spark, sf0001):
+    from vitreo.operators import classifiers as CL
+
+    folder = tempfile.mkdtemp()
+    split, classes = classifier_jobs._eligible(spark, sf0001)
+    data = CL.features(split, len(classes))
+    model = CL.estimator("logistic_regression").fit(data)
+    CL.save_with_classes(spark, model, classes, folder)
+    loaded, loaded_classes = CL.load_with_classes(spark, folder)
+    assert loaded_classes == classes
+    direct = sorted((r["filename"], r["class_name"]) for r in CL.score(model, split, classes).collect())
+    again = sorted((r["filename"], r["class_name"]) for r in CL.score(loaded, split, loaded_classes).collect())
+    assert direct == again
+
+    typed = C.typed_exams(read_table(spark, sf0001, "exam_records"))
+    raw_groups, groups, models = model_jobs.train_risk_models(spark, sf0001, folder + "/risk")
+    saved, indexer = R.load_models(folder + "/risk")
+    a = sorted(map(tuple, R.score_rows(typed, R.sex_indexer_from_groups(raw_groups), models).collect()))
+    b = sorted(map(tuple, R.score_rows(typed, indexer, saved).collect()))
+    assert a == b and len(a) > 0

@@ -65,11 +65,13 @@ def keyword_tfidf(rows: DataFrame) -> DataFrame:
     idf = ln((N + 1) / (df + 1)) with N documents and df documents containing the term.
     """
     texts = rows.filter(F.col("keywords").isNotNull()).groupBy("keywords").agg(F.count(F.lit(1)).alias("docs"))
-    n_docs = texts.agg(F.sum("docs")).first()[0] or 0
+    # N is one row: joined on a constant key (a one-row broadcast), so the plan stays one job.
+    n_docs = texts.agg(F.sum("docs").alias("n_docs")).withColumn("_k", F.lit(0))
     tf = texts.select("keywords", "docs", F.explode(terms("keywords")).alias("term")).groupBy(
         "keywords", "docs", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.sum("docs").alias("df"))
-    out = tf.join(df, "term").withColumn("idf", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)))
+    out = tf.join(df, "term").withColumn("_k", F.lit(0)).join(F.broadcast(n_docs), "_k") \
+        .withColumn("idf", F.log((F.col("n_docs") + 1) / (F.col("df") + 1)))
     return out.select("keywords", "term", F.col("tf").cast("long"), F.col("df").cast("long"), "idf",
                       (F.col("tf") * F.col("idf")).alias("tfidf"))
 

@@ -103,17 +103,23 @@ def summaries_long(store, tables=tuple(SUMMARY_GROUP), measure_name: str = "meas
     return out
 
 
-def cohort_summary_publish(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Run the statistics job and return what the store now holds, in long form."""
-    store = ParquetStore(spark, store_root or run_dir(spark, "summary_store"))
+def cohort_summary_publish(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                           store=None) -> DataFrame:
+    """Run the statistics job and return what the store now holds, in long form.
+
+    ``store`` may be any summary store (for example a ``JdbcStore``); by default a Parquet
+    store under ``store_root`` or a new folder under the shared folder.
+    """
+    store = store or ParquetStore(spark, store_root or run_dir(spark, "summary_store"))
     typed = C.typed_exams(read_table(spark, data_dir, "exam_records"))
     publish_summaries(typed, store)
     return summaries_long(store)
 
 
-def statistics_page_read(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def statistics_page_read(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                         store=None) -> DataFrame:
     """The statistics page's data: the three patient-grain summaries with 'Total_' stripped."""
-    store = ParquetStore(spark, store_root or run_dir(spark, "summary_store"))
+    store = store or ParquetStore(spark, store_root or run_dir(spark, "summary_store"))
     typed = C.typed_exams(read_table(spark, data_dir, "exam_records"))
     publish_summaries(typed, store)
     return summaries_long(store, PAGE_TABLES, measure_name="header", strip_prefix=True)

@@ -61,21 +61,23 @@ def _unfilter(raw: memoryview, rows: int, stride: int, bpp: int) -> np.ndarray:
             cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1)
         elif ftype == 2:
             cur = (line + prev) & 0xFF
-        elif ftype == 3:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 0xFF
-        elif ftype == 4:
-            cur = line.copy()
-            for i in range(stride):
-                a = int(cur[i - bpp]) if i >= bpp else 0
-                b = int(prev[i])
-                c = int(prev[i - bpp]) if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
+        elif ftype in (3, 4):
+            # Both depend on the already decoded left byte, so they run byte by byte; plain
+            # bytearray arithmetic is several times faster here than NumPy scalar indexing.
+            cur_b = bytearray(raw[pos - stride:pos])
+            up = bytes(prev.astype(np.uint8))
+            if ftype == 3:
+                for i in range(stride):
+                    left = cur_b[i - bpp] if i >= bpp else 0
+                    cur_b[i] = (cur_b[i] + ((left + up[i]) >> 1)) & 0xFF
+            else:
+                for i in range(stride):
+                    a = cur_b[i - bpp] if i >= bpp else 0
+                    b = up[i]
+                    c = up[i - bpp] if i >= bpp else 0
+                    pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - 2 * c)
+                    cur_b[i] = (cur_b[i] + (a if (pa <= pb and pa <= pc) else (b if pb <= pc else c))) & 0xFF
+            cur = np.frombuffer(bytes(cur_b), dtype=np.uint8).astype(np.int32)
         else:
             raise PngError(f"bad filter type {ftype}")
         out[y] = cur

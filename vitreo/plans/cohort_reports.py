@@ -431,3 +431,22 @@ PATIENT_FLAG_CONFLICTS_SQL = f"""WITH {typed_exams_sql('''(SELECT * EXCLUDE (rn)
                                lambda v: v IS NOT NULL) AS conflicting_flags FROM g
 )
 SELECT id, CAST(rows AS BIGINT) AS rows, conflicting_flags FROM c WHERE len(conflicting_flags) > 0"""
+
+
+def late_arrivals_by_month(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
+    """Per UTC calendar month of loading: exam rows, rows loaded over ``late_days`` days after the
+    exam, and their share, to watch how promptly clinics send their exports."""
+    from vitreo.functions.timefmt import utc_wall_clock
+
+    late = (F.unix_micros("loaded_at") - F.unix_micros("exam_time")) > F.lit(late_days * 86400 * 1_000_000)
+    month = F.date_format(utc_wall_clock("loaded_at"), "yyyy-MM").alias("load_month")
+    out = raw_exams(spark, data_dir).groupBy(month).agg(F.count(F.lit(1)).alias("rows"),
+                                                        F.count_if(late).alias("late_rows"))
+    return C.sort_report(out.withColumn("late_share", F.col("late_rows") / F.col("rows")), ["load_month"])
+
+
+LATE_ARRIVALS_BY_MONTH_SQL = """SELECT strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m') AS load_month,
+  CAST(COUNT(*) AS BIGINT) AS rows,
+  CAST(COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(exam_time) > 604800000000) AS BIGINT) AS late_rows,
+  COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(exam_time) > 604800000000) / COUNT(*) AS late_share
+FROM exam_records GROUP BY 1"""

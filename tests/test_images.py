@@ -181,3 +181,32 @@ def test_pixel_vectors_range(spark, sf0001):
     for r in image_jobs.pixel_vectors(spark, sf0001).collect():
         v = np.array(r["pixels"])
         assert v.shape == (6912,) and v.min() >= 0 and v.max() <= 1
+
+
+def test_jvm_decoded_folder_matches_python_decoding(spark):
+    import os
+    import tempfile
+
+    from vitreo.operators.images import features_from_decoded
+    from vitreo.sources.tables import read_decoded_images, read_image_folder
+
+    folder = tempfile.mkdtemp(prefix="photos-")
+    os.makedirs(os.path.join(folder, "intake-001"))
+    samples = {"rgb.png": write_png(RNG.integers(0, 256, (7, 5, 3)), 2),
+               "grey.png": write_png(RNG.integers(0, 256, (6, 6, 1)), 0),
+               "rgba.png": write_png(RNG.integers(0, 256, (4, 5, 4)), 6),
+               "junk.png": b"junk" * 10, "empty.png": b""}
+    for name, data in samples.items():
+        with open(os.path.join(folder, "intake-001", name), "wb") as fh:
+            fh.write(data)
+    jvm = {os.path.basename(r["path"]): r for r in
+           features_from_decoded(read_decoded_images(spark, folder), ("color_hist", "texture_hist")).collect()}
+    py = {os.path.basename(r["path"]): r for r in
+          decode_and_featurise(read_image_folder(spark, folder), ("color_hist", "texture_hist")).collect()}
+    # Spark's file sources skip zero-length files; every other file must be there.
+    assert set(jvm) == set(py) == set(samples) - {"empty.png"}
+    for name in ("rgb.png", "grey.png", "rgba.png"):
+        assert jvm[name]["error"] is None
+        assert np.allclose(jvm[name]["color_hist"], py[name]["color_hist"])
+        assert np.allclose(jvm[name]["texture_hist"], py[name]["texture_hist"])
+    assert jvm["junk.png"]["error"] and py["junk.png"]["error"] and jvm["junk.png"]["color_hist"] is None

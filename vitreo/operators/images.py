@@ -150,3 +150,36 @@ def augment(files: DataFrame, ops: tuple[str, ...] = tuple(AUGMENTATIONS)) -> Da
 
     ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(run, schema)
+
+
+def features_from_decoded(images: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Pixel features of images already decoded by Spark's image source (no PNG decoding in Python).
+
+    ``images`` has path, height, width, n_channels and data (B, G, R[, A] bytes) as
+    ``sources.tables.read_decoded_images`` returns them; rows with an error keep NULL features.
+    """
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType())]
+                          + [T.StructField(f, FEATURES[f][0]) for f in features])
+    batch_rows = min([BATCH_ROWS.get(f, 1024) for f in features] or [1024])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[dict] = []
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                item = {"path": row.path, "error": row.error}
+                rgb = None
+                if row.error is None and row.data is not None:
+                    pix = np.frombuffer(row.data, dtype=np.uint8).reshape(row.height, row.width, row.n_channels)
+                    rgb = np.repeat(pix, 3, axis=2) if row.n_channels == 1 else pix[:, :, 2::-1]
+                for f in features:
+                    item[f] = FEATURES[f][1](np.ascontiguousarray(rgb)) if rgb is not None else None
+                out.append(item)
+                if len(out) >= batch_rows:
+                    yield pd.DataFrame(out, columns=schema.fieldNames())
+                    out = []
+        if out:
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    ship_package(images.sparkSession)
+    return images.select("path", "height", "width", "n_channels", "data", "error").mapInPandas(run, schema)
+

@@ -102,7 +102,10 @@ def read_exam_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_image_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Every file under an image folder, recursively, as (path, modification_time, length, content)."""
+    """Every file under an image folder, recursively, as (path, modification_time, length, content).
+
+    Zero-length files are skipped by Spark's file sources and so do not appear.
+    """
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", True).load(folder)
             .withColumnRenamed("modificationTime", "modification_time"))
@@ -114,3 +117,31 @@ def class_list(spark: SparkSession, data_dir: str, max_classes: int = 1000) -> l
     if len(rows) > max_classes:
         raise ValueError(f"class_names has more than {max_classes} rows")
     return [r["name"] for r in rows]
+
+
+def read_decoded_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Photos decoded in the JVM by Spark's image source: (path, height, width, n_channels, mode, data, error).
+
+    ``data`` holds the decoded pixels row by row in B, G, R (and A) order. Files the source
+    cannot decode come back with ``error`` set; listed files the image source skips are added
+    as error rows (only paths are listed, no bytes are read). Zero-length files yield no row:
+    Spark's file sources skip them. In a table of file bytes, the byte-based jobs
+    (``operators.images.decode_and_featurise``) report empty content as an error.
+    """
+    from pyspark.sql import functions as F
+
+    images = (spark.read.format("image").option("recursiveFileLookup", True).load(folder)
+              .select(F.regexp_replace("image.origin", "^file:/+", "/").alias("path"), "image.*"))
+    decoded = images.select(
+        "path", F.when(F.col("height") >= 0, F.col("height")).alias("height"),
+        F.when(F.col("width") >= 0, F.col("width")).alias("width"),
+        F.when(F.col("nChannels") >= 0, F.col("nChannels")).alias("n_channels"), "mode",
+        F.when(F.col("height") >= 0, F.col("data")).alias("data"),
+        F.when(F.col("height") < 0, F.lit("not a decodable image")).alias("error"))
+    listed = read_image_folder(spark, folder).select(F.regexp_replace("path", "^file:/+", "/").alias("path"))
+    skipped = listed.join(decoded.select("path"), "path", "left_anti").select(
+        "path", *[F.lit(None).cast(t).alias(c) for c, t in (("height", "int"), ("width", "int"),
+                                                           ("n_channels", "int"), ("mode", "int"),
+                                                           ("data", "binary"))],
+        F.lit("empty or unreadable file").alias("error"))
+    return decoded.unionByName(skipped)

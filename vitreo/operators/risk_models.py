@@ -51,14 +51,18 @@ def binomial_groups(typed: DataFrame) -> DataFrame:
         F.count_if(~usable).alias("dropped"))
 
 
-def sex_indexer_from_groups(groups: DataFrame) -> StringIndexerModel:
+def sex_indexer_from_groups(groups: DataFrame, max_values: int = 100_000) -> StringIndexerModel:
     """The sex index of the exam rows, read off the grouped counts (every row is in each flag's groups).
 
-    The label list has one entry per distinct non-NULL sex value, so collecting it is bounded.
+    The label list has one entry per distinct non-NULL sex value; its size is checked before it
+    is collected, as an indexer vocabulary must fit on the driver.
     """
     rows = groups.filter(F.col("label") == CODES[0]).groupBy("patient_sex").agg(
         F.sum(F.col("pos") + F.col("neg") + F.col("dropped")).alias("rows")).filter(F.col("patient_sex").isNotNull())
-    labels = [r["patient_sex"] for r in rows.orderBy(F.col("rows").desc(), F.col("patient_sex")).collect()]
+    ordered = rows.orderBy(F.col("rows").desc(), F.col("patient_sex")).limit(max_values + 1).collect()
+    if len(ordered) > max_values:
+        raise ValueError(f"more than {max_values} distinct sex values; clean the field before indexing")
+    labels = [r["patient_sex"] for r in ordered]
     return StringIndexerModel.from_labels(labels, inputCol="patient_sex", outputCol="sex_index", handleInvalid="keep")
 
 

@@ -96,3 +96,22 @@ def test_image_folder_stream_records_each_file_once(spark):
     assert sorted(rows) == ["1_left.png", "2_left.png", "3_right.png"]
     assert rows["2_left.png"]["error"] and rows["2_left.png"]["color_hist"] is None
     assert rows["1_left.png"]["color_hist"][0] == 1.0 and rows["1_left.png"]["height"] == 3
+
+
+def test_jvm_decoded_image_stream_restart(spark):
+    folder, work = tempfile.mkdtemp(prefix="photos-"), tempfile.mkdtemp(prefix="work-")
+    img = write_png([[[10, 20, 30]] * 4] * 3, 2)
+    with open(os.path.join(folder, "1_left.png"), "wb") as fh:
+        fh.write(img)
+    with open(os.path.join(folder, "2_left.png"), "wb") as fh:
+        fh.write(b"not an image")
+    run = lambda: IS.run_decoded_image_features(IS.decoded_image_stream(spark, folder), f"{work}/t",
+                                                f"{work}/cp").awaitTermination()
+    run()
+    with open(os.path.join(folder, "3_right.png"), "wb") as fh:
+        fh.write(img)
+    run()
+    rows = {os.path.basename(r["path"]): r for r in spark.read.parquet(f"{work}/t").collect()}
+    assert sorted(rows) == ["1_left.png", "2_left.png", "3_right.png"]
+    assert rows["2_left.png"]["error"] and rows["2_left.png"]["color_hist"] is None
+    assert rows["1_left.png"]["color_hist"][0] == 1.0 and rows["1_left.png"]["height"] == 3

@@ -158,7 +158,9 @@ def features_from_decoded(images: DataFrame, features: tuple[str, ...]) -> DataF
     ``images`` has path, height, width, n_channels and data (B, G, R[, A] bytes) as
     ``sources.tables.read_decoded_images`` returns them; rows with an error keep NULL features.
     """
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType())]
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("height", T.IntegerType()),
+                           T.StructField("width", T.IntegerType()), T.StructField("n_channels", T.IntegerType()),
+                           T.StructField("error", T.StringType())]
                           + [T.StructField(f, FEATURES[f][0]) for f in features])
     batch_rows = min([BATCH_ROWS.get(f, 1024) for f in features] or [1024])
 
@@ -166,7 +168,8 @@ def features_from_decoded(images: DataFrame, features: tuple[str, ...]) -> DataF
         out: list[dict] = []
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                item = {"path": row.path, "error": row.error}
+                item = {"path": row.path, "height": row.height, "width": row.width,
+                        "n_channels": row.n_channels, "error": row.error}
                 rgb = None
                 if row.error is None and row.data is not None:
                     pix = np.frombuffer(row.data, dtype=np.uint8).reshape(row.height, row.width, row.n_channels)

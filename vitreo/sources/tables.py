@@ -119,6 +119,18 @@ def class_list(spark: SparkSession, data_dir: str, max_classes: int = 1000) -> l
     return [r["name"] for r in rows]
 
 
+def decoded_image_columns(images: DataFrame) -> DataFrame:
+    """Rows of Spark's image source as (path, height, width, n_channels, mode, data, error)."""
+    from pyspark.sql import functions as F
+
+    flat = images.select(F.regexp_replace("image.origin", "^file:/+", "/").alias("path"), "image.*")
+    ok = F.col("height") >= 0
+    return flat.select(
+        "path", F.when(ok, F.col("height")).alias("height"), F.when(ok, F.col("width")).alias("width"),
+        F.when(ok, F.col("nChannels")).alias("n_channels"), "mode", F.when(ok, F.col("data")).alias("data"),
+        F.when(~ok, F.lit("not a decodable image")).alias("error"))
+
+
 def read_decoded_images(spark: SparkSession, folder: str) -> DataFrame:
     """Photos decoded in the JVM by Spark's image source: (path, height, width, n_channels, mode, data, error).
 
@@ -130,14 +142,7 @@ def read_decoded_images(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    images = (spark.read.format("image").option("recursiveFileLookup", True).load(folder)
-              .select(F.regexp_replace("image.origin", "^file:/+", "/").alias("path"), "image.*"))
-    decoded = images.select(
-        "path", F.when(F.col("height") >= 0, F.col("height")).alias("height"),
-        F.when(F.col("width") >= 0, F.col("width")).alias("width"),
-        F.when(F.col("nChannels") >= 0, F.col("nChannels")).alias("n_channels"), "mode",
-        F.when(F.col("height") >= 0, F.col("data")).alias("data"),
-        F.when(F.col("height") < 0, F.lit("not a decodable image")).alias("error"))
+    decoded = decoded_image_columns(spark.read.format("image").option("recursiveFileLookup", True).load(folder))
     listed = read_image_folder(spark, folder).select(F.regexp_replace("path", "^file:/+", "/").alias("path"))
     skipped = listed.join(decoded.select("path"), "path", "left_anti").select(
         "path", *[F.lit(None).cast(t).alias(c) for c, t in (("height", "int"), ("width", "int"),

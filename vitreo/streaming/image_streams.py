@@ -29,3 +29,26 @@ def run_image_features(stream: DataFrame, out_path: str, checkpoint: str, availa
     writer = features.writeStream.format("parquet").option("path", out_path) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def decoded_image_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """New photos of a folder decoded in the JVM by Spark's image source, as a stream."""
+    from pyspark.ml.image import ImageSchema
+
+    from vitreo.sources.tables import decoded_image_columns
+
+    reader = spark.readStream.format("image").schema(ImageSchema.imageSchema).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return decoded_image_columns(reader.load(folder))
+
+
+def run_decoded_image_features(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Append (path, height, width, n_channels, error, color_hist) for every new photo."""
+    from vitreo.operators.images import features_from_decoded
+
+    feats = features_from_decoded(stream, ("color_hist",))
+    writer = feats.writeStream.format("parquet").option("path", out_path) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+

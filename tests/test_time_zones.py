@@ -6,7 +6,8 @@ from vitreo.plans import stream_jobs as stj
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
-    queries = [cr.exam_profile, stj.exam_daily_arrivals, stj.submission_daily_stats, ij.submission_intake]
+    queries = [cr.exam_profile, cr.late_arrivals_by_month, stj.exam_daily_arrivals, stj.submission_daily_stats,
+               ij.submission_intake]
     old = spark.conf.get("spark.sql.session.timeZone")
     results = {}
     try:

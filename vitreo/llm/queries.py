@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitreo.llm.chunk_encoding import encoded_digests
+from vitreo.llm.repeats import kept_bytes, repeated_spans
 from vitreo.llm.simhash import simhash_groups
+from vitreo.llm.tasks import map_batches
 from vitreo.llm.token_counts import token_counts
 
 
@@ -35,3 +40,25 @@ def document_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and its near-duplicate group, at two differing bits or fewer."""
     groups = simhash_groups(table(spark, data_dir, "documents"), words=3, errors=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def kept_digests(spans: DataFrame) -> DataFrame:
+    """Sizes and a digest of what each ``(doc_id, text, spans)`` keeps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, cuts in zip(batch.column(1), batch.column(2)):
+                raw, removed = text.as_py().encode(), cuts.as_py()
+                kept = kept_bytes(raw, removed)
+                rows.append((len(raw), len(raw) - len(kept), len(removed), hashlib.sha256(kept).hexdigest()))
+            columns = [pa.array([r[i] for r in rows]) for i in range(4)]
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+            yield pa.record_batch([batch.column(0), *columns], names)
+
+    return map_batches(spans, run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 50 bytes or more that an earlier one holds."""
+    return kept_digests(repeated_spans(table(spark, data_dir, "documents"), length=50))

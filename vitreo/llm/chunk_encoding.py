@@ -10,21 +10,18 @@ again with the text around them until the ids agree.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitreo.llm.chunks import cut_points
+from vitreo.llm.chunks import chunk_places
 from vitreo.llm.tasks import map_batches
 from vitreo.llm.tokenizer import WordTokenizer, word_tokenizer
 
-SPACE = b" \t\n\r\v\f"
-
-
 def inner_ids(ids: np.ndarray, chunk: bytes, words: WordTokenizer) -> tuple[int, int, np.ndarray] | None:
     """The part of a chunk's ids that holds whatever stands around the chunk.
 
@@ -67,27 +64,6 @@ def joined_ids(text: bytes, reused: list[tuple[int, int, bytes]], words: WordTok
     return b"".join(parts)
 
 
-def chunk_places(docs: DataFrame, kind: str, bits: int, least: int, most: int) -> DataFrame:
-    """``(digest, id, start, end)`` of every chunk of every text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests, rows, starts, ends = [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                raw = text.as_py().encode()
-                cuts = cut_points(raw, bits, least, most)
-                begins = [0, *cuts[:-1]] if cuts else []
-                digests += [xxhash.xxh3_128_digest(raw[s:e]) for s, e in zip(begins, cuts)]
-                rows += [row] * len(cuts)
-                starts += begins
-                ends += cuts
-            yield pa.record_batch([pa.array(digests, pa.binary()), batch.column(0).take(pa.array(rows, pa.int64())),
-                                   pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                                  ["digest", "id", "start", "end"])
-
-    return map_batches(docs, run, f"digest binary, id {kind}, start int, end int")
-
-
 def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
                      bits: int = 11, least: int = 512, most: int = 16_384) -> DataFrame:
     """Token ids and their decoded text: ``(id_column, ids binary, decoded string)`` per document.
@@ -133,7 +109,7 @@ def finished(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
                 raw = text.as_py().encode() if chunks.is_valid else b""
                 for chunk in chunks.as_py() or ():
                     digests.append(chunk["digest"])
-                    ids.append(joined_ids(raw[chunk["start"]:chunk["end"]], [], words))
+                    ids.append(zlib.compress(joined_ids(raw[chunk["start"]:chunk["end"]], [], words), 1))
             yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(ids, pa.binary())], ["digest", "ids"])
 
     # Both joins with the texts are outer joins on the same rows, so the texts move once.
@@ -149,7 +125,7 @@ def finished(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
                 part = batch.slice(start, 256)
                 rows = []
                 for text, chunks in zip(part.column("text"), part.column("reused")):
-                    known = [(c["start"], c["end"], c["ids"]) for c in chunks.as_py() or ()]
+                    known = [(c["start"], c["end"], zlib.decompress(c["ids"])) for c in chunks.as_py() or ()]
                     ids = joined_ids(text.as_py().encode(), known, words)
                     rows.append(result(ids, words.decode(np.frombuffer(ids, "<u4"))))
                 arrays = [pa.array(values) for values in zip(*rows)]

@@ -10,9 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitreo.llm.chunk_dedup import shared_chunks
 from vitreo.llm.chunk_encoding import encoded_digests
+from vitreo.llm.html_text import page_texts
+from vitreo.llm.license_scan import license_scan
 from vitreo.llm.repeats import kept_bytes, repeated_spans
 from vitreo.llm.simhash import simhash_groups
+from vitreo.llm.sliced_index import top_k
 from vitreo.llm.tasks import map_batches
 from vitreo.llm.token_counts import token_counts
 
@@ -62,3 +66,24 @@ def kept_digests(spans: DataFrame) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of 50 bytes or more that an earlier one holds."""
     return kept_digests(repeated_spans(table(spark, data_dir, "documents"), length=50))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names."""
+    return license_scan(table(spark, data_dir, "documents"))
+
+
+def document_shared_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the runs of chunks that an earlier one holds."""
+    return kept_digests(shared_chunks(table(spark, data_dir, "documents")))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return page_texts(table(spark, data_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of highest inner product for every twentieth embedding."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitreo.llm.tasks import map_batches
+from vitreo.llm.tasks import map_batches, map_groups
 
 SHORT = 16  # bytes of the strings whose hashes choose a window's key
 LONGEST = 64  # windows in a stretch at most
@@ -174,7 +174,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                          "key": pa.array(keys[kept].view(np.int64), mask=copy[kept])})
 
     parts = map_batches(docs, cut, "bucket int, keys binary, digests binary, ids binary, starts binary, counts binary")
-    return parts.groupBy("bucket").applyInArrow(compare, "id long, start int, windows int, key long")
+    return map_groups(parts, "bucket", compare, "id long, start int, windows int, key long")
 
 
 def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFrame:
@@ -203,8 +203,8 @@ def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFr
     lists = unsettled.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("parts"))
     parts = map_batches(docs.join(lists, "id", "left").select("id", "text", "parts"), fetch,
                         "id long, start int, key long, part binary")
-    return (parts.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
-            .applyInArrow(match, "id long, start int, windows int"))
+    return map_groups(parts.withColumn("bucket", F.pmod("key", F.lit(buckets))), "bucket", match,
+                      "id long, start int, windows int")
 
 
 def cover(starts: np.ndarray, windows: np.ndarray, length: int) -> list[tuple[int, int]]:

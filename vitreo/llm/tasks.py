@@ -15,3 +15,9 @@ def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Itera
     """``mapInArrow`` with this package importable in the workers."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
+
+
+def map_groups(rows: DataFrame, key: str, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for each value of the column ``key``, likewise."""
+    ship_package(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(run, schema)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from vitreo.llm.chunk_dedup import shared_chunks
 from vitreo.llm.chunk_encoding import encoded_digests
+from vitreo.llm.decontamination import contaminated
 from vitreo.llm.html_text import page_texts
 from vitreo.llm.license_scan import license_scan
+from vitreo.llm.quality_model import fit_quality_model, grade
 from vitreo.llm.repeats import kept_bytes, repeated_spans
 from vitreo.llm.simhash import simhash_groups
 from vitreo.llm.sliced_index import top_k
@@ -87,3 +89,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings of highest inner product for every twentieth embedding."""
     vectors = table(spark, data_dir, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, the chance that it is good, and whether to keep it."""
+    docs, ratings = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return fit_quality_model(docs, ratings.select("doc_id", grade().alias("grade"))).rate(docs)
+
+
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from vitreo.llm.tasks import map_batches, map_groups
 
-SHORT = 16  # bytes of the strings whose hashes choose a window's key
+# Bytes, a multiple of 8, of the strings whose hashes choose a window's key. Shorter ones give
+# longer stretches, but more of them share a key by chance.
+SHORT = 24
 LONGEST = 64  # windows in a stretch at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,10 +32,11 @@ def window_keys(raw: bytes, length: int) -> np.ndarray:
     eight = np.frombuffer(raw, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         eight = eight[:-width] | eight[width:] << np.uint64(8 * width)
-    hashes = eight[:-8] * MIX
-    hashes ^= hashes >> np.uint64(32)
-    hashes = (hashes + eight[8:]) * MIX
-    hashes ^= hashes >> np.uint64(29)
+    strings = len(raw) - SHORT + 1
+    hashes = np.zeros(strings, np.uint64)
+    for at in range(0, SHORT, 8):
+        hashes = (hashes + eight[at:at + strings]) * MIX
+        hashes ^= hashes >> np.uint64(31)
     width, strings = 1, length - SHORT + 1
     while 2 * width <= strings:
         hashes, width = np.minimum(hashes[:-width], hashes[width:]), 2 * width
@@ -225,7 +228,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """``(id_column, text, spans)``: each text with the byte runs to remove, as (start, end) pairs.
 
-    A byte is in a span if a string of ``length`` bytes (16 at least) that covers it also starts in a document
+    A byte is in a span if a string of ``length`` bytes (24 at least) that covers it also starts in a document
     with a smaller id; strings are judged on the texts as given. Ids are unique integers. A
     NULL text counts as empty, and texts under ``length`` bytes have no spans. Rows with a
     NULL id come back without spans and never count as an earlier document.

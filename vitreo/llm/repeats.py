@@ -23,6 +23,7 @@ from vitreo.llm.tasks import map_batches, map_groups
 # Bytes, a multiple of 8, of the strings whose hashes choose a window's key. Shorter ones give
 # longer stretches, but more of them share a key by chance.
 SHORT = 24
+KEPT = 5  # bytes of a key or digest that are compared; a bucket's number tells keys apart further
 LONGEST = 64  # windows in a stretch at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,16 +80,22 @@ class RunLengthIndex:
 
     def __init__(self, text: np.ndarray, length: int):
         size = len(text)
-        rank, width = text.astype(np.int64) + 1, 1
-        while width < length:
-            step = min(width, length - width)
-            later = np.zeros(size, np.int64)
-            later[:-step] = rank[step:]
-            order = np.argsort(both := rank * (size + 257) + later, kind="stable")
+        rank = np.r_[text, np.zeros(8, np.uint8)].astype(np.uint64)
+        for step in (1, 2, 4):  # the first eight bytes as one number
+            rank = rank[:-step] << np.uint64(8 * step) | rank[step:]
+        both, width = rank[:size], 8
+        while True:
+            order = np.argsort(both, kind="stable" if width == length else None)
             fresh = np.r_[True, both[order][1:] != both[order][:-1]]
             rank = np.empty(size, np.int64)
             rank[order] = fresh.cumsum()
-            width += step
+            if width == length:
+                break
+            step = min(width, length - width)
+            later = np.zeros(size, np.int64)
+            later[:-step] = rank[step:]
+            both, width = rank * (size + 1) + later, width + step
+        self.group_of = (rank - 1).__getitem__
         self.heads = np.flatnonzero(fresh)
         self.samples = order[self.heads]
         self.size = size
@@ -118,16 +125,16 @@ def earliest_windows(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarr
     begins = np.r_[0, (sizes + 1).cumsum()[:-1]]
     text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)  # a byte that UTF-8 never has
     index = RunLengthIndex(text, length)
-    low, high = np.zeros(len(texts), np.int64), np.full(len(texts), index.size)
-    for done in range(1, sizes.max() + 1):
-        live = np.flatnonzero(sizes >= done)
-        place = sizes[live] - done
+    live, place = np.arange(len(texts)), sizes - length
+    group = index.group_of(begins + place)  # each text's last window
+    ends = np.r_[index.heads[1:], index.size]
+    while len(live):
+        yield live, place, np.searchsorted(begins, index.samples[group], "right") - 1
+        more = place > 0
+        live, place, group = live[more], place[more] - 1, group[more]
         byte = text[begins[live] + place].astype(np.int64)
-        low[live], high[live] = index.back(low[live], byte), index.back(high[live], byte)
-        if done >= length:
-            group = index.group(low[live])
-            low[live], high[live] = index.heads[group], np.r_[index.heads, index.size][group + 1]
-            yield live, place, np.searchsorted(begins, index.samples[group], "right") - 1
+        # The last row of a group need not follow this byte, but the rows before its end do reach the group.
+        group = index.group(index.back(ends[group], byte) - 1)
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -146,8 +153,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             pieces = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            short = [np.ascontiguousarray(v[order]).view(np.uint8).reshape(-1, 8)[:, 2:].copy().view("V6").ravel()
-                     for v in (keys, digests)]  # six bytes tell enough apart within a bucket
+            short = [np.ascontiguousarray(v[order]).view(np.uint8).reshape(-1, 8)[:, -KEPT:].copy().view(f"V{KEPT}").ravel()
+                     for v in (keys, digests)]
             columns = {"keys": short[0], "digests": short[1], "ids": owners[order],
                        "starts": starts[order].astype(np.int32), "counts": counts[order].astype(np.uint8)}
             yield pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), *packed(columns, pieces)],
@@ -158,8 +165,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
         def whole(name: str) -> np.ndarray:
-            wide = np.zeros((len(column(name, "V6")), 8), np.uint8)
-            wide[:, :6] = column(name, np.uint8).reshape(-1, 6)
+            short = column(name, np.uint8).reshape(-1, KEPT)
+            wide = np.zeros((len(short), 8), np.uint8)
+            wide[:, :KEPT] = short
             return wide.view(np.uint64).ravel()
 
         keys, digests, ids = whole("keys"), whole("digests"), column("ids", np.int64)

@@ -8,6 +8,7 @@ bytes. Every bit depth and colour type is supported, interlaced (Adam7) files to
 from __future__ import annotations
 
 import struct
+import sys
 import zlib
 
 import numpy as np
@@ -132,16 +133,24 @@ def decode(data: bytes) -> tuple[np.ndarray, int]:
         raise PngError("unsupported header")
     if ctype == 3 and palette is None:
         raise PngError("palette image without PLTE")
+    channels = CHANNELS[ctype]
+    passes = ADAM7 if interlace else [(0, 0, 1, 1)]
+    size = sum(-(-(height - r0) // dr) * (-(-(-(-(width - c0) // dc) * channels * depth) // 8) + 1)
+               for r0, c0, dr, dc in passes if height > r0 and width > c0)
     inflater = zlib.decompressobj()
-    try:
-        raw = inflater.decompress(b"".join(idat))
+    try:  # never more than the header claims, and nothing of that size before the data is there
+        raw = inflater.decompress(b"".join(idat), min(size + 1, sys.maxsize))
+        if len(raw) == size and not inflater.eof:
+            raw += inflater.decompress(inflater.unconsumed_tail, 1)
     except zlib.error as exc:
         raise PngError(f"bad zlib stream: {exc}") from exc
+    if len(raw) > size:
+        raise PngError("image data too long")
     if not inflater.eof:
         raise PngError("truncated zlib stream")
-    channels = CHANNELS[ctype]
+    if len(raw) < size:
+        raise PngError("image data too short")
     bpp = max(1, channels * depth // 8)
-    passes = ADAM7 if interlace else [(0, 0, 1, 1)]
     dtype = np.uint16 if depth == 16 else np.uint8
     image = np.zeros((height, width, channels), dtype=dtype)
     view = memoryview(raw)

@@ -39,7 +39,7 @@ def dot(a: Column, b: Column) -> Column:
 def class_of(label: Column, classes: list[str]) -> Column:
     """The class name a graded label means, matched trimmed and without case; NULL if none."""
     mapping = F.create_map(*[x for name in classes for x in (F.lit(name.lower()), F.lit(name))])
-    return F.when(label.isNotNull(), mapping[F.lower(F.trim(label))])
+    return F.when(label.isNotNull(), mapping[F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))])
 
 
 def validate_embeddings(emb: DataFrame, classes: list[str], width: int = WIDTH) -> DataFrame:

@@ -20,7 +20,7 @@ from vitreo.operators.cohort import latest_per_key
 from vitreo.operators.embeddings import fit_length
 from vitreo.operators.images import decode_and_featurise, file_name
 from vitreo.session import run_dir
-from vitreo.sources.tables import class_list, read_table
+from vitreo.sources.tables import class_list, read_table, table_path
 
 
 def _features_table(spark: SparkSession, data_dir: str, root: str, embedder=None) -> DataFrame:
@@ -140,7 +140,7 @@ def prediction_stream(spark: SparkSession, data_dir: str, work: str | None = Non
 
     root = work or run_dir(spark, "prediction_stream")
     train_image_model(spark, data_dir, f"{root}/model")
-    stream = PS.prediction_request_stream(spark, data_dir, "prediction_requests.parquet")
+    stream = PS.prediction_request_stream(spark, table_path(data_dir, "prediction_requests"))
     q = PS.run_prediction_stream(stream, f"{root}/model", f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return PS.read_predictions(spark, f"{root}/out")

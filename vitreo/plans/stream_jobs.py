@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitreo.plans.cohort_reports import typed_exams_sql
 from vitreo.session import run_dir
 from vitreo.sources.submission_log import SubmissionSink
+from vitreo.sources.tables import table_path
 from vitreo.streaming import exam_streams as ES
 from vitreo.streaming import image_streams as IS
 from vitreo.streaming import submission_streams as SS
@@ -19,14 +20,10 @@ from vitreo.streaming import submission_streams as SS
 DEFAULT_CODE = "7340"
 
 
-def _table_glob(name: str) -> str:
-    return f"{name}.parquet"
-
-
 def exam_stream_totals(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running diagnosis totals per age band over the exam stream, repeats counted once."""
     root = work or run_dir(spark, "exam_stream_totals")
-    q = ES.run_exam_totals(ES.exam_stream(spark, data_dir, _table_glob("exam_records")), f"{root}/totals",
+    q = ES.run_exam_totals(ES.exam_stream(spark, table_path(data_dir, "exam_records")), f"{root}/totals",
                            f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/totals")
@@ -35,7 +32,7 @@ def exam_stream_totals(spark: SparkSession, data_dir: str, work: str | None = No
 def exam_daily_arrivals(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Exam rows per UTC exam day and how many arrived more than seven days late."""
     root = work or run_dir(spark, "exam_daily_arrivals")
-    q = ES.run_daily_arrivals(ES.exam_stream(spark, data_dir, _table_glob("exam_records")), f"{root}/daily",
+    q = ES.run_daily_arrivals(ES.exam_stream(spark, table_path(data_dir, "exam_records")), f"{root}/daily",
                               f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/daily")
@@ -45,7 +42,7 @@ def submission_stream(spark: SparkSession, data_dir: str, code: str = DEFAULT_CO
     """The submission job over the submission stream; returns the appended log."""
     root = work or run_dir(spark, "submission_stream")
     sink = SubmissionSink(spark, f"{root}/out", code)
-    q = SS.run_submission_job(SS.submission_stream_source(spark, data_dir, _table_glob("submissions")), sink,
+    q = SS.run_submission_job(SS.submission_stream_source(spark, table_path(data_dir, "submissions")), sink,
                               f"{root}/checkpoint")
     q.awaitTermination()
     return sink.read_log()
@@ -55,7 +52,7 @@ def submission_daily_stats(spark: SparkSession, data_dir: str, code: str = DEFAU
                            work: str | None = None) -> DataFrame:
     """Submissions per UTC arrival day: received, accepted, rejected and distinct requests."""
     root = work or run_dir(spark, "submission_daily_stats")
-    q = SS.run_daily_stats(SS.submission_stream_source(spark, data_dir, _table_glob("submissions")),
+    q = SS.run_daily_stats(SS.submission_stream_source(spark, table_path(data_dir, "submissions")),
                            f"{root}/out", code, f"{root}/checkpoint")
     q.awaitTermination()
     return SS.daily_stats(spark, f"{root}/out")
@@ -64,7 +61,7 @@ def submission_daily_stats(spark: SparkSession, data_dir: str, code: str = DEFAU
 def image_folder_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Decode status and colour histogram of every newly landed image file."""
     root = work or run_dir(spark, "image_folder_stream")
-    stream = IS.image_file_stream(spark, data_dir, source_format="parquet", glob=_table_glob("fundus_images"))
+    stream = IS.image_file_stream(spark, table_path(data_dir, "fundus_images"), source_format="parquet", glob="*.parquet")
     q = IS.run_image_features(stream, f"{root}/features", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/features")

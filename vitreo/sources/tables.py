@@ -90,10 +90,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_exam_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw exam rows with the explicit all-text schema; ``fmt`` is 'parquet' or 'csv' (with header)."""
-    reader = spark.read.schema(EXAM_RECORD_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).option("multiLine", True).csv(path)
-    return reader.format(fmt).load(path)
+        # Without a schema every field is text and has its header's name, in whatever order they stand.
+        rows = spark.read.option("header", True).option("multiLine", True).csv(path)
+        return rows.select(*(rows[f.name].cast(f.dataType) for f in EXAM_RECORD_SCHEMA.fields))
+    return spark.read.schema(EXAM_RECORD_SCHEMA).format(fmt).load(path)
 
 
 def read_exam_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ from vitreo.session import run_dir
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the rated ones, finds good."""
     ratings = table(spark, data_dir, "labels").select("doc_id", grade().alias("grade"))
-    kept = fit_quality_model(table(spark, data_dir, "documents"), ratings).rate(docs).where("keep")
+    kept = fit_quality_model(docs, ratings).rate(docs).where("keep")
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

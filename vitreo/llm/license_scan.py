@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 # Phrases that always count, wherever their words stand one after the other.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+
 class Found(NamedTuple):
     start: int
     end: int
@@ -37,10 +40,13 @@ def signature_rules() -> dict[str, list[tuple[int, Rule]]]:
 
 def places(text: str, phrase: str) -> list[int]:
     """Where the phrase starts in words with one space between, and one at both ends."""
-    found, at = [], text.find(f" {phrase} ")
+    found, counted, word = [], 0, -1
+    at = text.find(f" {phrase} ")
     while at >= 0:
-        found.append(text.count(" ", 0, at + 1) - 1)
-        at = text.find(f" {phrase} ", at + 1)
+        word += text.count(" ", counted, at + 1)
+        found.append(word)
+        counted = at + 1
+        at = text.find(f" {phrase} ", counted)
     return found
 
 
@@ -50,11 +56,19 @@ def detections(text: str) -> list[Found]:
     ``text`` holds words with one space between. A rule runs only if its keyword occurs.
     """
     kept: list[Found] = []
+    starts: list[int] = []
+    reach: list[int] = []  # the furthest end of a match that begins at or before each start
     gated = [rule for keyword, group in signature_rules().items() if keyword in text for rule in group]
     for _, rule in sorted(gated, key=lambda ranked: ranked[0]):
-        for match in rule.pattern.finditer(text):
-            if not any(k.start <= match.start() and match.end() <= k.end for k in kept):
-                kept.append(Found(*match.span(), rule.label, rule.weight))
+        fresh = []
+        for match in rule.pattern.finditer(text):  # matches of one rule never overlap
+            before = bisect_right(starts, match.start())
+            if not before or reach[before - 1] < match.end():
+                fresh.append(Found(*match.span(), rule.label, rule.weight))
+        if fresh:
+            kept = sorted(kept + fresh)
+            starts = [found.start for found in kept]
+            reach = list(accumulate((found.end for found in kept), max))
     return kept
 
 

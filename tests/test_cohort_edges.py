@@ -97,8 +97,17 @@ def test_first_rows_candidates_hold_the_first_rows(spark):
     t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
     rows = [(t0 + timedelta(seconds=(i * 7919) % 5000), f"f{i}") for i in range(5000)]
     df = spark.createDataFrame(rows, "loaded_at timestamp, filename string")
-    cand = C.first_rows_candidates(df, 100, factor=2)
+    cand = C.first_rows_candidates(df, 100)
     n = cand.count()
     assert 100 <= n < 5000
     first = {r["filename"] for r in df.orderBy("loaded_at", "filename").limit(100).collect()}
     assert first <= {r["filename"] for r in cand.collect()}
+
+
+def test_limited_counts_of_one_load_time(spark):
+    rows = spark.range(200_000).selectExpr("TIMESTAMP '2024-01-01' AS loaded_at", "lpad(id, 6, '0') AS filename",
+                                           "CAST(id AS STRING) AS id", "IF(id < 700, 'a', 'b') AS age_group")
+    repeats = rows.filter("filename = '000000'").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(499)))).drop("n")
+    got = {(r["row_limit"], r["age_group"]): r["patient_count"] for r in C.limited_band_counts(rows.union(repeats)).collect()}
+    assert got == {(1000, "a"): 1000, (10000, "a"): 1199, (10000, "b"): 8801, (50000, "a"): 1199, (50000, "b"): 48801,
+                   (100000, "a"): 1199, (100000, "b"): 98801}

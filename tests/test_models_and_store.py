@@ -4,6 +4,7 @@ import tempfile
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from rows import exam, exam_frame
@@ -18,9 +19,13 @@ from vitreo.sources.tables import read_exam_csv, read_table
 def test_risk_model_auc_and_weighted_fit(spark, sf0001):
     typed = C.typed_exams(read_table(spark, sf0001, "exam_records"))
     report = {r["label"]: r for r in model_jobs.label_risk_models(spark, sf0001, tempfile.mkdtemp()).collect()}
-    indexer = R.fit_sex_indexer(typed)
-    assert R.sex_indexer_from_groups(R.binomial_groups(typed)).labels == indexer.labels
-    pdf = R.model_rows(typed, indexer).select("age", "sex_index", *C.DX).toPandas()
+    indexer = StringIndexer(inputCol="patient_sex", outputCol="sex_index", stringOrderType="frequencyDesc",
+                            handleInvalid="keep").fit(typed.select("patient_sex"))
+    index = R.sex_index_from_groups(R.binomial_groups(typed)).filter("patient_sex IS NOT NULL").orderBy("sex_index").collect()
+    assert [r["patient_sex"] for r in index] == indexer.labels
+    model_rows = VectorAssembler(inputCols=["age", "sex_index"], outputCol="features").transform(
+        indexer.transform(typed.filter("age IS NOT NULL")))
+    pdf = model_rows.select("age", "sex_index", *C.DX).toPandas()
     for code in ("C", "D"):
         dx = "dx_" + code.lower()
         m = pdf[pdf[dx].isin([0, 1])]
@@ -30,7 +35,7 @@ def test_risk_model_auc_and_weighted_fit(spark, sf0001):
         auc = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
         assert abs(auc - r["auc"]) < 1e-9 and r["rows_used"] == len(m)
     # The weighted binomial fit reproduces the fit on the raw rows.
-    rows = R.model_rows(typed, indexer).filter(F.col("dx_c").isin(0, 1)).withColumn("y", F.col("dx_c").cast("double"))
+    rows = model_rows.filter(F.col("dx_c").isin(0, 1)).withColumn("y", F.col("dx_c").cast("double"))
     raw = LogisticRegression(maxIter=10, regParam=0.0, labelCol="y").fit(rows)
     assert abs(raw.intercept - report["C"]["intercept"]) < 1e-6
     assert np.allclose(raw.coefficients.toArray(), [report["C"]["coef_age"], report["C"]["coef_sex"]], atol=1e-6)
@@ -119,8 +124,21 @@ def test_saved_models_score_like_fitted_ones(spark, sf0001):
     assert direct == again
 
     typed = C.typed_exams(read_table(spark, sf0001, "exam_records"))
-    raw_groups, groups, models = model_jobs.train_risk_models(spark, sf0001, folder + "/risk")
-    saved, indexer = R.load_models(folder + "/risk")
-    a = sorted(map(tuple, R.score_rows(typed, R.sex_indexer_from_groups(raw_groups), models).collect()))
-    b = sorted(map(tuple, R.score_rows(typed, indexer, saved).collect()))
+    _, index, models = model_jobs.train_risk_models(spark, sf0001, folder + "/risk")
+    a = sorted(map(tuple, R.score_rows(typed, index, models).collect()))
+    b = sorted(map(tuple, model_jobs.label_model_scores(spark, sf0001, folder + "/risk").collect()))
     assert a == b and len(a) > 0
+
+
+def test_risk_models_of_many_sex_texts_and_an_unused_flag(spark):
+    many = spark.range(105_000).selectExpr(
+        "CAST(id AS STRING) AS id", "'f' AS filename", "CAST(30 + id % 40 AS INT) AS age", "concat('typed ', id) AS patient_sex",
+        "CAST(NULL AS INT) AS dx_n", *[f"CAST(id % 3 = 0 AS INT) AS {dx}" for dx in C.DX[1:]])
+    groups = R.binomial_groups(many)
+    index = R.sex_index_from_groups(groups)
+    assert index.agg(F.min("sex_index"), F.max("sex_index"), F.countDistinct("sex_index")).first()[:] == (0, 104_999, 105_000)
+    few = groups.filter("patient_sex < 'typed 101'")
+    indexed = R.with_sex_index(few, index)
+    report = {r["label"]: r for r in R.model_report(indexed, R.fit_label_models(indexed)).collect()}
+    assert len(report) == 8 and report["N"]["rows_used"] == 0 and report["N"]["intercept"] is None
+    assert report["N"]["auc"] is None and 0 <= report["D"]["auc"] <= 1

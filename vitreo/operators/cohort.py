@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from vitreo.functions.cohort import (FLAGS, age_band20, age_group_sql, eye_side_sql, int_from_text_sql,
                                      label_count_sql, sex_code)
+from vitreo.operators.ranking import running_total
 
 DX = [f"dx_{f}" for f in FLAGS]
 TOTALS = [f"total_{f}" for f in FLAGS]
@@ -96,49 +97,38 @@ def mean_labels_by_age_band(typed: DataFrame) -> DataFrame:
         F.count("id").alias("total_patients"))
 
 
-def first_rows_candidates(df: DataFrame, n: int, order_col: str = "loaded_at", factor: int = 4,
-                          max_passes: int = 20) -> DataFrame:
-    """A subset of ``df`` that surely holds its first ``n`` rows in ``order_col`` order.
+def first_rows_candidates(df: DataFrame, n: int, order_col: str = "loaded_at") -> DataFrame:
+    """The rows of ``df`` up to the end of the hour in which its ``n``-th row by ``order_col`` falls.
 
-    Instead of a global top-``n`` (which merges every partition's top ``n`` in one task),
-    approximate quantiles of ``order_col`` narrow a threshold ``t`` with at least ``n`` rows
-    at or below it: every one of the first ``n`` rows is then among the rows ``<= t``. Each
-    pass is a filter that Parquet can prune by column statistics plus one aggregate; passes
-    stop once at most ``factor * n`` candidates remain.
+    One aggregate counts rows per hour; the result is a filter that Parquet can prune by column
+    statistics. NULL times come first.
     """
-    key = F.unix_micros(F.col(order_col))
-    cand, count = df, df.count()
-    for _ in range(max_passes):
-        if count <= factor * n:
-            break
-        q = min(1.0, 2.0 * n / count)
-        while True:
-            t = cand.agg(F.percentile_approx(key, q, 100000)).first()[0]
-            sub = cand.filter(key <= F.lit(t))
-            sub_count = sub.count()
-            if sub_count >= n or q >= 1.0:
-                break
-            q = min(1.0, q * 2)
-        if sub_count >= count:
-            break
-        cand, count = sub, sub_count
-    return cand
+    hour = F.floor(F.unix_seconds(F.col(order_col)) / 3600)
+    hours = df.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("rows"))
+    reached = hours.select("hour", F.sum("rows").over(Window.orderBy("hour")).alias("total"))  # one row per hour
+    last = reached.filter(F.col("total") >= n).agg(F.count(F.lit(1)).alias("found"), F.min("hour").alias("hour"),
+                                                   F.count_if(F.col("hour").isNull()).alias("undated")).first()
+    if not last["found"]:
+        return df
+    undated = F.col(order_col).isNull()
+    if last["undated"]:
+        return df.filter(undated)
+    return df.filter(undated | (F.col(order_col) < F.timestamp_seconds(F.lit((last["hour"] + 1) * 3600))))
 
 
 def limited_band_counts(typed: DataFrame, limits=(1000, 10000, 50000, 100000)) -> DataFrame:
     """For each row limit, the first rows in (loaded_at, filename, id) order, counted per band.
 
-    Only candidates for the largest limit are ranked (see ``first_rows_candidates``); their
-    number is bounded by a multiple of that limit, whatever the size of the table.
+    Equal rows are counted before they are put in order, so neither many repeats nor one load
+    time shared by all rows fills a single task.
     """
-    limits = sorted(limits)
-    order = [F.col("loaded_at").asc(), F.col("filename").asc(), F.col("id").asc_nulls_first()]
+    order = [F.col("loaded_at").asc(), F.col("filename").asc(), F.col("id").asc_nulls_first(), F.col("age_group").asc()]
     cols = typed.select("loaded_at", "filename", "id", "age_group")
-    head = first_rows_candidates(cols, limits[-1])
-    ranked = head.withColumn("_rn", F.row_number().over(Window.orderBy(*order))).filter(F.col("_rn") <= limits[-1])
-    taken = ranked.withColumn(
-        "row_limit", F.explode(F.filter(F.array(*[F.lit(n) for n in limits]), lambda n: F.col("_rn") <= n)))
-    return taken.groupBy("row_limit", "age_group").agg(F.count("id").alias("patient_count"))
+    groups = first_rows_candidates(cols, max(limits)).groupBy(*cols.columns).agg(F.count(F.lit(1)).alias("rows"))
+    placed = running_total(groups, order, "rows").withColumn("row_limit", F.explode(F.array(*map(F.lit, limits))))
+    taken = F.least("rows", F.col("row_limit") - F.col("before"))
+    return placed.filter(F.col("before") < F.col("row_limit")).groupBy("row_limit", "age_group").agg(
+        F.sum(F.when(F.col("id").isNotNull(), taken).otherwise(0)).alias("patient_count"))
 
 
 def cohort_size(raw: DataFrame) -> DataFrame:
@@ -160,12 +150,14 @@ def sex_index(typed: DataFrame) -> DataFrame:
 
     NULL gets the index after the last value, as an unseen value would.
     """
-    counts = typed.groupBy("sex").agg(F.count(F.lit(1)).alias("rows"))
-    ranked = counts.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("sex").isNull(), F.col("rows").desc(), F.col("sex"))) - 1)
-    known = F.count("sex").over(Window.partitionBy(F.lit(1)))
-    return ranked.select("sex", "rows", F.when(F.col("sex").isNull(), known).otherwise(F.col("_rank"))
-                         .cast("int").alias("sex_index"))
+    return index_by_rows(typed.groupBy("sex").agg(F.count(F.lit(1)).alias("rows")), "sex")
+
+
+def index_by_rows(counts: DataFrame, value: str) -> DataFrame:
+    """``(value, rows, sex_index)`` for counted distinct values: most rows first, ties by value, NULL last."""
+    order = [F.col(value).isNull().asc(), F.col("rows").desc(), F.col(value).asc()]
+    return running_total(counts.withColumn("_one", F.lit(1)), order, "_one").select(
+        value, "rows", F.col("before").cast("int").alias("sex_index"))
 
 
 def encode_structured(typed: DataFrame) -> DataFrame:

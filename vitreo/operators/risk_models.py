@@ -7,35 +7,25 @@ scan of the exam table. Each group becomes two weighted rows, and MLlib's logist
 on those with ``weightCol``. The weighted objective (and the weighted standardisation) is
 exactly that of the raw rows, while the fitted table's size depends on the number of
 distinct ages and sex values, not on the number of exams. The eight fits run as concurrent
-Spark jobs. AUC is computed exactly from the same groups: scores are ordered per flag and
+Spark jobs. AUC is computed exactly from the same groups: scores are put in order and
 cumulative negative counts give the rank statistic (tied scores count one half).
+
+A fitted set of models is two tables: the sex index and one row of parameters per flag.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from vitreo.operators.cohort import CODES, DX
-
 
-def fit_sex_indexer(typed: DataFrame) -> StringIndexerModel:
-    """Most frequent sex value -> 0, ties by text; NULL and unseen values -> the next index."""
-    return StringIndexer(inputCol="patient_sex", outputCol="sex_index", stringOrderType="frequencyDesc",
-                         handleInvalid="keep").fit(typed.select("patient_sex"))
+from vitreo.operators.cohort import CODES, DX, index_by_rows
+from vitreo.operators.ranking import running_total
 
-
-def model_rows(typed: DataFrame, indexer: StringIndexerModel) -> DataFrame:
-    """Rows with a known age, their sex index and the feature vector [age, sex_index]."""
-    indexed = indexer.transform(typed.select("id", "filename", "age", "patient_sex", *DX))
-    return VectorAssembler(inputCols=["age", "sex_index"], outputCol="features", handleInvalid="skip") \
-        .transform(indexed.filter(F.col("age").isNotNull()))
+PARAMETERS = "label string, intercept double, coef_age double, coef_sex double"
 
 
 def binomial_groups(typed: DataFrame) -> DataFrame:
@@ -44,26 +34,26 @@ def binomial_groups(typed: DataFrame) -> DataFrame:
     pos and neg count the usable rows (age known, flag 0 or 1) with flag 1 and 0; dropped
     counts the others. This is the only scan of the exam table the risk models need.
     """
-    long = _long_rows(typed.select("age", "patient_sex", *DX)).select("label", "age", "patient_sex", "flag")
-    usable = F.coalesce(F.col("age").isNotNull() & F.col("flag").isin(0, 1), F.lit(False))
-    return long.groupBy("label", "age", "patient_sex").agg(
-        F.count_if(usable & (F.col("flag") == 1)).alias("pos"), F.count_if(usable & (F.col("flag") == 0)).alias("neg"),
-        F.count_if(~usable).alias("dropped"))
+    counts = typed.groupBy("age", "patient_sex").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("age").isNotNull() & (F.col(dx) == flag)).alias(f"{dx}_{flag}") for dx in DX for flag in (0, 1)])
+    sides = ", ".join(f"'{code}', {dx}_1, {dx}_0" for code, dx in zip(CODES, DX))
+    return counts.selectExpr("age", "patient_sex", "rows", f"stack({len(DX)}, {sides}) as (label, pos, neg)").select(
+        "label", "age", "patient_sex", "pos", "neg", (F.col("rows") - F.col("pos") - F.col("neg")).alias("dropped"))
 
 
-def sex_indexer_from_groups(groups: DataFrame, max_values: int = 100_000) -> StringIndexerModel:
-    """The sex index of the exam rows, read off the grouped counts (every row is in each flag's groups).
+def sex_index_from_groups(groups: DataFrame) -> DataFrame:
+    """``(patient_sex, rows, sex_index)``, read off the grouped counts (every row is in each flag's groups)."""
+    rows = F.sum(F.col("pos") + F.col("neg") + F.col("dropped")).alias("rows")
+    return index_by_rows(groups.filter(F.col("label") == CODES[0]).groupBy("patient_sex").agg(rows), "patient_sex")
 
-    The label list has one entry per distinct non-NULL sex value; its size is checked before it
-    is collected, as an indexer vocabulary must fit on the driver.
-    """
-    rows = groups.filter(F.col("label") == CODES[0]).groupBy("patient_sex").agg(
-        F.sum(F.col("pos") + F.col("neg") + F.col("dropped")).alias("rows")).filter(F.col("patient_sex").isNotNull())
-    ordered = rows.orderBy(F.col("rows").desc(), F.col("patient_sex")).limit(max_values + 1).collect()
-    if len(ordered) > max_values:
-        raise ValueError(f"more than {max_values} distinct sex values; clean the field before indexing")
-    labels = [r["patient_sex"] for r in ordered]
-    return StringIndexerModel.from_labels(labels, inputCol="patient_sex", outputCol="sex_index", handleInvalid="keep")
+
+def with_sex_index(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` with ``sex_index``; NULL and values missing from the index get the number after the last."""
+    unseen = index.agg(F.count("patient_sex")).first()[0]
+    known = index.select("patient_sex", "sex_index").filter(F.col("patient_sex").isNotNull())
+    return rows.join(known, "patient_sex", "left").withColumn(
+        "sex_index", F.coalesce("sex_index", F.lit(unseen)).cast("double"))
 
 
 def weighted_rows(groups: DataFrame) -> DataFrame:
@@ -75,78 +65,71 @@ def weighted_rows(groups: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["age", "sex_index"], outputCol="features").transform(rows)
 
 
-def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8) -> dict[str, LogisticRegressionModel]:
-    """One binary logistic regression per flag (intercept, no penalty, standardised features)."""
-    # One row per (flag, age, sex index, outcome): small whatever the exam count, so one
-    # partition serves every optimiser step with a single task.
-    data = weighted_rows(groups).select("label", "features", "y", "w").coalesce(1).cache()
+def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8) -> DataFrame:
+    """Parameters of one binary logistic regression per flag (intercept, no penalty, standardised features).
 
-    def fit(code: str):
+    A flag without a usable row has NULL parameters.
+    """
+    data = weighted_rows(groups).select("label", "features", "y", "w").cache()
+
+    def fit(code: str) -> tuple:
         lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                                 standardization=True, featuresCol="features", labelCol="y", weightCol="w")
-        return code, lr.fit(data.filter(F.col("label") == code))
+        model = lr.fit(data.filter(F.col("label") == code))
+        return code, float(model.intercept), *(float(c) for c in model.coefficients)
 
     try:
+        usable = {r["label"] for r in data.select("label").distinct().collect()}
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return dict(pool.map(fit, CODES))
+            fitted = list(pool.map(fit, [code for code in CODES if code in usable]))
     finally:
         data.unpersist()
+    empty = [(code, None, None, None) for code in CODES if code not in usable]
+    return groups.sparkSession.createDataFrame(fitted + empty, PARAMETERS)
 
 
-def save_models(models: dict[str, LogisticRegressionModel], indexer: StringIndexerModel, path: str) -> None:
-    jobs = [(indexer, f"{path}/sex_indexer")] + [(m, f"{path}/label_{code}") for code, m in models.items()]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        list(pool.map(lambda job: job[0].write().overwrite().save(job[1]), jobs))
+def save_models(models: DataFrame, index: DataFrame, path: str) -> None:
+    """Write both tables of a set of models below ``path``; a stored set is never replaced."""
+    index.write.parquet(f"{path}/sex_index")
+    models.coalesce(1).write.parquet(f"{path}/label_models")
 
 
-def load_models(path: str) -> tuple[dict[str, LogisticRegressionModel], StringIndexerModel]:
-    indexer = StringIndexerModel.load(f"{path}/sex_indexer")
-    return {code: LogisticRegressionModel.load(f"{path}/label_{code}") for code in CODES}, indexer
+def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(f"{path}/label_models"), spark.read.parquet(f"{path}/sex_index")
 
 
-def _long_rows(typed: DataFrame) -> DataFrame:
-    """One row per exam row and flag: (label, flag), flags outside 0/1 kept for counting."""
-    pairs = ", ".join(f"'{code}', {dx}" for code, dx in zip(CODES, DX))
-    return typed.selectExpr("*", f"stack({len(DX)}, {pairs}) as (label, flag)")
+def raw_score() -> Column:
+    return F.col("intercept") + F.col("coef_age") * F.col("age") + F.col("coef_sex") * F.col("sex_index")
 
 
-def model_report(groups: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+def model_report(groups: DataFrame, models: DataFrame) -> DataFrame:
     """label, rows_used, rows_dropped, positives, auc, intercept, coef_age, coef_sex.
 
     ``groups`` are the indexed binomial groups; everything is computed from them.
     """
-    spark = groups.sparkSession
-    params = spark.createDataFrame(
-        [(code, float(m.intercept), float(m.coefficients[0]), float(m.coefficients[1])) for code, m in models.items()],
-        "label string, intercept double, coef_age double, coef_sex double")
-    score = F.col("intercept") + F.col("coef_age") * F.col("age") + F.col("coef_sex") * F.col("sex_index")
-    usable = groups.filter(F.col("age").isNotNull())
-    by_score = usable.join(F.broadcast(params), "label").groupBy("label", score.alias("score")).agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    below = F.sum("neg").over(Window.partitionBy("label").orderBy("score")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = by_score.withColumn("neg_below", F.coalesce(below, F.lit(0)))
-    auc = ranked.groupBy("label").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
-        F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
-        "label", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))
+    by_score = groups.filter(F.col("age").isNotNull()).join(F.broadcast(models), "label").groupBy(
+        "label", raw_score().alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    ranked = running_total(by_score, [F.col("label").asc(), F.col("score").asc()], "neg")
+    # ``before`` also counts the negatives of the labels before, which are those before the label's first score.
+    below = F.sum(F.col("pos").cast("double") * (F.col("before") + 0.5 * F.col("neg"))) - F.min("before") * F.sum("pos")
+    auc = ranked.groupBy("label").agg(below.alias("_u"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
+        "label", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
     counts = groups.groupBy("label").agg((F.sum("pos") + F.sum("neg")).alias("rows_used"),
                                          F.sum("dropped").alias("rows_dropped"), F.sum("pos").alias("positives"))
-    return counts.join(auc, "label", "left").join(F.broadcast(params), "label", "left").select(
+    return counts.join(auc, "label", "left").join(F.broadcast(models), "label", "left").select(
         "label", F.col("rows_used").cast("long"), F.col("rows_dropped").cast("long"),
         F.col("positives").cast("long"), "auc", "intercept", "coef_age", "coef_sex")
 
 
-def score_rows(typed: DataFrame, indexer: StringIndexerModel, models: dict[str, LogisticRegressionModel]) -> DataFrame:
-    """Every usable row scored by its flag's model: probability of 1 and the 0/1 prediction."""
-    rows = model_rows(typed, indexer)
-    parts = []
-    for code, dx in zip(CODES, DX):
-        usable = rows.filter(F.col(dx).isin(0, 1)).withColumn("flag", F.col(dx).cast("int"))
-        out = models[code].transform(usable)
-        parts.append(out.select(F.lit(code).alias("label"), "id", "filename", "age", "patient_sex", "flag",
-                                vector_to_array("probability")[1].alias("probability"), "prediction"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+def score_rows(typed: DataFrame, index: DataFrame, models: DataFrame) -> DataFrame:
+    """Every usable row scored by its flag's model, in one pass: probability of 1 and the 0/1 prediction.
+
+    Both are NULL for a flag whose model had no usable row to learn from.
+    """
+    rows = with_sex_index(typed.select("id", "filename", "age", "patient_sex", *DX).filter(F.col("age").isNotNull()), index)
+    pairs = ", ".join(f"'{code}', {dx}" for code, dx in zip(CODES, DX))
+    flags = rows.selectExpr("id", "filename", "age", "patient_sex", "sex_index", f"stack({len(DX)}, {pairs}) as (label, flag)")
+    scored = flags.filter(F.col("flag").isin(0, 1)).join(F.broadcast(models), "label").withColumn(
+        "probability", 1 / (1 + F.exp(-raw_score())))
+    return scored.select("label", "id", "filename", "age", "patient_sex", F.col("flag").cast("int").alias("flag"),
+                         "probability", (F.col("probability") > 0.5).cast("double").alias("prediction"))

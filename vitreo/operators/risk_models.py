@@ -21,9 +21,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitreo.operators.cohort import CODES, DX, index_by_rows
-from vitreo.operators.ranking import running_total
 
 PARAMETERS = "label string, intercept double, coef_age double, coef_sex double"
 
@@ -65,12 +65,15 @@ def weighted_rows(groups: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["age", "sex_index"], outputCol="features").transform(rows)
 
 
-def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8) -> DataFrame:
+def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8, task_rows: int = 1_000_000) -> DataFrame:
     """Parameters of one binary logistic regression per flag (intercept, no penalty, standardised features).
 
     A flag without a usable row has NULL parameters.
     """
-    data = weighted_rows(groups).select("label", "features", "y", "w").cache()
+    rows = weighted_rows(groups).select("label", "features", "y", "w")
+    usable = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    # The optimiser reads these few rows many times, so each task gets ``task_rows`` of them.
+    data = rows.coalesce(1 + sum(usable.values()) // task_rows).cache()
 
     def fit(code: str) -> tuple:
         lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
@@ -79,7 +82,6 @@ def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8
         return code, float(model.intercept), *(float(c) for c in model.coefficients)
 
     try:
-        usable = {r["label"] for r in data.select("label").distinct().collect()}
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             fitted = list(pool.map(fit, [code for code in CODES if code in usable]))
     finally:
@@ -109,11 +111,12 @@ def model_report(groups: DataFrame, models: DataFrame) -> DataFrame:
     """
     by_score = groups.filter(F.col("age").isNotNull()).join(F.broadcast(models), "label").groupBy(
         "label", raw_score().alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    ranked = running_total(by_score, [F.col("label").asc(), F.col("score").asc()], "neg")
-    # ``before`` also counts the negatives of the labels before, which are those before the label's first score.
-    below = F.sum(F.col("pos").cast("double") * (F.col("before") + 0.5 * F.col("neg"))) - F.min("before") * F.sum("pos")
-    auc = ranked.groupBy("label").agg(below.alias("_u"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
-        "label", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
+    earlier = Window.partitionBy("label").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_score.withColumn("below", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
+    auc = ranked.groupBy("label").agg(
+        F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("_u"),
+        F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
+        "label", F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))
     counts = groups.groupBy("label").agg((F.sum("pos") + F.sum("neg")).alias("rows_used"),
                                          F.sum("dropped").alias("rows_dropped"), F.sum("pos").alias("positives"))
     return counts.join(auc, "label", "left").join(F.broadcast(models), "label", "left").select(

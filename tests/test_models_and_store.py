@@ -3,6 +3,7 @@
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rows import exam, exam_frame
 from vitreo.operators import cohort as C
 from vitreo.operators import risk_models as R
+from vitreo.operators.incremental import apply_batch
 from vitreo.operators.upsert import CurrentExamTable
 from vitreo.plans import classifier_jobs, model_jobs
 from vitreo.sources.store import ParquetStore
@@ -109,6 +111,30 @@ def test_incremental_summaries_do_not_depend_on_batch_split(spark, sf0001):
     assert run(3) == run(24)
 
 
+def test_failed_batch_can_run_again(spark):
+    batches = [exam_frame(spark, [exam("1", "30", "Male", {"c": "1"}), exam("2", "40", "Female")]),
+               exam_frame(spark, [exam("2", "45", "Female", {"c": "1"}, loaded=5), exam("3", "50", "Female", {"d": None}, loaded=5)])]
+
+    class StoppedStore(ParquetStore):
+        def replace(self, table, df, partitions=1):
+            raise OSError("stopped after the merge")
+
+    def run(fail):
+        folder = tempfile.mkdtemp()
+        table, store = CurrentExamTable(spark, f"{folder}/t", buckets=4), ParquetStore(spark, f"{folder}/s")
+        for batch in batches:
+            if fail:
+                with pytest.raises(OSError):
+                    apply_batch(table, StoppedStore(spark, f"{folder}/s"), batch)
+            apply_batch(table, store, batch)
+        return {name: sorted(map(str, store.read(name).collect())) for name in (
+            "distinct_patients_by_sex", "distinct_diagnosis_by_sex", "diagnosis_by_age_group", "distinct_diagnosis_by_age_group")}
+
+    clean = run(fail=False)
+    assert run(fail=True) == clean
+    assert clean["distinct_patients_by_sex"] == ["Row(patient_sex='Female', count=2)", "Row(patient_sex='Male', count=1)"]
+
+
 def test_saved_models_score_like_fitted_ones(spark, sf0001):
     from vitreo.operators import classifiers as CL
 

@@ -1,14 +1,12 @@
 """Incremental maintenance of the cohort summaries under corrected and new exam rows.
 
-State per summary group: rows, and per flag the sum and the count of non-NULL values, so
-that a published total can be NULL exactly when the group has no non-NULL value, even
-after subtractions. A load batch changes only the rows of the patient ids it carries, so
-the change of every summary is
+The current exam table keeps all rows of a patient in one bucket, so every summary is the
+sum of per-bucket parts. After a batch is merged, the parts of the buckets it touched are
+computed again from the merged rows and replace the stored ones. A batch that failed at any
+step can therefore run again: nothing is added to what an earlier attempt left behind.
 
-    aggregate(touched ids' rows after the merge) - aggregate(the same ids' rows before)
-
-at row grain, and the same over the ids' surviving rows at patient grain. The cost of a
-batch follows the batch (and the buckets it touches), not the size of the table.
+A part holds rows, and per flag the sum and the count of non-NULL values, so that a published
+total is NULL exactly when the group has no non-NULL value.
 """
 
 from __future__ import annotations
@@ -22,83 +20,53 @@ from vitreo.operators import cohort as C
 from vitreo.operators.upsert import BUCKET, CurrentExamTable
 
 PUBLISHED = ["Total_" + code for code in C.CODES]
-# State tables: (name, grain, group column).
-STATES = [("rows_by_band", "rows", "age_group"), ("patients_by_sex", "patients", "sex"),
-          ("patients_by_band", "patients", "age_group")]
-MEASURES = ["rows", *[f"s_{f}" for f in "ndgcahmo"], *[f"c_{f}" for f in "ndgcahmo"]]
-
 
-def partial_state(typed: DataFrame, key: str, sign: int = 1) -> DataFrame:
-    """Signed per-group measures: rows, flag sums and non-NULL flag counts."""
-    aggs = [F.count(F.lit(1)).alias("rows"), *[F.sum(dx).alias(f"s_{dx[-1]}") for dx in C.DX],
-            *[F.count(dx).alias(f"c_{dx[-1]}") for dx in C.DX]]
-    out = typed.groupBy(key).agg(*aggs)
-    return out.select(F.col(key).alias("group_value"),
-                      *[(F.coalesce(F.col(m), F.lit(0)) * sign).cast("long").alias(m) for m in MEASURES])
 
+def group_parts(typed: DataFrame, summary: str, key: str) -> DataFrame:
+    """Rows, flag sums and non-NULL flag counts per bucket and value of ``key``."""
+    return typed.groupBy(BUCKET, F.col(key).alias("group_value")).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.coalesce(F.sum(dx), F.lit(0)).alias(f"s_{dx[-1]}") for dx in C.DX],
+        *[F.count(dx).alias(f"c_{dx[-1]}") for dx in C.DX]).withColumn("summary", F.lit(summary))
 
-def grain_states(rows: DataFrame, sign: int) -> dict[str, DataFrame]:
-    """Signed partial states of the three maintained summaries over a set of current rows."""
-    typed = C.typed_exams(rows)
-    survivors = C.patients(typed, ["sex", "age_group", *C.DX])
-    return {
-        "rows_by_band": partial_state(typed, "age_group", sign),
-        "patients_by_sex": partial_state(survivors, "sex", sign),
-        "patients_by_band": partial_state(survivors, "age_group", sign),
-    }
 
+def summary_parts(current: DataFrame) -> DataFrame:
+    """The parts of the three maintained summaries, at row grain and at patient grain."""
+    typed = C.typed_exams(current)
+    survivors = C.patients(typed, [BUCKET, "sex", "age_group", *C.DX])
+    return (group_parts(typed, "rows_by_band", "age_group")
+            .unionByName(group_parts(survivors, "patients_by_sex", "sex"))
+            .unionByName(group_parts(survivors, "patients_by_band", "age_group")))
 
-def add_states(*parts: DataFrame) -> DataFrame:
-    """Sum states per group (NULL groups included) and drop groups left without rows."""
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    summed = union.groupBy("group_value").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    return summed.filter(F.col("rows") > 0)
 
+def published(parts: DataFrame) -> dict[str, DataFrame]:
+    """The four published tables from the stored parts."""
+    measures = [c for c in parts.columns if c not in (BUCKET, "summary", "group_value")]
+    sums = parts.groupBy("summary", "group_value").agg(*[F.sum(m).alias(m) for m in measures])
+    totals = [F.when(F.col(f"c_{dx[-1]}") > 0, F.col(f"s_{dx[-1]}")).alias(name) for dx, name in zip(C.DX, PUBLISHED)]
 
-def published(states: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four published tables from the maintained states."""
-    def totals():
-        return [F.when(F.col(f"c_{f}") > 0, F.col(f"s_{f}")).alias(name) for f, name in zip("ndgcahmo", PUBLISHED)]
+    def of(summary: str, key: str, *columns) -> DataFrame:
+        return sums.filter(F.col("summary") == summary).select(F.col("group_value").alias(key), *columns)
 
-    sex, band, rows = states["patients_by_sex"], states["patients_by_band"], states["rows_by_band"]
     return {
-        "distinct_patients_by_sex": sex.select(F.col("group_value").alias("patient_sex"), F.col("rows").alias("count")),
-        "distinct_diagnosis_by_sex": sex.select(F.col("group_value").alias("patient_sex"), *totals()),
-        "diagnosis_by_age_group": rows.select(F.col("group_value").alias("age_group"), *totals()),
-        "distinct_diagnosis_by_age_group": band.select(F.col("group_value").alias("age_group"), *totals()),
+        "distinct_patients_by_sex": of("patients_by_sex", "patient_sex", F.col("rows").alias("count")),
+        "distinct_diagnosis_by_sex": of("patients_by_sex", "patient_sex", *totals),
+        "diagnosis_by_age_group": of("rows_by_band", "age_group", *totals),
+        "distinct_diagnosis_by_age_group": of("patients_by_band", "age_group", *totals),
     }
 
 
-def rows_of_ids(table: CurrentExamTable, ids: DataFrame, buckets: list[int]) -> DataFrame:
-    """Current rows of the given patient ids, reading only their buckets."""
-    if not table.exists():
-        return table.read()
-    current = table.spark.read.parquet(table.path).filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-    return current.join(ids, "id", "left_semi")
-
-
 def apply_batch(table: CurrentExamTable, store, batch: DataFrame) -> None:
-    """Merge ``batch`` into the current table and move the summary states by the batch's change."""
-    incoming = batch.filter(F.col("id").isNotNull())
-    ids = incoming.select("id").distinct()
-    buckets = [r[0] for r in incoming.select(F.pmod(F.xxhash64("id"), F.lit(table.buckets)).cast("int"))
-               .distinct().collect()]
-    # The old side must be computed before its files are replaced: checkpoint the small states.
-    before = {k: v.checkpoint(eager=True) for k, v in grain_states(rows_of_ids(table, ids, buckets), -1).items()}
-    table.merge(batch)
-    after = grain_states(rows_of_ids(table, ids, buckets), 1)
-
-    def move(name: str) -> tuple[str, DataFrame]:
-        try:
-            previous = [store.read(f"state_{name}")]
-        except FileNotFoundError:
-            previous = []
-        store.replace(f"state_{name}", add_states(*previous, before[name], after[name]))
-        return name, store.read(f"state_{name}")
-
-    with ThreadPoolExecutor(max_workers=len(STATES)) as pool:
-        states = dict(pool.map(move, [name for name, _, _ in STATES]))
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda item: store.replace(*item), published(states).items()))
+    """Merge ``batch`` into the current table and publish the summaries of the result.
+
+    The parts are stored beside the table. Running a batch again changes nothing.
+    """
+    parts = f"{table.path}_summary_parts"
+    touched = table.merge(batch)
+    if touched:
+        (summary_parts(table.read_buckets(touched)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(parts))
+    elif not table.exists():
+        return
+    tables = published(table.spark.read.parquet(parts))
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: store.replace(*item), tables.items()))

@@ -44,24 +44,33 @@ class CurrentExamTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*EXAM_RECORD_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], EXAM_RECORD_SCHEMA)
-        schema = T.StructType([*EXAM_RECORD_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.path).select(*EXAM_COLUMNS)
+        return self._stored().select(*EXAM_COLUMNS)
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Current rows of some buckets, with their bucket."""
+        return self._stored().filter(F.col(BUCKET).isin(buckets))
+
+    def merge(self, batch: DataFrame) -> list[int]:
+        """Apply one load batch; applying the same batch again leaves the table unchanged.
 
-    def merge(self, batch: DataFrame) -> None:
-        """Apply one load batch; applying the same batch again leaves the table unchanged."""
+        Returns the buckets that the batch touched: at most ``buckets`` small integers.
+        """
         incoming = batch.select(*EXAM_COLUMNS).filter(F.col("id").isNotNull()).withColumn(BUCKET, self._bucket())
-        if self.exists():
-            # At most ``buckets`` small integers: the partitions this batch can change.
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            current = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-            rows = current.select(*EXAM_COLUMNS, BUCKET).unionByName(incoming)
-        else:
-            rows = incoming
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return []
+        rows = self.read_buckets(touched).unionByName(incoming) if self.exists() else incoming
         merged = latest_per_key(rows, KEY, [*EXAM_COLUMNS, BUCKET])
         # Cut the lineage to the files about to be replaced before overwriting their buckets.
         merged = merged.checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite")
+        # "rebalance" keeps a small bucket in one file and gives a large one several writers.
+        (merged.hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+        return touched

@@ -128,15 +128,19 @@ def statistics_page_read(spark: SparkSession, data_dir: str, store_root: str | N
 def load_batches(raw: DataFrame, months: int = 6) -> list[DataFrame]:
     """Split exam rows into load batches of ``months`` calendar months of loaded_at.
 
-    The batch bounds are the (few) distinct periods present, collected to the driver.
+    The (few) distinct periods present are collected to the driver; each batch is a range of
+    loaded_at, which Parquet prunes by column statistics.
     """
-    period = (F.year("loaded_at") * 12 + F.month("loaded_at") - 1).cast("int")
-    starts = F.floor(period / months).cast("int")
-    keys = sorted(r[0] for r in raw.select(starts.alias("p")).distinct().collect() if r[0] is not None)
-    batches = [raw.filter(starts == k) for k in keys]
-    if raw.filter(F.col("loaded_at").isNull()).limit(1).count():
-        batches.append(raw.filter(F.col("loaded_at").isNull()))
-    return batches
+    period = F.floor((F.year("loaded_at") * 12 + F.month("loaded_at") - 1) / months).cast("int")
+    periods = {r[0] for r in raw.select(period.alias("p")).distinct().collect()}
+
+    def first_day(number: int) -> F.Column:
+        year, month = divmod(number * months, 12)
+        return F.make_timestamp(F.lit(year), F.lit(month + 1), *[F.lit(v) for v in (1, 0, 0, 0)])
+
+    batches = [raw.filter((F.col("loaded_at") >= first_day(p)) & (F.col("loaded_at") < first_day(p + 1)))
+               for p in sorted(periods - {None})]
+    return batches + [raw.filter(F.col("loaded_at").isNull())] * (None in periods)
 
 
 def cohort_summary_incremental(spark: SparkSession, data_dir: str, work_root: str | None = None,
@@ -144,7 +148,7 @@ def cohort_summary_incremental(spark: SparkSession, data_dir: str, work_root: st
     """Keep the summaries current while exam rows load in batches, corrections replacing rows.
 
     Each batch is merged into the current exam table (one row per id and image file, newest
-    load winning); the summaries then move by the change of the patients the batch touched
+    load winning); the parts of the summaries that the batch touched are then computed again
     (see ``vitreo.operators.incremental``) and the four tables are replaced.
     """
     root = work_root or run_dir(spark, "cohort_incremental")

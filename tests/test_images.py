@@ -7,7 +7,7 @@ import pytest
 
 from pngs import write_png
 from vitreo.functions import pixels
-from vitreo.functions.png import PngError, decode
+from vitreo.functions.png import PngError, _unfilter, decode
 from vitreo.operators.images import decode_and_featurise, duplicate_files
 
 RNG = np.random.default_rng(5)
@@ -210,3 +210,16 @@ def test_jvm_decoded_folder_matches_python_decoding(spark):
         assert np.allclose(jvm[name]["color_hist"], py[name]["color_hist"])
         assert np.allclose(jvm[name]["texture_hist"], py[name]["texture_hist"])
     assert jvm["junk.png"]["error"] and py["junk.png"]["error"] and jvm["junk.png"]["color_hist"] is None
+
+
+def test_mixed_filters_equal_byte_by_byte_decoding():
+    for rows, width, bpp in ((9, 7, 3), (1, 5, 4), (6, 1, 2), (1, 1, 1), (30, 11, 6)):
+        lines = RNG.integers(0, 256, (rows, 1 + width * bpp), dtype=np.uint8)
+        lines[:, 0] = RNG.integers(0, 5, rows)
+        wanted = np.zeros((rows + 1, (width + 1) * bpp), int)  # a border of zeros above and to the left
+        for y, (kind, *deltas) in enumerate(lines.tolist(), 1):
+            for i, delta in enumerate(deltas, bpp):
+                a, b, c = wanted[y, i - bpp], wanted[y - 1, i], wanted[y - 1, i - bpp]
+                paeth = min((a, b, c), key=lambda v: abs(a + b - c - v))
+                wanted[y, i] = (delta + (0, a, b, (a + b) // 2, paeth)[kind]) % 256
+        assert (_unfilter(memoryview(lines.tobytes()), rows, width * bpp, bpp) == wanted[1:, bpp:]).all()

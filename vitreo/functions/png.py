@@ -49,41 +49,49 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: memoryview, rows: int, stride: int, bpp: int) -> np.ndarray:
-    out = np.zeros((rows, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    pos = 0
-    for y in range(rows):
-        ftype = raw[pos]
-        line = np.frombuffer(raw[pos + 1:pos + 1 + stride], dtype=np.uint8).astype(np.int32)
-        pos += 1 + stride
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1)
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype in (3, 4):
-            # Both depend on the already decoded left byte, so they run byte by byte; plain
-            # bytearray arithmetic is several times faster here than NumPy scalar indexing.
-            cur_b = bytearray(raw[pos - stride:pos])
-            up = bytes(prev.astype(np.uint8))
-            if ftype == 3:
-                for i in range(stride):
-                    left = cur_b[i - bpp] if i >= bpp else 0
-                    cur_b[i] = (cur_b[i] + ((left + up[i]) >> 1)) & 0xFF
-            else:
-                for i in range(stride):
-                    a = cur_b[i - bpp] if i >= bpp else 0
-                    b = up[i]
-                    c = up[i - bpp] if i >= bpp else 0
-                    pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - 2 * c)
-                    cur_b[i] = (cur_b[i] + (a if (pa <= pb and pa <= pc) else (b if pb <= pc else c))) & 0xFF
-            cur = np.frombuffer(bytes(cur_b), dtype=np.uint8).astype(np.int32)
+    """Scanlines without their filters, as (rows, stride) bytes."""
+    lines = np.frombuffer(raw, dtype=np.uint8, count=rows * (1 + stride)).reshape(rows, 1 + stride)
+    filters, deltas = lines[:, 0], lines[:, 1:]
+    if filters.max() > 4:
+        raise PngError(f"bad filter type {filters.max()}")
+    if filters.max() > 2:
+        return _unfilter_diagonals(filters, deltas.reshape(rows, -1, bpp))
+    out = np.zeros((rows + 1, stride), dtype=np.uint8)
+    for y, kind in enumerate(filters):
+        if kind == 1:
+            out[y + 1] = np.cumsum(deltas[y].reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
         else:
-            raise PngError(f"bad filter type {ftype}")
-        out[y] = cur
-        prev = cur
-    return out
+            out[y + 1] = deltas[y] + out[y] if kind else deltas[y]
+    return out[1:]
+
+
+def _unfilter_diagonals(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+    """As ``_unfilter`` for any mix of filters.
+
+    A pixel needs the ones to its left, above, and above left. All pixels of an anti-diagonal can
+    therefore be decoded at once. With a border of zeros, they lie ``width`` pixels apart in memory.
+    """
+    rows, width, bpp = deltas.shape
+    framed = np.zeros((rows + 1, width + 1, bpp), dtype=np.int16)
+    framed[1:, 1:] = deltas
+    pixels = framed.reshape(-1, bpp)
+    kinds = filters[:, None]
+    use_left, use_up = np.isin(kinds, (1, 3)).astype(np.int16), np.isin(kinds, (2, 3)).astype(np.int16)
+    halve, paeth = (kinds == 3).astype(np.int16), kinds == 4
+    for diagonal in range(rows + width - 1):
+        first, last = max(0, diagonal - width + 1), min(rows - 1, diagonal)
+        start = (first + 1) * (width + 1) + diagonal - first + 1
+        stop = start + (last - first) * width + 1
+        left, up, corner = (pixels[start - back:stop - back:width] for back in (1, width + 1, width + 2))
+        part = slice(first, last + 1)
+        by_left, by_up = up - corner, left - corner
+        far_left, far_up, far_corner = abs(by_left), abs(by_up), abs(by_left + by_up)
+        nearest = np.where(far_left <= np.minimum(far_up, far_corner), left, np.where(far_up <= far_corner, up, corner))
+        mean = left * use_left[part] + up * use_up[part] >> halve[part]
+        current = pixels[start:stop:width]
+        current += np.where(paeth[part], nearest, mean)
+        current &= 0xFF
+    return framed[1:, 1:].astype(np.uint8).reshape(rows, -1)
 
 
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:

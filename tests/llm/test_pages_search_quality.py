@@ -20,6 +20,25 @@ def test_main_text(spark):
     assert [r.n_chars > 0 for r in page_texts(pages).orderBy("page_id", "n_chars").collect()][:2] == [False, False]
 
 
+def test_layout_names_do_not_hide_the_article():
+    story = "A long paragraph of the story, with enough words to stand out from all that is around it on the page, and more."
+    for names in ('class="layout has-sidebar"', 'class="content no-sidebar"', 'id="search"', 'class="sidebar"'):
+        for tag in ("div", "article"):
+            page = f"<nav><a>Home</a></nav><div {names}><{tag}><p>{story}</p><p>{story}</p></{tag}></div><div class='related-posts'>Others</div>"
+            assert main_text(page) == f"{story}\n{story}"
+    assert main_text(f"<form id=aspnetForm><div class=menu><a>Home</a></div><p>{story}</p></form>") == story
+    assert main_text(f"<p>{story} {story}</p><div id=comments><p>{story}</p><p>{story}</p><p>{story}</p></div>") == f"{story} {story}"
+
+
+def test_teasers_do_not_replace_the_story():
+    story = "A long paragraph of the story, with enough words to stand out from all that is around it on the page, and more."
+    teasers = "".join(f"<article><a href=/{i}>Teaser {i}</a></article>" for i in range(4))
+    found = main_text(f"<div><p>{story}</p><p>{story}</p><p>{story}</p></div>{teasers}")
+    assert found.startswith(f"{story}\n{story}\n{story}") and "Teaser 3" not in found
+    both = main_text(f"<div><p>{story}</p><p>{story}</p></div><article><p>{story}</p><p>The end.</p></article>")
+    assert both == f"{story}\n{story}\n{story}\nThe end."
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(0, 0.3, 6).tolist()) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 330)]

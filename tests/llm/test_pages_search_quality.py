@@ -75,6 +75,17 @@ def test_changed_questions_are_found_if_the_changes_agree(spark):
     assert sorted((r.doc_id, r["items"]) for r in found) == [(0, [1]), (5, [1])]
 
 
+def test_one_conflicting_number_leaves_the_other_windows(spark):
+    items = spark.createDataFrame(
+        [(1, "If Alice buys 12 apples for 3 dollars each then how much does Alice pay today?"),
+         (2, "Each box holds 6 red pens and the shop sells every single one of them at noon for exactly 6 coins")],
+        "item_id long, text string")
+    texts = ["If Alice buys 3 apples for 3 dollars each then how much does Alice pay today?",
+             "Each box holds 7 red pens and the shop sells every single one of them at noon for exactly 8 coins"]
+    found = contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r["items"]) for r in found) == [(0, [1]), (1, [2])]
+
+
 def test_pipeline(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf0001)

@@ -1,8 +1,8 @@
 """Benchmark items in a corpus, also where their numbers, names or units were changed.
 
 Words become a template: numbers, units and names turn into typed placeholders. Windows of
-template words are joined by hash, and the placeholders of the joined windows must map the
-item's values to the document's one to one.
+template words are joined by hash, and placeholders that changed must map the item's values
+to the document's one to one; windows where they do not are left out.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, least: fl
     """``(id_column, items, first_word, last_word, share)`` for each document that holds a benchmark item.
 
     An item counts if ``least`` of its windows of ``size`` template words occur in the document
-    with one-to-one placeholders; ``share`` is that of the most complete item and the word positions
+    with placeholders that are unchanged or changed one to one; ``share`` is that of the most complete item and the word positions
     span all items. Clean documents have no row. NULL texts hold nothing, and items under ``size``
     words are too short to tell a leak. Items with a NULL id are ignored; repeated rows count once.
     """
@@ -136,8 +136,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, least: fl
     # One occurrence keeps the distance between the positions in the document and in the item.
     pairs = F.expr("transform(arrays_zip(item_slots, slots), s -> struct(s.item_slots AS a, s.slots AS b))")
     places = (found.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.collect_set("item_at").alias("at"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
-              .where("size(slots) = size(array_distinct(slots.a)) AND size(slots) = size(array_distinct(slots.b))"))
+              .agg(F.collect_set(F.struct(F.col("item_at").alias("at"), pairs.alias("slots"))).alias("parts"))
+              .withColumn("slots", F.expr("array_distinct(flatten(parts.slots))"))
+              # Changed values that are not one to one; a value that stayed the same is no conflict.
+              .withColumn("wrong", F.expr("filter(slots, s -> s.a != s.b AND exists(slots, o -> (o.a = s.a) != (o.b = s.b)))"))
+              .withColumn("at", F.expr("filter(parts, p -> NOT arrays_overlap(p.slots, wrong)).at"))
+              .where("size(at) > 0"))
     held = (places.groupBy("id", "item")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("held"),
                  F.min(F.col("shift") + F.array_min("at")).alias("first"),

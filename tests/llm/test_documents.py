@@ -63,6 +63,21 @@ def test_shared_chunks_find_passages_and_leave_the_first(odd_docs):
     assert all(spans[k] for k in (6, 8, 9, 14))
 
 
+def test_shared_chunks_find_passages_of_fifty_words(spark):
+    rng = np.random.default_rng(7)
+    words = ["".join(map(chr, rng.integers(97, 123, n))) for n in rng.integers(2, 8, 3000)]
+
+    def prose(count):
+        return " ".join(rng.choice(words, count))
+
+    rows, pairs = [], 400
+    for i in range(pairs):
+        passage = prose(rng.integers(51, 61))
+        rows += [(i, f"{prose(40)} {passage} {prose(40)}"), (i + pairs, f"{prose(50)} {passage} {prose(30)}")]
+    found = shared_chunks(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0").count()
+    assert found >= 0.99 * pairs
+
+
 def test_licences(spark):
     texts = ["Licensed under CC BY-NC 4.0. MIT License!", "GNU Lesser General Public License version 3", None, "cc by cc by", "mitlicense",
              "SPDX-License-Identifier: Apache-2.0"]

@@ -23,12 +23,13 @@ def joined_runs(parts: list[dict], shortest: int) -> list[dict]:
     return [run for run in runs if run["end"] - run["start"] >= shortest]
 
 
-def shared_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bits: int = 5,
-                  least: int = 32, most: int = 1024, shortest: int = 100) -> DataFrame:
+def shared_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bits: int = 4,
+                  least: int = 16, most: int = 1024, shortest: int = 100) -> DataFrame:
     """``(id_column, text, spans)``: each text with the byte runs that a smaller id already holds.
 
     Texts are cut where a rolling hash says so, into chunks of ``least`` to ``most`` bytes,
-    so an insertion changes the chunks around it only. A chunk is a repeat if a document
+    so an insertion changes the chunks around it only. Short chunks fall into step soon after a
+    passage begins, so that one of ``shortest`` bytes remains of passages of 50 words. A chunk is a repeat if a document
     with a smaller id has one with the same digest; runs of repeats under ``shortest`` bytes are
     common phrases and stay. In a passage that repeats one word or phrase many times the cuts
     may fall differently in each document, and it stays too. Chunks repeated within one document stay too. A NULL text

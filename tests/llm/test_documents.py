@@ -30,6 +30,15 @@ def test_encoding_and_counts_equal_the_library(odd_docs, tokenizer):
     assert counts == {k: (len(t.encode()), len(ids[k])) for k, t in texts.items()}
 
 
+def test_rows_with_repeated_or_no_ids_are_encoded_by_their_own_text(spark, tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    first, second = (" ".join(f"{word}{i} words" for i in range(200)) for word in ("some", "other"))
+    rows = [(1, first), (1, first), (1, second), (2, f"{first} {second}"), (None, first), (None, second)]
+    found = encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer, bits=6, least=64).collect()
+    wanted = [(k, np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes()) for k, t in rows]
+    assert sorted((str(r.doc_id), bytes(r.ids)) for r in found) == sorted((str(k), ids) for k, ids in wanted)
+
+
 def test_repeated_spans_equal_brute_force(odd_docs):
     seen, length = {}, 50
     spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in repeated_spans(odd_docs, length).collect()}

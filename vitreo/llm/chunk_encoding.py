@@ -70,8 +70,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
 
     ``tokenizer`` is the path of a tokenizer file; ``ids`` holds little-endian unsigned 32-bit
     integers. Chunks have ``least`` to ``most`` bytes, cut once in ``2**bits`` bytes on
-    average beyond the least. A NULL text counts as empty and gives no ids. Ids of documents
-    must be unique; documents with a NULL id are encoded without reuse.
+    average beyond the least. A NULL text counts as empty and gives no ids. Rows with a
+    repeated or NULL id are kept, and each is encoded by its own text.
     """
     return finished(docs, tokenizer, id_column, text_column, bits, least, most,
                     "ids binary, decoded string", lambda ids, text: (ids, text))
@@ -92,8 +92,10 @@ def encoded_digests(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
 def finished(docs: DataFrame, tokenizer: str, id_column: str, text_column: str, bits: int, least: int, most: int,
              columns: str, result) -> DataFrame:
     kind = docs.schema[id_column].dataType.simpleString()
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    places = chunk_places(docs, kind, bits, least, most)
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    # With a hash of the text, rows that share an id or have none are told apart unless they are equal.
+    docs = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")).alias("id"), text.alias("text"))
+    places = chunk_places(docs, f"struct<id:{kind},hash:bigint>", bits, least, most)
     # Counting first keeps one row per chunk and task; most chunks occur once and end here.
     first_copy = (places.groupBy("digest")
                   .agg(F.min(F.struct("id", "start", "end")).alias("at"), F.count("*").alias("copies"))
@@ -114,9 +116,9 @@ def finished(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
 
     # Both joins with the texts are outer joins on the same rows, so the texts move once.
     encoded = map_batches(docs.join(owned, "id", "left").select("text", "chunks"), encode_owned,
-                          "digest binary, ids binary")
+                          "digest binary, ids binary").groupBy("digest").agg(F.first("ids").alias("ids"))  # equal rows own the same chunks
     reused = (places.join(encoded, "digest").groupBy("id")
-              .agg(F.collect_list(F.struct("start", "end", "ids")).alias("reused")))
+              .agg(F.collect_set(F.struct("start", "end", "ids")).alias("reused")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
@@ -132,5 +134,5 @@ def finished(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
                 names = [c.split()[0] for c in columns.split(", ")]
                 yield pa.record_batch([part.column("id"), *arrays], [id_column, *names])
 
-    return map_batches(docs.join(reused, "id", "left").select("id", "text", "reused"), finish,
+    return map_batches(docs.join(reused, "id", "left").select("id.id", "text", "reused"), finish,
                        f"`{id_column}` {kind}, {columns}")

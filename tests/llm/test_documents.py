@@ -52,6 +52,13 @@ def test_repeated_spans_equal_brute_force(odd_docs):
         assert spans[key] == list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+def test_passages_with_nearly_equal_digests_stay(spark):
+    # Made up: both hold one rare string, and their digests agree in the upper five bytes.
+    texts = ["umafzhknyvgwcnppuecyfqwq00000000000000002039871048", "umafzhknyvgwcnppuecyfqwq00000000000000010689945209"]
+    found = repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50).collect()
+    assert [r.spans for r in found] == [[], []]
+
+
 def test_simhash_groups_equal_brute_force(odd_docs):
     prints = {}
     for key, text in texts_of(odd_docs).items():

@@ -23,7 +23,7 @@ from vitreo.llm.tasks import map_batches, map_groups
 # Bytes, a multiple of 8, of the strings whose hashes choose a window's key. Shorter ones give
 # longer stretches, but more of them share a key by chance.
 SHORT = 24
-KEPT = 5  # bytes of a key or digest that are compared; a bucket's number tells keys apart further
+KEPT = 5  # bytes of a key that are compared; keys that agree in them only cost a look at the texts
 LONGEST = 64  # windows in a stretch at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,9 +153,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             pieces = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            short = [np.ascontiguousarray(v[order]).view(np.uint8).reshape(-1, 8)[:, -KEPT:].copy().view(f"V{KEPT}").ravel()
-                     for v in (keys, digests)]
-            columns = {"keys": short[0], "digests": short[1], "ids": owners[order],
+            short = keys[order].view(np.uint8).reshape(-1, 8)[:, -KEPT:].copy().view(f"V{KEPT}").ravel()
+            columns = {"keys": short, "digests": digests[order], "ids": owners[order],
                        "starts": starts[order].astype(np.int32), "counts": counts[order].astype(np.uint8)}
             yield pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), *packed(columns, pieces)],
                                   ["bucket", *columns])
@@ -164,13 +163,10 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         def column(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-        def whole(name: str) -> np.ndarray:
-            short = column(name, np.uint8).reshape(-1, KEPT)
-            wide = np.zeros((len(short), 8), np.uint8)
-            wide[:, :KEPT] = short
-            return wide.view(np.uint64).ravel()
-
-        keys, digests, ids = whole("keys"), whole("digests"), column("ids", np.int64)
+        short = column("keys", np.uint8).reshape(-1, KEPT)
+        wide = np.zeros((len(short), 8), np.uint8)
+        wide[:, :KEPT] = short
+        keys, digests, ids = wide.view(np.uint64).ravel(), column("digests", np.uint64), column("ids", np.int64)
         order = np.lexsort((ids, digests, keys))
         keys, digests, ids = keys[order], digests[order], ids[order]
         new_key = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.array([], bool)

@@ -52,6 +52,11 @@ def test_repeated_spans_equal_brute_force(odd_docs):
         assert spans[key] == list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+def test_repeated_spans_are_the_same_for_common_keys(odd_docs):
+    usual, common = ({r.doc_id: r.spans for r in repeated_spans(odd_docs, 50, most=m).collect()} for m in (1000, 1))
+    assert usual == common and any(usual.values())
+
+
 def test_passages_with_nearly_equal_digests_stay(spark):
     # Made up: both hold one rare string, and their digests agree in the upper five bytes.
     texts = ["umafzhknyvgwcnppuecyfqwq00000000000000002039871048", "umafzhknyvgwcnppuecyfqwq00000000000000010689945209"]

@@ -5,7 +5,9 @@ hash of the short strings in it, so equal windows have equal keys wherever they
 Neighbouring windows with one key form a stretch. Comparing stretches by digest settles
 nearly all text without moving it: a copy of a stretch repeats its first document in full.
 Where stretches with one key differ, at the ends of repeated passages, their texts meet in
-a run-length compressed Burrows-Wheeler index that tells which windows they share.
+a run-length compressed Burrows-Wheeler index that tells which windows they share. A key that
+very many different stretches have, as a common line gives them, would make that index grow with the
+corpus; their windows are compared one by one by digest instead.
 """
 
 from __future__ import annotations
@@ -137,8 +139,11 @@ def earliest_windows(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarr
         group = index.group(index.back(ends[group], byte) - 1)
 
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``(id, start, windows)``: runs of windows of the texts that a smaller id also holds."""
+def repeated_windows(docs: DataFrame, length: int, most: int) -> DataFrame:
+    """``(id, start, windows)``: runs of windows of the texts that a smaller id also holds.
+
+    Stretches to be compared further have a ``key`` as well; it is ``common`` if over ``most`` of them have it.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,13 +180,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         copy = ids > np.repeat(ids[first], np.diff(np.r_[first, len(ids)]))
         texts = np.add.reduceat(new_text, np.flatnonzero(new_key)) if len(keys) else np.array([], int)
         unsettled = ~copy & np.repeat(texts > 1, np.diff(np.r_[np.flatnonzero(new_key), len(ids)]))
+        common = np.repeat(texts > most, np.diff(np.r_[np.flatnonzero(new_key), len(ids)]))
         kept = np.flatnonzero(copy | unsettled)
         return pa.table({"id": ids[kept], "start": column("starts", np.int32)[order][kept],
                          "windows": column("counts", np.uint8)[order][kept].astype(np.int32),
-                         "key": pa.array(keys[kept].view(np.int64), mask=copy[kept])})
+                         "key": pa.array(keys[kept].view(np.int64), mask=copy[kept]), "common": common[kept]})
 
     parts = map_batches(docs, cut, "bucket int, keys binary, digests binary, ids binary, starts binary, counts binary")
-    return map_groups(parts, "bucket", compare, "id long, start int, windows int, key long")
+    return map_groups(parts, "bucket", compare, "id long, start int, windows int, key long, common boolean")
 
 
 def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFrame:
@@ -194,11 +200,22 @@ def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFr
             for i, text, parts in zip(*batch.columns):
                 raw = text.as_py().encode() if parts.is_valid else b""
                 rows += [(i.as_py(), p["start"], p["key"], raw[p["start"]:p["start"] + p["windows"] + length - 1])
-                         for p in parts.as_py() or ()]
+                         for p in parts.as_py() or () if not p["common"]]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("id", "start", "key", "part"), r)) for r in rows],
                 pa.schema([("id", pa.int64()), ("start", pa.int32()), ("key", pa.int64()), ("part", pa.binary())]))
 
+    def fetch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text, parts in zip(*batch.columns):
+                wanted = [p for p in parts.as_py() or () if p["common"]]
+                if wanted:
+                    raw = text.as_py().encode()
+                    starts = [s for p in wanted for s in range(p["start"], p["start"] + p["windows"])]
+                    digests = [xxhash.xxh3_128_digest(raw[s:s + length]) for s in starts]
+                    yield pa.record_batch([pa.array(digests, pa.binary()), pa.array([i.as_py()] * len(starts), pa.int64()),
+                                           pa.array(starts, pa.int32())], ["digest", "id", "start"])
+
     def match(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids, starts = table.column("id").to_numpy(), table.column("start").to_numpy()
@@ -207,11 +224,16 @@ def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFr
         owners, places = (np.concatenate([f[i] for f in found]) for i in range(2))
         return pa.table({"id": owners, "start": places.astype(np.int32), "windows": np.ones(len(owners), np.int32)})
 
-    lists = unsettled.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("parts"))
-    parts = map_batches(docs.join(lists, "id", "left").select("id", "text", "parts"), fetch,
-                        "id long, start int, key long, part binary")
-    return map_groups(parts.withColumn("bucket", F.pmod("key", F.lit(buckets))), "bucket", match,
-                      "id long, start int, windows int")
+    lists = unsettled.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "key", "common")).alias("parts"))
+    texts = docs.join(lists, "id", "left").select("id", "text", "parts")
+    parts = map_batches(texts, fetch, "id long, start int, key long, part binary")
+    matched = map_groups(parts.withColumn("bucket", F.pmod("key", F.lit(buckets))), "bucket", match,
+                         "id long, start int, windows int")
+    if unsettled.where("common").isEmpty():
+        return matched
+    single = map_batches(texts, fetch_windows, "digest binary, id long, start int")
+    first = single.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return matched.unionByName(single.join(first, "digest").where("id > first").select("id", "start", F.lit(1).alias("windows")))
 
 
 def cover(starts: np.ndarray, windows: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -229,19 +251,20 @@ def kept_bytes(raw: bytes, spans: list[dict]) -> bytes:
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", most: int = 1000) -> DataFrame:
     """``(id_column, text, spans)``: each text with the byte runs to remove, as (start, end) pairs.
 
     A byte is in a span if a string of ``length`` bytes (24 at least) that covers it also starts in a document
     with a smaller id; strings are judged on the texts as given. Ids are unique integers. A
     NULL text counts as empty, and texts under ``length`` bytes have no spans. Rows with a
-    NULL id come back without spans and never count as an earlier document.
+    NULL id come back without spans and never count as an earlier document. One index takes up to ``most``
+    different stretches with one key.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     # Stretches of a few dozen bytes each: the small table that both following steps read.
-    compared = repeated_windows(texts.where("id IS NOT NULL"), length).checkpoint()
-    settled = compared.where("key IS NULL").drop("key")
+    compared = repeated_windows(texts.where("id IS NOT NULL"), length, most).checkpoint()
+    settled = compared.where("key IS NULL").drop("key", "common")
     windows = settled.unionByName(shared_windows(texts, compared.where("key IS NOT NULL"), length))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """A raw document table made into training data, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents`` and ``row``, a number that the first stage gives each row in the
+order of the document ids, so that rows with a repeated or NULL id are judged one by one.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ from vitreo.session import run_dir
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the rated ones, finds good."""
     ratings = table(spark, data_dir, "labels").select("doc_id", grade().alias("grade"))
-    kept = fit_quality_model(docs, ratings).rate(docs).where("keep")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    # The text breaks ties, which also spreads rows without an id over the tasks.
+    numbered = (docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+                .withColumn("row", F.monotonically_increasing_id()))
+    rated = fit_quality_model(docs, ratings).rate(numbered.withColumn("all", F.struct("*")), id_column="all")
+    return rated.where("keep").select("all.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    groups = simhash_groups(docs, words=3, errors=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    groups = simhash_groups(docs, words=3, errors=2, id_column="row")
+    return docs.join(groups.where("row = component_id").select("row"), "row", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,17 +49,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
         for batch in batches:
             texts = [kept_bytes(t.as_py().encode(), s.as_py()).decode(errors="ignore")
                      for t, s in zip(batch.column(1), batch.column(2))]
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
-    texts = map_batches(repeated_spans(docs, length=50), cut, "doc_id long, text string").where("trim(text) != ''")
-    return (docs.drop("text", "n_chars").join(texts, "doc_id")
+    texts = map_batches(repeated_spans(docs, length=50, id_column="row"), cut, "row long, text string").where("trim(text) != ''")
+    return (docs.drop("text", "n_chars").join(texts, "row")
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaks = contaminated(docs, table(spark, data_dir, "benchmark"), id_column="row")
+    return docs.join(leaks.select("row"), "row", "left_anti").select(docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -91,3 +91,14 @@ def test_pipeline(spark, sf0001):
     found = corpus_pipeline.run(spark, sf0001)
     assert found.columns == ["doc_id", "ids", "decoded"]
     assert 0 < found.count() < documents.count() and found.where("length(ids) = 0").count() == 0
+
+
+def test_pipeline_keeps_rows_without_ids_and_one_of_repeated_rows(spark, sf0001, tmp_path):
+    first, second, third = (" ".join(f"{word}{i * i}" for i in range(60)) for word in ("made", "up", "text"))
+    rows = [(None, first), (None, second), (10**12, third), (10**12, third)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, sf0001).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == sorted((str(i), t) for i, t in rows[:3])

@@ -14,7 +14,9 @@ from vitreo.llm.chunk_dedup import shared_chunks
 from vitreo.llm.chunk_encoding import encoded_digests
 from vitreo.llm.decontamination import contaminated
 from vitreo.llm.html_text import page_texts
+from vitreo.llm.importance import draw, importance_weights
 from vitreo.llm.license_scan import license_scan
+from vitreo.llm.mixing import mix, text_size
 from vitreo.llm.quality_model import fit_quality_model, grade
 from vitreo.llm.repeats import kept_bytes, repeated_spans
 from vitreo.llm.simhash import simhash_groups
@@ -100,3 +102,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and a seeded draw of a tenth of the documents by it."""
+    docs, target = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return draw(importance_weights(docs, target, longest=1), percent=10).drop("n_words")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 5, 2, 1 and again from 5."""
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", text_size(F.col("text")).alias("size"), F.array("source").alias("sources"))
+    taken, targets = mix(docs, share=1.5, weights=(5, 2, 1), passes=2)
+    return (taken.join(F.broadcast(targets), F.col("sources")[0].eqNullSafe(F.col("source")))
+            .select("doc_id", "size", "source_size", "target", "taken"))

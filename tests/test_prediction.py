@@ -1,44 +1,142 @@
-"""Laws of the prediction jobs: one row per file, errors for unreadable files, coherent probabilities."""
+"""The prediction jobs against plain loops over the saved weights, and their laws on unreadable files."""
 
+import math
+import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from vitreo.functions.cnn import RandomFeatureEmbedder
+from vitreo.functions import pixels
+from vitreo.functions.networks import Layer, PhotoPixels, embed
+from vitreo.functions.png import decode, encode
+from vitreo.operators.image_models import class_probabilities, photo_vectors, saved_features
+from vitreo.plans import classifier_jobs as clj
 from vitreo.plans import prediction_jobs as pj
-from vitreo.sources.tables import read_table
+from vitreo.sources.tables import read_decoded_images, read_table
+
+
+def plain_embedding(picture, layers):
+    """One value at a time: squares of cells, weighted sums, negative ones to zero, and the mean over the last layer."""
+    cells = picture.tolist()
+    for layer in layers:
+        weights, bias = layer
+        channels = len(cells[0][0])
+        side = math.isqrt(len(weights[0]) // channels)
+        cells = [[[max(0.0, b + sum(w * v for w, v in zip(ws, [v for y in range(side) for x in range(side)
+                                                                for v in cells[top * side + y][left * side + x]])))
+                   for ws, b in zip(weights, bias)]
+                  for left in range(len(cells[0]) // side)] for top in range(len(cells) // side)]
+    flat = [cell for row in cells for cell in row]
+    return [sum(c[u] for c in flat) / len(flat) for u in range(len(flat[0]))]
+
+
+def test_embedding_equals_a_plain_loop():
+    draw = np.random.default_rng(4)
+    pictures = draw.standard_normal((3, 25, 16, 3))  # one row of pixels fills no square
+    plain = [(draw.standard_normal((5, 48)), draw.standard_normal(5)), (draw.standard_normal((4, 20)), draw.standard_normal(4)),
+             (draw.standard_normal((7, 4)), draw.standard_normal(7))]
+    found = embed(pictures, [Layer(w.T.astype(np.float32), b.astype(np.float32)) for w, b in plain])
+    assert found == pytest.approx(np.array([plain_embedding(p, plain) for p in pictures]), rel=1e-4, abs=1e-4)
+    with pytest.raises(ValueError):
+        embed(pictures, [Layer(np.zeros((10, 2), np.float32), np.zeros(2, np.float32))])
+
+
+def saved(spark, folder, model):
+    rows = read_table(spark, folder, "model_units").where(F.col("model") == model).orderBy("layer", "unit").collect()
+    return [[([u.weights for u in rows if u.layer == n], [u.bias for u in rows if u.layer == n])]
+            for n in sorted({u.layer for u in rows})]
+
+
+def test_photos_with_text_take_the_text_model(spark, sf0001):
+    """Features and probabilities of every photo, computed apart from the jobs, from the stored weights."""
+    vectors = {r.path: r for r in pj.image_feature_vectors(spark, sf0001).collect()}
+    routed = {r.path: r for r in pj.route_text_models(spark, sf0001).collect()}
+    plain = {r.path: r for r in pj.classify_features(spark, sf0001).collect()}
+    embedded = {r.path: r.embedding for r in pj.image_embeddings(spark, sf0001).collect()}
+    assert len(routed) == len(vectors) == len(plain) == len(embedded) > 0
+    scaler = {r.position: r for r in read_table(spark, sf0001, "embedding_scaler").collect()}
+    words = {r.term: r.vector for r in read_table(spark, sf0001, "word_vectors").collect()}
+    exams = read_table(spark, sf0001, "exam_records").where("filename IS NOT NULL").collect()
+    names = {r.class_index: r["name"] for r in read_table(spark, sf0001, "class_names").collect()}
+    heads = {m: saved(spark, sf0001, m)[0][0] for m in ("image", "image_text")}
+    files = {r.path: bytes(r.content) for r in read_table(spark, sf0001, "fundus_images").collect()}
+    with_text = 0
+    for path, row in vectors.items():
+        rgb = decode(files[path])[0]
+        wanted = [(v - scaler[i]["mean"]) / scaler[i].deviation for i, v in enumerate(embedded[path])]
+        wanted += [*pixels.color_histogram(rgb), *pixels.texture_histogram(rgb)]
+        own = [e for e in exams if e.filename == row.filename]
+        newest = [e for e in own if e.loaded_at == max(e.loaded_at for e in own)]
+        texts = {e.left_keywords if e.filename == e.left_fundus else e.right_keywords for e in newest}
+        if len(texts) > 1:
+            continue  # either row may stand
+        cleaned = "".join(c if c.isalnum() else " " for c in (texts.pop() if texts else None) or "").lower().split()
+        known = [words[t] for t in cleaned if t in words]
+        assert row.has_text == bool(known)
+        with_text += row.has_text
+        image_only = wanted
+        if known:
+            wanted = wanted + np.mean(known, axis=0).tolist()
+        assert np.allclose(row.features, wanted, atol=1e-6)
+        for found, model, x in ((routed[path], "image_text" if known else "image", wanted), (plain[path], "image", image_only)):
+            sums = np.array([b + np.dot(w, x) for w, b in zip(*heads[model])])
+            chances = np.exp(sums - sums.max()) / np.exp(sums - sums.max()).sum()
+            assert np.allclose(found.probabilities, chances, atol=1e-5)
+            assert found.class_name == names[int(np.argmax(found.probabilities))]
+        assert routed[path].model == ("image_text" if known else "image_only")
+    assert 0 < with_text
 
 
 def test_image_batch_prediction_laws(spark, sf001):
-    out = pj.image_batch_prediction(spark, sf001, tempfile.mkdtemp()).collect()
-    files = read_table(spark, sf001, "fundus_images").count()
-    assert len(out) == files and len({r["path"] for r in out}) == files
-    classes = [r["name"] for r in read_table(spark, sf001, "class_names").orderBy("class_index").collect()]
+    out = pj.image_batch_prediction(spark, sf001).collect()
+    files = {r.path: r.content for r in read_table(spark, sf001, "fundus_images").collect()}
+    assert sorted(r.path for r in out) == sorted(files)
+    names = [r["name"] for r in read_table(spark, sf001, "class_names").orderBy("class_index").collect()]
+    features = {r.path: r for r in pj.classify_features(spark, sf001).collect()}
     for r in out:
         if r["error"] is None:
             p = np.array(r["probabilities"])
-            assert len(p) == 6 and abs(p.sum() - 1) < 1e-9
-            assert r["class_index"] == int(np.argmax(p)) and r["class_name"] == classes[r["class_index"]]
+            assert len(p) == 6 and abs(p.sum() - 1) < 1e-9 and np.allclose(p, features[r.path].probabilities)
+            assert r["class_index"] == int(np.argmax(p)) and r["class_name"] == names[r["class_index"]]
         else:
-            assert r["class_name"] is None and r["probabilities"] is None
+            assert r["class_name"] is None and r["probabilities"] is None and r.path not in features
     assert any(r["error"] for r in out)
 
 
-def test_route_text_models_routes_every_image_once(spark, sf0001):
-    out = pj.route_text_models(spark, sf0001, tempfile.mkdtemp())
-    assert out.groupBy("path").count().filter("count > 1").count() == 0
-    assert {r["model"] for r in out.select("model").distinct().collect()} <= {"image_text", "image_only"}
-    vectors = pj.image_feature_vectors(spark, sf0001, tempfile.mkdtemp())
-    widths = {r["has_text"]: r["w"] for r in vectors.groupBy("has_text").agg(F.max(F.size("features")).alias("w"))
-              .collect()}
-    assert widths.get(False, 2082) == 2082 and widths.get(True, 2182) == 2182
+def test_pixels_decoded_by_spark_give_the_same_features(spark, sf0001, tmp_path):
+    draw = np.random.default_rng(2)
+    pictures = {f"{i}.png": draw.integers(0, 256, (24 + i, 30, 3), np.uint8) for i in range(3)}
+    for name, picture in pictures.items():
+        (tmp_path / name).write_bytes(encode(picture))
+    (tmp_path / "broken.jpg").write_bytes(b"no picture")
+    model = saved_features(read_table(spark, sf0001, "model_units"), read_table(spark, sf0001, "embedding_scaler"))
+    found = {os.path.basename(r.path): r for r in photo_vectors(read_decoded_images(spark, str(tmp_path)), model, batch=2).collect()}
+    assert found.pop("broken.jpg").error
+    assert set(found) == set(pictures)
+    for name, picture in pictures.items():
+        assert found[name].error is None and np.allclose(found[name].vector, model([picture])[0], atol=1e-5)
 
 
-def test_random_feature_embedder_is_deterministic():
-    x = np.random.default_rng(1).standard_normal((2, 224, 224, 3)).astype(np.float32)
-    a, b = RandomFeatureEmbedder()(x), RandomFeatureEmbedder()(x)
-    assert a.shape == (2, 2048) and np.array_equal(a, b) and (a >= 0).all()
+def test_raw_pixels_are_cut_or_filled(spark, sf0001):
+    picture = np.random.default_rng(3).integers(0, 256, (48, 48, 3), np.uint8)
+    assert np.allclose(PhotoPixels(2082)([picture])[0], (picture / 255).ravel()[:2082])
+    assert PhotoPixels(7000)([picture]).shape == (1, 7000) and not PhotoPixels(7000)([picture])[0, 6912:].any()
+    out = pj.raw_pixel_prediction(spark, sf0001).collect()
+    files = {r.path: bytes(r.content) for r in read_table(spark, sf0001, "fundus_images").collect()}
+    (weights, bias), = saved(spark, sf0001, "image")[0]
+    for r in out:
+        x = pixels.pixel_vector(decode(files[r.path])[0])[:2082]
+        assert r.class_index == int(np.argmax(np.array(weights) @ x + np.array(bias)))
+    assert len(out) == pj.classify_features(spark, sf0001).count()
+
+
+def test_vectors_of_no_known_width_have_no_probabilities(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0]), (3, None)], "id int, v array<double>")
+    layer = Layer(np.array([[1, 0], [0, 1]], np.float32), np.zeros(2, np.float32))
+    found = {r[0]: r[1] for r in rows.select("id", class_probabilities("v", [layer])).collect()}
+    assert found[1] == pytest.approx([1 / (1 + math.e), math.e / (1 + math.e)]) and found[2] is None and found[3] is None
 
 
 def test_prediction_stream_scores_only_undiagnosed_uploads(spark, sf0001):
@@ -50,3 +148,19 @@ def test_prediction_stream_scores_only_undiagnosed_uploads(spark, sf0001):
             assert r["error"] is not None or abs(sum(r["probabilities"]) - 1) < 1e-9
         else:
             assert r["class_name"] is None
+
+
+def test_scoring_with_a_saved_classifier_leaves_it_as_it_was(spark, sf0001, tmp_path):
+    clj.train_classifiers(spark, sf0001, str(tmp_path / "models"), kinds=("logistic_regression",))
+
+    def times():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(tmp_path / "models") for f in names}
+
+    before = times()
+    rows = clj.batch_class_scoring(spark, sf0001, str(tmp_path / "models"), str(tmp_path / "out")).collect()
+    usable = read_table(spark, sf0001, "image_embeddings").where(
+        "size(embedding) = 128 AND forall(embedding, x -> NOT isnan(x) AND abs(x) < double('infinity'))").count()
+    assert before == times() and len(rows) == usable
+    names = [r["name"] for r in read_table(spark, sf0001, "class_names").orderBy("class_index").collect()]
+    for r in rows:
+        assert abs(sum(r.probabilities) - 1) < 1e-9 and r.class_name == names[int(np.argmax(r.probabilities))] == names[r.class_index]

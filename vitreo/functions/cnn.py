@@ -1,39 +1,10 @@
-"""Image embedders used inside Spark tasks: a pretrained ONNX network, or a seeded stand-in.
-
-An embedder maps a batch of normalised (224, 224, 3) tensors to pooled feature vectors.
-``OnnxEmbedder`` runs a caller-supplied network (for example a ResNet50 exported without
-its classification head) with ONNX Runtime, loaded once per Python worker.
-``RandomFeatureEmbedder`` is a fixed, seeded random-feature network (3 x 3 convolutions,
-ReLU, global average pooling); it is not pretrained and serves pipelines and tests until
-real weights are supplied.
-"""
+"""Image embedding networks in ONNX files, such as a ResNet50 without its classification head."""
 
 from __future__ import annotations
 
 import numpy as np
 
-_SESSIONS: dict[str, object] = {}
-
-
-class RandomFeatureEmbedder:
-    def __init__(self, dims: int = 2048, seed: int = 1234, pool: int = 4):
-        rng = np.random.default_rng(seed)
-        self.dims = dims
-        self.pool = pool
-        self.kernel = (rng.standard_normal((27, dims)) / np.sqrt(27)).astype(np.float32)
-        self.bias = (rng.standard_normal(dims) * 0.1).astype(np.float32)
-
-    def __call__(self, tensors: np.ndarray) -> np.ndarray:
-        n, h, w, c = tensors.shape
-        p = self.pool
-        x = tensors.reshape(n, h // p, p, w // p, p, c).mean(axis=(2, 4))
-        hh, ww = x.shape[1] - 2, x.shape[2] - 2
-        patches = np.concatenate([x[:, i:i + hh, j:j + ww, :] for i in range(3) for j in range(3)], axis=3)
-        out = np.empty((n, self.dims), dtype=np.float32)
-        for k in range(n):
-            act = patches[k].reshape(-1, 27) @ self.kernel + self.bias
-            out[k] = np.maximum(act, 0).mean(axis=0)
-        return out
+_SESSIONS: dict[str, object] = {}  # one session per file in each Python worker
 
 
 class OnnxEmbedder:

@@ -1,119 +1,100 @@
-"""Image feature vectors and the image classifiers that score them.
+"""Photos scored by saved models: weights come from tables, and nothing is trained here.
 
-Feature vector of an image (2,082 values): the CNN embedding (2,048, standardised per
-position), the colour histogram (24) and the texture histogram (10); optionally followed
-by the keyword text vector of the image's exam row. Class labels for training come from
-the graded classes of the stored embeddings, joined by file name.
+A photo's feature vector has 2,082 values: the embedding (2,048, scaled by stored statistics), the colour histogram
+(24) and the texture histogram (10). The text vector of the eye's keywords may follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitreo.functions import pixels
+from vitreo.functions.networks import Layer, PhotoEmbedding, PhotoFeatures, embed, probabilities
 from vitreo.functions.png import PngError, decode
-from vitreo.operators.classifiers import PREFERRED_VERSION, class_index
-from vitreo.operators.cohort import latest_per_key
-from vitreo.operators.images import file_name
+from vitreo.operators.embeddings import argmax_index
+from vitreo.operators.images import rgb_of_decoded
 from vitreo.session import ship_package
 
+VECTOR = T.ArrayType(T.DoubleType())
 
-IMAGE_FEATURE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("cnn", T.ArrayType(T.FloatType())),
-    T.StructField("color_hist", T.ArrayType(T.DoubleType())),
-    T.StructField("texture_hist", T.ArrayType(T.DoubleType())),
-])
 
+def saved_layers(units: DataFrame, model: str) -> list[Layer]:
+    """The layers of a model from a table of its units. A model is as large as its design, whatever the photos."""
+    layers: dict[int, list] = {}
+    for row in units.where(F.col("model") == model).orderBy("layer", "unit").collect():
+        layers.setdefault(row.layer, []).append(row)
+    return [Layer(np.array([u.weights for u in rows], np.float32).T, np.array([u.bias for u in rows], np.float32))
+            for rows in layers.values()]
 
-def image_features(files: DataFrame, embedder, batch: int = 16) -> DataFrame:
-    """Per file: error (NULL when decodable), CNN embedding, colour and texture histograms.
 
-    Decoded images are embedded ``batch`` at a time, so the network sees stacked tensors and
-    at most ``batch`` tensors (600 KB each) are alive per task.
+def saved_embedding(units: DataFrame) -> PhotoEmbedding:
+    return PhotoEmbedding(partial(embed, layers=saved_layers(units, "cnn")))
+
+
+def saved_features(units: DataFrame, scaler: DataFrame) -> PhotoFeatures:
+    """The feature extractor of a units table and a table of ``(position, mean, deviation)``."""
+    rows = scaler.orderBy("position").collect()
+    return PhotoFeatures(saved_embedding(units).network, np.array([r["mean"] for r in rows]),
+                         np.array([r.deviation for r in rows]))
+
+
+def photo_vectors(files: DataFrame, model: Callable[[Sequence[np.ndarray]], np.ndarray], batch: int = 16) -> DataFrame:
+    """``(path, error, vector)`` of every file: what ``model`` gives for its RGB pixels, or why it can't be read.
+
+    ``files`` has ``path`` and the ``content`` of PNG files, or the decoded pixels that
+    ``sources.tables.read_decoded_images`` gives for photos of other kinds. ``batch`` photos are scored together.
     """
-    names = IMAGE_FEATURE_SCHEMA.fieldNames()
+    decoded = "data" in files.columns
+
+    def photo(row) -> np.ndarray:
+        if not decoded:
+            return decode(row.content if row.content is not None else b"")[0]
+        if row.error is not None or row.data is None:
+            raise ValueError(row.error or "no pixels")
+        return rgb_of_decoded(row)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[dict] = []
-        tensors: list[np.ndarray] = []
-
-        def flush():
-            if tensors:
-                emb = embedder(np.stack(tensors).reshape(len(tensors), 224, 224, 3))
-                j = 0
-                for row in pending:
-                    if row["error"] is None:
-                        row["cnn"] = emb[j].astype(np.float32)
-                        j += 1
-            out = pd.DataFrame(pending, columns=names)
-            pending.clear()
-            tensors.clear()
-            return out
-
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                row = {"path": path, "error": None, "cnn": None, "color_hist": None, "texture_hist": None}
-                try:
-                    rgb, _ = decode(content if content is not None else b"")
-                    tensors.append(pixels.cnn_tensor(rgb))
-                    row["color_hist"] = pixels.color_histogram(rgb)
-                    row["texture_hist"] = pixels.texture_histogram(rgb)
-                except (PngError, ValueError, IndexError) as exc:
-                    row["error"] = f"{type(exc).__name__}: {exc}"
-                pending.append(row)
-                if len(tensors) >= batch:
-                    yield flush()
-        if pending:
-            yield flush()
+        for rows in batches:
+            for first in range(0, len(rows), batch):
+                some, photos = rows.iloc[first:first + batch], {}
+                errors: list[str | None] = [None] * len(some)
+                for at, row in enumerate(some.itertuples(index=False)):
+                    try:
+                        photos[at] = photo(row)
+                    except (PngError, ValueError, IndexError) as problem:
+                        errors[at] = f"{type(problem).__name__}: {problem}"
+                vectors = dict(zip(photos, model(list(photos.values())))) if photos else {}
+                yield pd.DataFrame({"path": some["path"], "error": errors, "vector": [vectors.get(i) for i in range(len(some))]})
 
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(run, IMAGE_FEATURE_SCHEMA)
+    columns = ["path", "height", "width", "n_channels", "data", "error"] if decoded else ["path", "content"]
+    return files.select(*columns).mapInPandas(run, T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("error", T.StringType()), T.StructField("vector", VECTOR)]))
 
 
-def fit_cnn_scaler(features: DataFrame) -> DataFrame:
-    """One row: per-position mean and sample deviation of the CNN embeddings."""
-    rows = features.filter(F.col("cnn").isNotNull()).select(array_to_vector("cnn").alias("v"))
-    stats = rows.agg(Summarizer.metrics("mean", "std").summary(F.col("v")).alias("s"))
-    return stats.select(vector_to_array("s.mean").alias("mean"), vector_to_array("s.std").alias("std"))
+def class_probabilities(vectors: str | Column, layers: Sequence[Layer]) -> Column:
+    """Class probabilities of feature vectors; each goes to the classifier in ``layers`` that takes its number of values."""
 
+    @F.pandas_udf(VECTOR)
+    def run(rows: pd.Series) -> pd.Series:
+        widths, out = rows.map(len, na_action="ignore").to_numpy(), [None] * len(rows)
+        for layer in layers:
+            if len(own := np.flatnonzero(widths == len(layer.weights))):
+                for at, chances in zip(own, probabilities(np.stack(rows.iloc[own].to_numpy()), layer)):
+                    out[at] = chances
+        return pd.Series(out)
 
-def feature_vectors(features: DataFrame, scaler: DataFrame, text: DataFrame | None = None) -> DataFrame:
-    """Add ``features`` (2,082 values, plus the text vector where ``text`` has one) and ``has_text``.
+    ship_package()
+    return run(vectors)
 
-    ``scaler`` is the one-row table of ``fit_cnn_scaler``; ``text`` has (filename, text_vector).
-    """
-    # The scaler is one row: join it on a constant key (a one-row broadcast hash join).
-    stats = scaler.select(F.lit(0).alias("_k"), F.col("mean").alias("_mean"), F.col("std").alias("_std"))
-    joined = features.filter(F.col("error").isNull()).withColumn("_k", F.lit(0)) \
-        .join(F.broadcast(stats), "_k", "left").drop("_k")
-    scaled = F.zip_with(F.zip_with(F.col("cnn"), F.col("_mean"), lambda x, m: F.struct(x.alias("x"), m.alias("m"))),
-                        F.col("_std"), lambda xm, s: F.when(s.isNull() | F.isnan(s) | (s == 0), F.lit(0.0))
-                        .otherwise((xm["x"].cast("double") - xm["m"]) / s))
-    base = F.concat(scaled, F.col("color_hist"), F.col("texture_hist"))
-    out = joined.withColumn("filename", file_name("path")).withColumn("image_features", base) \
-        .drop("_mean", "_std")
-    if text is None:
-        return out.withColumn("has_text", F.lit(False)).withColumn("features", F.col("image_features"))
-    out = out.join(text, "filename", "left")
-    has_text = F.col("text_vector").isNotNull()
-    return out.withColumn("has_text", has_text).withColumn(
-        "features", F.when(has_text, F.concat(F.col("image_features"), F.col("text_vector")))
-        .otherwise(F.col("image_features")))
-
-
-def graded_labels(embeddings: DataFrame, classes: list[str]) -> DataFrame:
-    """(filename, label): the graded class index of each image, the preferred model version's first."""
-    rows = embeddings.withColumn("label", class_index(F.col("class_label"), classes)) \
-        .filter(F.col("label").isNotNull()) \
-        .withColumn("_pref", (F.col("model_version") == PREFERRED_VERSION).cast("int"))
-    return latest_per_key(rows, ["filename"], ["_pref", "label"], order="_pref").select("filename", "label")
+
+def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds the index of the largest of ``probabilities`` (the first one on ties) and its name in ``class_names``."""
+    names = classes.select(F.col("class_index").cast("int").alias("class_index"), F.col("name").alias("class_name"))
+    return rows.withColumn("class_index", argmax_index(F.col("probabilities"))).join(names, "class_index", "left")

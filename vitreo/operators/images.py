@@ -152,6 +152,12 @@ def augment(files: DataFrame, ops: tuple[str, ...] = tuple(AUGMENTATIONS)) -> Da
     return files.select("path", "content").mapInPandas(run, schema)
 
 
+def rgb_of_decoded(row) -> np.ndarray:
+    """RGB pixels of a row whose ``data`` holds them as grey or as B, G, R and perhaps alpha."""
+    pix = np.frombuffer(row.data, dtype=np.uint8).reshape(row.height, row.width, row.n_channels)
+    return np.repeat(pix, 3, axis=2) if row.n_channels == 1 else np.ascontiguousarray(pix[:, :, 2::-1])
+
+
 def features_from_decoded(images: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """Pixel features of images already decoded by Spark's image source (no PNG decoding in Python).
 
@@ -172,10 +178,9 @@ def features_from_decoded(images: DataFrame, features: tuple[str, ...]) -> DataF
                         "n_channels": row.n_channels, "error": row.error}
                 rgb = None
                 if row.error is None and row.data is not None:
-                    pix = np.frombuffer(row.data, dtype=np.uint8).reshape(row.height, row.width, row.n_channels)
-                    rgb = np.repeat(pix, 3, axis=2) if row.n_channels == 1 else pix[:, :, 2::-1]
+                    rgb = rgb_of_decoded(row)
                 for f in features:
-                    item[f] = FEATURES[f][1](np.ascontiguousarray(rgb)) if rgb is not None else None
+                    item[f] = FEATURES[f][1](rgb) if rgb is not None else None
                 out.append(item)
                 if len(out) >= batch_rows:
                     yield pd.DataFrame(out, columns=schema.fieldNames())

@@ -8,7 +8,7 @@ per exam.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,21 +89,26 @@ def fit_word_vectors(rows: DataFrame, vector_size: int = 100, min_count: int = 5
     return w2v.fit(sentences)
 
 
+def word_table(model) -> DataFrame:
+    """(term, vector) of a fitted Word2Vec model."""
+    return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
+
+
 def vocabulary(rows: DataFrame, model) -> DataFrame:
     """(term, occurrences, vector) for every vocabulary term."""
     occ = rows.filter(F.col("keywords").isNotNull()).select(F.explode(terms("keywords")).alias("term")) \
         .groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
-    vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
-    return vectors.join(occ, "term").select("term", "occurrences", "vector")
+    return word_table(model).join(occ, "term").select("term", "occurrences", "vector")
 
 
-def text_vectors(texts: DataFrame, model) -> DataFrame:
+def text_vectors(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Mean of the in-vocabulary term vectors of each distinct keyword text (NULL when none is known).
 
-    ``texts`` has a ``keywords`` column; the result has one row per distinct text.
+    ``texts`` has a ``keywords`` column and ``words`` a ``vector`` array for each ``term``; the result has one row
+    per distinct text.
     """
     distinct = texts.filter(F.col("keywords").isNotNull()).select("keywords").distinct()
-    vocab = model.getVectors().select(F.col("word").alias("term"), "vector")
+    vocab = words.select("term", array_to_vector("vector").alias("vector"))
     tokens = distinct.select("keywords", F.explode(terms("keywords")).alias("term"))
     known = tokens.join(vocab, "term")
     means = known.groupBy("keywords").agg(Summarizer.mean(F.col("vector")).alias("v")).select(

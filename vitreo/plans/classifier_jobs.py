@@ -74,7 +74,7 @@ def _image_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())
     latest = latest_per_key(exams.filter(F.col("filename").isNotNull()), ["filename"], ["keywords"])
     model = K.fit_word_vectors(exams)
-    vectors = K.text_vectors(latest, model)
+    vectors = K.text_vectors(latest, K.word_table(model))
     return latest.join(vectors, "keywords", "left").select("filename", "text_vector"), model.getVectorSize()
 
 
@@ -97,9 +97,13 @@ def text_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_class_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         out_dir: str | None = None) -> DataFrame:
-    """Score every usable embedding with the saved logistic classifier; write the prediction table."""
+    """Score every usable embedding with the logistic classifier saved in ``model_dir``; write the prediction table.
+
+    Without ``model_dir``, a classifier is trained and saved first.
+    """
     models = model_dir or run_dir(spark, "classifiers")
-    train_classifiers(spark, data_dir, models, kinds=("logistic_regression",))
+    if not model_dir:
+        train_classifiers(spark, data_dir, models, kinds=("logistic_regression",))
     model, classes = CL.load_with_classes(spark, f"{models}/logistic_regression")
     emb = read_table(spark, data_dir, "image_embeddings").filter(usable(F.col("embedding")))
     scored = CL.score(model, emb, classes).select("filename", "model_version", "probabilities", "class_index",

@@ -1,9 +1,7 @@
-"""The prediction jobs: image files -> features -> trained classifier -> class label.
+"""The prediction jobs: photos -> features -> class, with the saved models of a data folder.
 
-Each is a function of ``(spark, data_dir)``. Image features are computed once per run and
-written to a table; training and scoring read that table. The embedder defaults to the
-seeded stand-in network (see ``vitreo.functions.cnn``); pass ``embedder=OnnxEmbedder(path)``
-to use pretrained weights.
+Each is a function of ``(spark, data_dir)``. The embedding network and the classifiers come from ``model_units``,
+the scaling from ``embedding_scaler`` and the text vectors from ``word_vectors``; no job trains anything.
 """
 
 from __future__ import annotations
@@ -11,127 +9,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitreo.functions.cnn import RandomFeatureEmbedder
 from vitreo.functions.cohort import own_keywords
-from vitreo.operators import classifiers as CL
+from vitreo.functions.networks import Classified, PhotoPixels
 from vitreo.operators import image_models as IMM
 from vitreo.operators import keywords as K
 from vitreo.operators.cohort import latest_per_key
-from vitreo.operators.embeddings import fit_length
-from vitreo.operators.images import decode_and_featurise, file_name
+from vitreo.operators.images import file_name
 from vitreo.session import run_dir
-from vitreo.sources.tables import class_list, read_table, table_path
+from vitreo.sources.tables import read_table, table_path
 
 
-def _features_table(spark: SparkSession, data_dir: str, root: str, embedder=None) -> DataFrame:
-    files = read_table(spark, data_dir, "fundus_images")
-    IMM.image_features(files, embedder or RandomFeatureEmbedder()).write.mode("overwrite").parquet(f"{root}/raw")
-    return spark.read.parquet(f"{root}/raw")
+def saved_classifier(spark: SparkSession, data_dir: str) -> Classified:
+    """Photos -> class probabilities, by the saved image-only model."""
+    units = read_table(spark, data_dir, "model_units")
+    features = IMM.saved_features(units, read_table(spark, data_dir, "embedding_scaler"))
+    return Classified(features, *IMM.saved_layers(units, "image"))
 
 
-def _text_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())
-    latest = latest_per_key(exams.filter(F.col("filename").isNotNull()), ["filename"], ["keywords"])
-    vectors = K.text_vectors(latest, K.fit_word_vectors(exams))
-    return latest.join(vectors, "keywords").filter(F.col("text_vector").isNotNull()).select("filename", "text_vector")
-
+def image_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled 2,048-value embedding of every readable photo."""
+    model = IMM.saved_embedding(read_table(spark, data_dir, "model_units"))
+    found = IMM.photo_vectors(read_table(spark, data_dir, "fundus_images"), model)
+    return found.where("error IS NULL").select("path", F.col("vector").alias("embedding"))
 
-def _vectors(spark: SparkSession, data_dir: str, root: str, with_text: bool, embedder=None) -> DataFrame:
-    raw = _features_table(spark, data_dir, root, embedder)
-    IMM.fit_cnn_scaler(raw).write.mode("overwrite").parquet(f"{root}/scaler")
-    text = _text_by_file(spark, data_dir) if with_text else None
-    return IMM.feature_vectors(raw, spark.read.parquet(f"{root}/scaler"), text)
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = IMM.saved_features(read_table(spark, data_dir, "model_units"), read_table(spark, data_dir, "embedding_scaler"))
+    found = IMM.photo_vectors(read_table(spark, data_dir, "fundus_images"), model)
+    return found.where("error IS NULL").select("path", F.col("vector").alias("features"))
 
-def image_embeddings(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
-    """Pooled 2,048-value CNN embedding of every decodable image."""
-    files = read_table(spark, data_dir, "fundus_images")
-    feats = IMM.image_features(files, embedder or RandomFeatureEmbedder())
-    return feats.filter(F.col("error").isNull()).select("path", F.col("cnn").alias("embedding"))
 
-
-def image_feature_vectors(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Full feature vector per decodable image: scaled CNN, colour, texture, then text where known."""
-    root = work or run_dir(spark, "image_features")
-    return _vectors(spark, data_dir, root, with_text=True).select("path", "filename", "has_text", "features")
+def _text_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text vector of each file's latest exam row, where the saved vocabulary knows a term of its keywords."""
+    exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())
+    latest = latest_per_key(exams.where("filename IS NOT NULL"), ["filename"], ["keywords"])
+    vectors = K.text_vectors(latest, read_table(spark, data_dir, "word_vectors"))
+    return latest.join(vectors, "keywords").where("text_vector IS NOT NULL").select("filename", "text_vector")
 
 
-def _labelled(spark: SparkSession, data_dir: str, vectors: DataFrame, classes: list[str]) -> DataFrame:
-    labels = IMM.graded_labels(read_table(spark, data_dir, "image_embeddings"), classes)
-    rows = vectors.join(labels, "filename").withColumn("patient", CL.patient_of("filename"))
-    return CL.split_by_patient(rows)
+def image_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full feature vector of every readable photo: embedding, colour, texture, then text where known."""
+    rows = _features(spark, data_dir).withColumn("filename", file_name("path"))
+    rows = rows.join(_text_by_file(spark, data_dir), "filename", "left")
+    has_text = F.col("text_vector").isNotNull()
+    return rows.select("path", "filename", has_text.alias("has_text"), F.when(
+        has_text, F.concat("features", "text_vector")).otherwise(F.col("features")).alias("features"))
 
 
-def _fit(rows: DataFrame, column: str, classes: list[str]):
-    data = rows.filter(~F.col("is_test")).withColumn("features", F.col(column).cast("array<double>"))
-    data = CL.features(data.withColumn("embedding", F.col("features")), len(classes))
-    return CL.estimator("logistic_regression").fit(data)
+def classify_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities of every photo's feature vector, by the image-only model."""
+    layers = IMM.saved_layers(read_table(spark, data_dir, "model_units"), "image")
+    rows = _features(spark, data_dir).withColumn("probabilities", IMM.class_probabilities("features", layers))
+    return IMM.with_class(rows, read_table(spark, data_dir, "class_names")).select(
+        "path", "probabilities", "class_index", "class_name")
 
 
-def _score(model, rows: DataFrame, column: str, classes: list[str]) -> DataFrame:
-    return CL.score(model, rows.withColumn("embedding", F.col(column)), classes)
+def route_text_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photos with a text vector scored by the image-plus-text model, all others by the image-only model."""
+    units = read_table(spark, data_dir, "model_units")
+    layers = IMM.saved_layers(units, "image") + IMM.saved_layers(units, "image_text")
+    rows = image_feature_vectors(spark, data_dir).withColumn("probabilities", IMM.class_probabilities("features", layers))
+    return IMM.with_class(rows, read_table(spark, data_dir, "class_names")).select(
+        "path", F.when(F.col("has_text"), "image_text").otherwise("image_only").alias("model"), "probabilities",
+        "class_index", "class_name")
 
 
-def classify_features(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Train the image classifier on feature vectors (patient split), save it, score every image."""
-    root = work or run_dir(spark, "classify_features")
-    classes = class_list(spark, data_dir)
-    vectors = _vectors(spark, data_dir, root, with_text=False)
-    model = _fit(_labelled(spark, data_dir, vectors, classes), "image_features", classes)
-    CL.save_with_classes(spark, model, classes, f"{root}/image_model")
-    saved, saved_classes = CL.load_with_classes(spark, f"{root}/image_model")
-    return _score(saved, vectors, "image_features", saved_classes).select(
-        "path", "probabilities", "class_index", "class_name")
+def predict_photos(files: DataFrame, model: Classified, classes: DataFrame) -> DataFrame:
+    """One row per file: its class and probabilities, or the error that kept it from being read."""
+    found = IMM.photo_vectors(files, model).withColumnRenamed("vector", "probabilities")
+    return IMM.with_class(found, classes).select("path", "class_index", "class_name", "probabilities", "error")
 
 
-def route_text_models(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Score rows with a text vector by the image-plus-text model, all others by the image-only model."""
-    root = work or run_dir(spark, "route_text_models")
-    classes = class_list(spark, data_dir)
-    vectors = _vectors(spark, data_dir, root, with_text=True)
-    rows = _labelled(spark, data_dir, vectors, classes)
-    image_model = _fit(rows, "image_features", classes)
-    text_model = _fit(rows.filter(F.col("has_text")), "features", classes)
-    with_text = _score(text_model, vectors.filter(F.col("has_text")), "features", classes) \
-        .withColumn("model", F.lit("image_text"))
-    without = _score(image_model, vectors.filter(~F.col("has_text")), "image_features", classes) \
-        .withColumn("model", F.lit("image_only"))
-    cols = ["path", "model", "probabilities", "class_index", "class_name"]
-    return with_text.select(*cols).unionByName(without.select(*cols))
-
-
-def image_batch_prediction(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Decode, featurise, classify and label every image file; unreadable files become error rows."""
-    root = work or run_dir(spark, "image_batch_prediction")
-    classes = class_list(spark, data_dir)
-    vectors = _vectors(spark, data_dir, root, with_text=False)
-    model = _fit(_labelled(spark, data_dir, vectors, classes), "image_features", classes)
-    CL.save_with_classes(spark, model, classes, f"{root}/image_model")
-    saved, saved_classes = CL.load_with_classes(spark, f"{root}/image_model")
-    scored = _score(saved, vectors, "image_features", saved_classes).select(
-        "path", "class_index", "class_name", "probabilities")
-    errors = spark.read.parquet(f"{root}/raw").filter(F.col("error").isNotNull()).select("path", "error")
-    return scored.withColumn("error", F.lit(None).cast("string")).unionByName(
-        errors, allowMissingColumns=True).select("path", "class_index", "class_name", "probabilities", "error")
-
-
-def raw_pixel_prediction(spark: SparkSession, data_dir: str, width: int = 2082) -> DataFrame:
-    """The raw-pixel path: 48 x 48 RGB pixels cut to 2,082 values, classified and named."""
-    classes = class_list(spark, data_dir)
-    pix = decode_and_featurise(read_table(spark, data_dir, "fundus_images"), ("pixels",), decodable_only=True)
-    vectors = pix.select("path", file_name("path").alias("filename"),
-                         fit_length(F.col("pixels"), width).alias("pixel_features"))
-    model = _fit(_labelled(spark, data_dir, vectors, classes), "pixel_features", classes)
-    return _score(model, vectors, "pixel_features", classes).select(
-        "path", "probabilities", "class_index", "class_name")
+def image_batch_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every photo in the folder; unreadable files become error rows."""
+    return predict_photos(read_table(spark, data_dir, "fundus_images"), saved_classifier(spark, data_dir),
+                          read_table(spark, data_dir, "class_names"))
 
 
-def train_image_model(spark: SparkSession, data_dir: str, model_dir: str, embedder=None) -> None:
-    """Fit the CNN scaler and the image-only classifier on the fundus images; save both."""
-    classes = class_list(spark, data_dir)
-    vectors = _vectors(spark, data_dir, model_dir, with_text=False, embedder=embedder)
-    model = _fit(_labelled(spark, data_dir, vectors, classes), "image_features", classes)
-    CL.save_with_classes(spark, model, classes, f"{model_dir}/image_model")
+def raw_pixel_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-pixel path: 48 x 48 RGB pixels, cut to as many values as the image-only model takes, classified and named."""
+    (layer,) = IMM.saved_layers(read_table(spark, data_dir, "model_units"), "image")
+    model = Classified(PhotoPixels(len(layer.weights)), layer)
+    found = predict_photos(read_table(spark, data_dir, "fundus_images"), model, read_table(spark, data_dir, "class_names"))
+    return found.where("error IS NULL").select("path", "probabilities", "class_index", "class_name")
 
 
 def prediction_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -139,8 +99,8 @@ def prediction_stream(spark: SparkSession, data_dir: str, work: str | None = Non
     from vitreo.streaming import prediction_streams as PS
 
     root = work or run_dir(spark, "prediction_stream")
-    train_image_model(spark, data_dir, f"{root}/model")
     stream = PS.prediction_request_stream(spark, table_path(data_dir, "prediction_requests"))
-    q = PS.run_prediction_stream(stream, f"{root}/model", f"{root}/out", f"{root}/checkpoint")
+    q = PS.run_prediction_stream(stream, saved_classifier(spark, data_dir), read_table(spark, data_dir, "class_names"),
+                                 f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return PS.read_predictions(spark, f"{root}/out")

@@ -43,7 +43,7 @@ def keyword_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = keyword_rows(spark, data_dir)
     model = K.fit_word_vectors(rows)
     model.write().overwrite().save(f"{out}/model")
-    vectors = K.text_vectors(rows, model)
+    vectors = K.text_vectors(rows, K.word_table(model))
     rows.select("id", "filename", "loaded_at", "keywords").join(vectors, "keywords", "left").drop("keywords") \
         .write.mode("overwrite").parquet(f"{out}/row_vectors")
     return K.vocabulary(rows, model)

@@ -1,8 +1,7 @@
 """Stream of prediction uploads: store each image under its safe key and emit its class or an error.
 
 Every micro-batch is written into folders named after its batch id (overwrite mode), so a
-replayed batch replaces its output. The classifier, its class order and the CNN scaler are
-loaded from where the training job saved them.
+replayed batch replaces its output. The caller passes the classifier and the table of class names.
 """
 
 from __future__ import annotations
@@ -10,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitreo.functions.cnn import RandomFeatureEmbedder
 from vitreo.functions.keys import safe_name
-from vitreo.operators import classifiers as CL
-from vitreo.operators import image_models as IMM
+from vitreo.functions.networks import Classified
+from vitreo.operators.image_models import photo_vectors, with_class
 from vitreo.sources.tables import PREDICTION_REQUEST_SCHEMA
 
 OUTPUT_COLUMNS = ["request_id", "requested_at", "key", "needs_model", "class_index", "class_name", "probabilities",
@@ -29,7 +27,7 @@ def prediction_request_stream(spark: SparkSession, folder: str, glob: str = "*.p
     return reader.parquet(folder)
 
 
-def score_uploads(batch: DataFrame, model, classes: list[str], scaler: DataFrame, embedder) -> DataFrame:
+def score_uploads(batch: DataFrame, model: Classified, classes: DataFrame) -> DataFrame:
     """Class prediction of each upload that needs one; an error row for uploads without an image.
 
     An upload needs a model prediction when it has an image and no diagnosis text (NULL or
@@ -43,25 +41,16 @@ def score_uploads(batch: DataFrame, model, classes: list[str], scaler: DataFrame
     # Retried posts repeat a request exactly: score each request once.
     files = keyed.filter("needs_model").select(F.col("request_id").alias("path"), F.col("image").alias("content")) \
         .dropDuplicates(["path"])
-    feats = IMM.image_features(files, embedder)
-    vectors = IMM.feature_vectors(feats, scaler)
-    scored = CL.score(model, vectors.withColumn("embedding", F.col("image_features")), classes) \
-        .select(F.col("path").alias("request_id"), "class_index", "class_name", "probabilities")
-    errors = feats.filter(F.col("error").isNotNull()).select(F.col("path").alias("request_id"), "error")
-    results = scored.withColumn("error", F.lit(None).cast("string")).unionByName(errors, allowMissingColumns=True)
+    results = with_class(photo_vectors(files, model).withColumnRenamed("vector", "probabilities"), classes) \
+        .withColumnRenamed("path", "request_id")
     meta = keyed.select("request_id", "requested_at", "key", "has_image", "needs_model").dropDuplicates(["request_id"])
     out = meta.join(results, "request_id", "left").withColumn(
         "error", F.when(~F.col("has_image"), F.lit("image_missing")).otherwise(F.col("error")))
     return out.select(*OUTPUT_COLUMNS)
 
 
-def run_prediction_stream(stream: DataFrame, model_dir: str, out_root: str, checkpoint: str,
-                          embedder=None, available_now: bool = True):
-    spark = stream.sparkSession
-    model, classes = CL.load_with_classes(spark, f"{model_dir}/image_model")
-    scaler = spark.read.parquet(f"{model_dir}/scaler")
-    net = embedder or RandomFeatureEmbedder()
-
+def run_prediction_stream(stream: DataFrame, model: Classified, classes: DataFrame, out_root: str, checkpoint: str,
+                          available_now: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -70,7 +59,7 @@ def run_prediction_stream(stream: DataFrame, model_dir: str, out_root: str, chec
             store = batch.filter(ok).withColumn("key", safe_name("upload_name")).filter(F.col("key") != "")
             store.select("key", "request_id", "requested_at", F.col("image").alias("content")) \
                 .write.mode("overwrite").parquet(f"{out_root}/images/batch={batch_id}")
-            score_uploads(batch, model, classes, scaler, net).write.mode("overwrite") \
+            score_uploads(batch, model, classes).write.mode("overwrite") \
                 .parquet(f"{out_root}/predictions/batch={batch_id}")
         finally:
             batch.unpersist()

@@ -31,6 +31,8 @@ def latest_exam_rows(rows: DataFrame) -> DataFrame:
 class CurrentExamTable:
     """A bucketed Parquet table of current exam rows under ``path``."""
 
+    schema = EXAM_RECORD_SCHEMA
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -45,17 +47,21 @@ class CurrentExamTable:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def _stored(self) -> DataFrame:
-        schema = T.StructType([*EXAM_RECORD_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
+        schema = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
-            return self.spark.createDataFrame([], EXAM_RECORD_SCHEMA)
-        return self._stored().select(*EXAM_COLUMNS)
+            return self.spark.createDataFrame([], self.schema)
+        return self._stored().drop(BUCKET)
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:
-        """Current rows of some buckets, with their bucket."""
-        return self._stored().filter(F.col(BUCKET).isin(buckets))
+        """Stored exam rows of some buckets, with their bucket."""
+        return self._stored().filter(F.col(BUCKET).isin(buckets)).select(*EXAM_COLUMNS, BUCKET)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """What the table keeps of stored and new rows together."""
+        return latest_per_key(rows, KEY, [*EXAM_COLUMNS, BUCKET])
 
     def merge(self, batch: DataFrame) -> list[int]:
         """Apply one load batch; applying the same batch again leaves the table unchanged.
@@ -67,9 +73,8 @@ class CurrentExamTable:
         if not touched:
             return []
         rows = self.read_buckets(touched).unionByName(incoming) if self.exists() else incoming
-        merged = latest_per_key(rows, KEY, [*EXAM_COLUMNS, BUCKET])
         # Cut the lineage to the files about to be replaced before overwriting their buckets.
-        merged = merged.checkpoint(eager=True)
+        merged = self.combine(rows).checkpoint(eager=True)
         # "rebalance" keeps a small bucket in one file and gives a large one several writers.
         (merged.hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))

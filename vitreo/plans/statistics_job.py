@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitreo.functions.cohort import FLAGS
 from vitreo.operators import cohort as C
+from vitreo.operators.history import DETAILS, ExamHistory
 from vitreo.operators.incremental import apply_batch
 from vitreo.operators.upsert import CurrentExamTable
 from vitreo.plans.cohort_reports import typed_exams_sql
@@ -168,6 +169,13 @@ def exam_upsert(spark: SparkSession, data_dir: str, work_root: str | None = None
     return table.read()
 
 
+def exam_version_history(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Write every version of each eye's exam row with its period of validity; list the versions and what each changed."""
+    history = ExamHistory(spark, f"{work_root or run_dir(spark, 'exam_history')}/versions")
+    history.merge(read_table(spark, data_dir, "exam_records"))
+    return history.read().select("id", "filename", "version", "valid_from", "valid_to", "changed")
+
+
 def _summary_sql(source: str) -> str:
     typed_sql = typed_exams_sql(source)
     totals = ", ".join(f"CAST(SUM(dx_{f}) AS BIGINT) AS total_{f}" for f in FLAGS)
@@ -199,3 +207,15 @@ CURRENT_EXAMS_SQL = """SELECT * EXCLUDE (rn) FROM (
 EXAM_UPSERT_SQL = CURRENT_EXAMS_SQL
 
 COHORT_SUMMARY_INCREMENTAL_SQL = _summary_sql(f"({CURRENT_EXAMS_SQL})")
+
+_CHANGES_SQL = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in DETAILS)
+
+EXAM_VERSION_HISTORY_SQL = f"""WITH rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, filename, loaded_at
+                                 ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in DETAILS)}) AS rn
+    FROM exam_records WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT id, filename, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from,
+  lead(loaded_at) OVER w AS valid_to,
+  CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter([{_CHANGES_SQL}], lambda c: c IS NOT NULL) END AS changed
+FROM rows WINDOW w AS (PARTITION BY id, filename ORDER BY loaded_at)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitreo.functions.cohort import eye_side
 from vitreo.operators import cohort as C
+from vitreo.operators.analysis import variance_analysis
 from vitreo.operators.label_list import parse_label_list as _parse_label_list
 from vitreo.operators.profile import profile_columns
 from vitreo.session import run_dir
@@ -450,3 +451,8 @@ LATE_ARRIVALS_BY_MONTH_SQL = """SELECT strftime(loaded_at AT TIME ZONE 'UTC', '%
   CAST(COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(exam_time) > 604800000000) AS BIGINT) AS late_rows,
   COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(exam_time) > 604800000000) / COUNT(*) AS late_share
 FROM exam_records GROUP BY 1"""
+
+
+def diagnosis_count_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis of variance: does the average number of diagnoses differ between the age bands?"""
+    return variance_analysis(typed(spark, data_dir), "label_count", "age_group")

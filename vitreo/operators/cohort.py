@@ -135,7 +135,7 @@ def cohort_size(raw: DataFrame) -> DataFrame:
     """Rows, distinct ids (NULL counted as one value when present) and NULL-id rows."""
     return raw.agg(
         F.count(F.lit(1)).alias("row_count"),
-        (F.count_distinct("id") + F.max(F.col("id").isNull().cast("long"))).alias("patient_count"),
+        (F.count_distinct("id") + F.coalesce(F.max(F.col("id").isNull().cast("long")), F.lit(0))).alias("patient_count"),
         F.count_if(F.col("id").isNull()).alias("null_id_rows"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from vitreo.operators import classifiers as CL
 from vitreo.operators import keywords as K
 from vitreo.operators.cohort import latest_per_key
 from vitreo.operators.embeddings import usable
+from vitreo.operators.importances import exchange_losses, exchanged_values
 from vitreo.session import run_dir
 from vitreo.sources.tables import class_list, read_table
 
@@ -69,6 +72,21 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "position int, importance double")
 
 
+def permutation_importances(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How much each kind of classifier loses when one embedding position is exchanged among the test rows.
+
+    The models are those saved in ``model_dir``; without it, they are trained first.
+    """
+    models = model_dir or run_dir(spark, "classifiers")
+    if not model_dir:
+        train_classifiers(spark, data_dir, models)
+    split, _ = _eligible(spark, data_dir)
+    test = exchanged_values(split.where("is_test").select("filename", "label", "embedding"), "embedding", "filename").checkpoint()
+    parts = [exchange_losses(test, CL.load_with_classes(spark, f"{models}/{kind}")[0]).select(
+        F.lit(kind).alias("model_kind"), "position", "accuracy", "importance") for kind in CL.MODEL_KINDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _image_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per image file name: the Word2Vec text vector of its latest-loaded exam row's own-eye keywords."""
     exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())

@@ -15,6 +15,7 @@ from vitreo.sources.submission_log import SubmissionSink
 from vitreo.sources.tables import table_path
 from vitreo.streaming import exam_streams as ES
 from vitreo.streaming import image_streams as IS
+from vitreo.streaming import patient_streams as PS
 from vitreo.streaming import submission_streams as SS
 
 DEFAULT_CODE = "7340"
@@ -38,6 +39,15 @@ def exam_daily_arrivals(spark: SparkSession, data_dir: str, work: str | None = N
     return spark.read.parquet(f"{root}/daily")
 
 
+def patient_totals_by_load_day(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Patient-grain diagnosis totals per age group at the end of each load day, corrections replacing old rows."""
+    root = work or run_dir(spark, "patient_totals")
+    q = PS.run_patient_totals(ES.exam_stream(spark, table_path(data_dir, "exam_records")), f"{root}/changes",
+                              f"{root}/checkpoint")
+    q.awaitTermination()
+    return PS.patient_totals(spark, f"{root}/changes")
+
+
 def submission_stream(spark: SparkSession, data_dir: str, code: str = DEFAULT_CODE, work: str | None = None) -> DataFrame:
     """The submission job over the submission stream; returns the appended log."""
     root = work or run_dir(spark, "submission_stream")

@@ -7,7 +7,10 @@ per exam.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitreo.operators.cohort import CODES, DX
+from vitreo.session import ship_package
 
 PHRASE_SEPARATORS = "[,，]"
 TERM_SEPARATORS = r"[^\p{L}\p{Nd}]+"
@@ -76,29 +80,82 @@ def keyword_tfidf(rows: DataFrame) -> DataFrame:
                       (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
-def fit_word_vectors(rows: DataFrame, vector_size: int = 100, min_count: int = 5, seed: int = 42,
-                     partitions: int = 4, max_iter: int = 20):
-    """Word2Vec over the keyword sentences (one per row with keywords, repeats included).
+def word_pairs(texts: DataFrame, reach: int) -> DataFrame:
+    """``(term, other, times)``: how often two terms stand at most ``reach`` places apart; both orders are listed.
 
-    Keyword sentences are a few words per exam, so a handful of training partitions keeps
-    the averaged model sharp; more partitions trade vector quality for speed.
+    ``texts`` has ``tokens`` and ``rows``, the number of sentences with these tokens. A term is its own neighbour, so that
+    terms which often stand together become alike themselves, besides having like neighbours.
     """
-    sentences = rows.filter(F.col("keywords").isNotNull()).select(terms("keywords").alias("tokens"))
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="tokens",
-                   outputCol="w2v", numPartitions=partitions, maxIter=max_iter)
-    return w2v.fit(sentences)
+    pieces = F.transform("tokens", lambda t, i: F.struct(t.alias("term"), F.slice(
+        "tokens", F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)) + reach + 1).alias("others")))
+    return (texts.select("rows", F.explode(pieces).alias("p")).select("rows", "p.term", F.explode("p.others").alias("other"))
+            .groupBy("term", "other").agg(F.sum("rows").alias("times")))
+
+
+def multiply(gains: DataFrame, factors: DataFrame) -> DataFrame:
+    """``(term, vector)``: for each term the sum of its neighbours' vectors, each times the pair's ``gain``."""
+    return gains.join(factors.select(F.col("term").alias("other"), "vector"), "other").groupBy("term").agg(
+        Summarizer.sum(F.col("vector"), F.col("gain")).alias("vector"))
 
 
-def word_table(model) -> DataFrame:
-    """(term, vector) of a fitted Word2Vec model."""
-    return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
+def orthonormal(factors: DataFrame, size: int) -> DataFrame:
+    """The vectors changed so that their ``size`` columns have length 1 and are at right angles.
+
+    Only the columns' products with each other, ``size`` times ``size`` numbers, reach Spark's driver.
+    """
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = np.stack(batch["vector"].to_numpy())
+            yield pd.DataFrame({"products": [(x.T @ x).ravel()]})
 
+    ship_package(factors.sparkSession)
+    arrays = factors.select("term", vector_to_array("vector").alias("vector"))
+    found = arrays.select("vector").mapInPandas(products, "products array<double>").agg(
+        Summarizer.sum(array_to_vector("products"))).first()[0]
+    lengths, directions = np.linalg.eigh(found.toArray().reshape(size, size))
+    usable = lengths > lengths.max() * 1e-10  # a small vocabulary has fewer directions than columns
+    turn = np.where(usable, directions / np.sqrt(np.where(usable, lengths, 1)), 0)
 
-def vocabulary(rows: DataFrame, model) -> DataFrame:
-    """(term, occurrences, vector) for every vocabulary term."""
-    occ = rows.filter(F.col("keywords").isNotNull()).select(F.explode(terms("keywords")).alias("term")) \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
-    return word_table(model).join(occ, "term").select("term", "occurrences", "vector")
+    def turned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(vector=list(np.stack(batch["vector"].to_numpy()) @ turn))
+
+    return arrays.mapInPandas(turned, "term string, vector array<double>").select("term", array_to_vector("vector").alias("vector"))
+
+
+def fit_word_vectors(rows: DataFrame, vector_size: int = 100, min_count: int = 5, seed: int = 42, reach: int = 5,
+                     rounds: int = 3) -> DataFrame:
+    """``(term, occurrences, vector)`` of every term of the keyword sentences that occurs ``min_count`` times.
+
+    Counts of neighbouring terms become positive pointwise mutual information: how much more often two
+    terms meet than by chance. That table is factorised from random signs: each of the ``rounds`` multiplies it with
+    them and brings them closer to its main directions, and the vectors are its coordinates along these. Every
+    round is a join and a sum, whose tasks follow the data. Equal sentences are counted as one row first.
+    """
+    texts = rows.where("keywords IS NOT NULL").groupBy("keywords").agg(F.count("*").alias("rows")).select(
+        terms("keywords").alias("tokens"), "rows")
+    known = texts.select(F.explode("tokens").alias("term"), "rows").groupBy("term").agg(
+        F.sum("rows").alias("occurrences")).where(F.col("occurrences") >= min_count).checkpoint()
+    pairs = word_pairs(texts, reach).join(known.select("term"), "term").join(
+        known.select(F.col("term").alias("other")), "other").checkpoint()
+    sums = pairs.groupBy("term").agg(F.sum("times").alias("all_times"))
+    every = float(pairs.agg(F.sum("times")).first()[0] or 0)
+    gain = F.log(F.col("times") * every / F.col("all_times") / F.col("other_times"))
+    gains = pairs.join(sums, "term").join(
+        sums.select(F.col("term").alias("other"), F.col("all_times").alias("other_times")), "other").select(
+        "term", "other", gain.alias("gain")).where("gain > 0").checkpoint()
+    none = F.array_repeat(F.lit(0.0), vector_size)  # for a term that meets all others as often as by chance
+    if gains.isEmpty():
+        return known.withColumn("vector", none)
+    signs = F.transform(F.sequence(F.lit(1), F.lit(vector_size)), lambda i: F.pmod(
+        F.xxhash64(F.lit(seed), F.col("term"), i), F.lit(2)) * 2.0 - 1)
+    vectors = known.select("term", array_to_vector(signs).alias("vector"))
+    for _ in range(rounds):
+        vectors = orthonormal(multiply(gains, vectors).checkpoint(), vector_size)
+    vectors = multiply(gains, vectors)
+    return known.join(vectors, "term", "left").select(
+        "term", "occurrences", F.coalesce(vector_to_array("vector"), none).alias("vector"))
 
 
 def text_vectors(texts: DataFrame, words: DataFrame) -> DataFrame:

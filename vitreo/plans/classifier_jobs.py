@@ -87,19 +87,18 @@ def permutation_importances(spark: SparkSession, data_dir: str, model_dir: str |
     return reduce(DataFrame.unionByName, parts)
 
 
-def _image_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per image file name: the Word2Vec text vector of its latest-loaded exam row's own-eye keywords."""
+def _image_text_vectors(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    """Per image file name: the text vector of its latest-loaded exam row's own-eye keywords."""
     exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())
     latest = latest_per_key(exams.filter(F.col("filename").isNotNull()), ["filename"], ["keywords"])
-    model = K.fit_word_vectors(exams)
-    vectors = K.text_vectors(latest, K.word_table(model))
-    return latest.join(vectors, "keywords", "left").select("filename", "text_vector"), model.getVectorSize()
+    vectors = K.text_vectors(latest, K.fit_word_vectors(exams, size).checkpoint())
+    return latest.join(vectors, "keywords", "left").select("filename", "text_vector")
 
 
-def text_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_ablation(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Multinomial logistic regression with and without the keyword text vector, on one patient split."""
     split, classes = _eligible(spark, data_dir)
-    text, size = _image_text_vectors(spark, data_dir)
+    text = _image_text_vectors(spark, data_dir, size)
     zeros = F.array_repeat(F.lit(0.0), size)
     rows = split.join(text, "filename", "left").withColumn("text_vector", F.coalesce("text_vector", zeros)).cache()
     results = []

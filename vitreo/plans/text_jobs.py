@@ -39,14 +39,14 @@ def keyword_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     of the row's in-vocabulary term vectors) is written beside the model for the
     image-plus-text classifier.
     """
-    out = out_dir or run_dir(spark, "keyword_word2vec")
+    out = out_dir or run_dir(spark, "keyword_vectors")
     rows = keyword_rows(spark, data_dir)
-    model = K.fit_word_vectors(rows)
-    model.write().overwrite().save(f"{out}/model")
-    vectors = K.text_vectors(rows, K.word_table(model))
+    K.fit_word_vectors(rows).write.mode("overwrite").parquet(f"{out}/model")
+    words = spark.read.parquet(f"{out}/model")
+    vectors = K.text_vectors(rows, words)
     rows.select("id", "filename", "loaded_at", "keywords").join(vectors, "keywords", "left").drop("keywords") \
         .write.mode("overwrite").parquet(f"{out}/row_vectors")
-    return K.vocabulary(rows, model)
+    return words
 
 
 _PHRASES_SQL = """WITH r AS (

@@ -1,15 +1,18 @@
 """The document operators against brute force and the tokenizer library. All texts are made up."""
 
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitreo.llm.chunk_dedup import shared_chunks
 from vitreo.llm.chunk_encoding import encode_documents
 from vitreo.llm.license_scan import license_scan
-from vitreo.llm.repeats import repeated_spans
+from vitreo.llm.repeats import common_strings, repeated_spans, stretches
 from vitreo.llm.simhash import simhash_groups
 from vitreo.llm.token_counts import token_counts
 
@@ -52,11 +55,34 @@ def test_repeated_spans_equal_brute_force(odd_docs):
         assert spans[key] == list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def test_repeated_spans_are_the_same_for_common_keys(odd_docs):
-    usual, common = ({r.doc_id: r.spans for r in repeated_spans(odd_docs, 50, most=m).collect()} for m in (1000, 1))
+def test_repeated_spans_are_the_same_for_common_strings(odd_docs):
+    usual, common = ({r.doc_id: r.spans for r in repeated_spans(odd_docs, 50, sample=m).collect()} for m in (0, 1000))
     assert usual == common and any(usual.values())
 
 
+def test_a_common_line_brings_few_different_texts_together(spark):
+    """Made up: one line in every document, with other words around it."""
+    line = "This line stands in every one of the documents, word for word, and more than once."
+    draw = random.Random(9)
+    words = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)] for _ in range(500)]
+    texts = [" ".join(w[:10]) + line + " ".join(w[10:]) for w in words]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def most_under_a_key(common):
+        keys = defaultdict(set)
+        for text in texts:
+            found, digests, _, _ = stretches(text.encode(), 50, common)
+            for key, digest in zip(found.tolist(), digests.tolist()):
+                keys[key].add(digest)
+        return max(map(len, keys.values()))
+
+    table = common_strings(docs.select(F.col("doc_id").alias("id"), "text"), 1000)
+    # The line with one or two more letters may be common as well: so many endings exist, however many documents there are.
+    assert most_under_a_key(table) < 250 and most_under_a_key(np.zeros_like(table)) > 400
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in repeated_spans(docs, 50).collect()}
+    assert found.pop(0) == [] and all(len(s) == 1 and s[0][1] - s[0][0] >= len(line) for s in found.values())
+
+
 def test_passages_with_nearly_equal_digests_stay(spark):
     # Made up: both hold one rare string, and their digests agree in the upper five bytes.
     texts = ["umafzhknyvgwcnppuecyfqwq00000000000000002039871048", "umafzhknyvgwcnppuecyfqwq00000000000000010689945209"]

@@ -5,9 +5,11 @@ hash of the short strings in it, so equal windows have equal keys wherever they
 Neighbouring windows with one key form a stretch. Comparing stretches by digest settles
 nearly all text without moving it: a copy of a stretch repeats its first document in full.
 Where stretches with one key differ, at the ends of repeated passages, their texts meet in
-a run-length compressed Burrows-Wheeler index that tells which windows they share. A key that
-very many different stretches have, as a common line gives them, would make that index grow with the
-corpus; their windows are compared one by one by digest instead.
+a run-length compressed Burrows-Wheeler index that tells which windows they share. Were the string behind a key
+common, such as a part of a line that a third of the documents hold, all the different texts around it would
+meet there. So common strings, known from a sample, count as larger than all others: a window that reaches
+beyond the common line takes its key from the rare strings there, and those inside it are alike. The sample decides only where texts meet,
+never what is found.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ SHORT = 24
 KEPT = 5  # bytes of a key that are compared; keys that agree in them only cost a look at the texts
 LONGEST = 64  # windows in a stretch at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
+SLOT_BITS = 20  # the table of common strings has an entry for each value of a hash's highest bits
+SHARE = 0.001  # of the sampled documents, from which on a string is common
 
 
-def window_keys(raw: bytes, length: int) -> np.ndarray:
-    """The key of the window that starts at each byte: the smallest hash of the strings in it."""
+def string_hashes(raw: bytes) -> np.ndarray:
+    """A hash of the string of ``SHORT`` bytes that starts at each byte."""
     eight = np.frombuffer(raw, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         eight = eight[:-width] | eight[width:] << np.uint64(8 * width)
@@ -40,6 +44,39 @@ def window_keys(raw: bytes, length: int) -> np.ndarray:
     for at in range(0, SHORT, 8):
         hashes = (hashes + eight[at:at + strings]) * MIX
         hashes ^= hashes >> np.uint64(31)
+    return hashes
+
+
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def common_strings(texts: DataFrame, sample: int) -> np.ndarray:
+    """A table that holds 1 at the hashes of strings that many of about ``sample`` documents have, else 0."""
+    count = texts.count()
+    chosen = F.pmod(F.xxhash64(F.lit(SHORT), "id"), F.lit(1_000_003)) < F.lit(sample * 1_000_003 // max(count, 1))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, documents = np.zeros(1 << SLOT_BITS, np.int32), 0
+        for batch in batches:
+            for text in batch.column(0):
+                if len(raw := text.as_py().encode()) >= SHORT:
+                    seen[np.unique(slots(string_hashes(raw)))] += 1
+                    documents += 1
+        yield pa.record_batch([pa.array(np.flatnonzero(seen > max(1, SHARE * documents)), pa.int32())], ["slot"])
+
+    # The sample has one size whatever the corpus, so one task takes it.
+    rows = map_batches(texts.where(chosen).select("text").coalesce(1), find, "slot int").toPandas() if sample else []
+    table = np.zeros(1 << SLOT_BITS, np.uint8)
+    if len(rows):
+        table[rows["slot"]] = 1
+    return table
+
+
+def window_keys(raw: bytes, length: int, common: np.ndarray) -> np.ndarray:
+    """The key of the window that starts at each byte: the smallest hash of the strings in it, common ones last."""
+    hashes = string_hashes(raw)
+    hashes = hashes >> np.uint64(1) | common[slots(hashes)].astype(np.uint64) << np.uint64(63)
     width, strings = 1, length - SHORT + 1
     while 2 * width <= strings:
         hashes, width = np.minimum(hashes[:-width], hashes[width:]), 2 * width
@@ -48,9 +85,9 @@ def window_keys(raw: bytes, length: int) -> np.ndarray:
     return hashes * MIX  # smallest values are uneven; this spreads them
 
 
-def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(raw: bytes, length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Key, digest, first window and number of windows of each stretch of a text."""
-    keys = window_keys(raw, length)
+    keys = window_keys(raw, length, common)
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     counts = np.diff(np.r_[starts, len(keys)])
     if counts.max() > LONGEST:  # periodic text
@@ -139,17 +176,17 @@ def earliest_windows(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarr
         group = index.group(index.back(ends[group], byte) - 1)
 
 
-def repeated_windows(docs: DataFrame, length: int, most: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int, common: np.ndarray) -> DataFrame:
     """``(id, start, windows)``: runs of windows of the texts that a smaller id also holds.
 
-    Stretches to be compared further have a ``key`` as well; it is ``common`` if over ``most`` of them have it.
+    Stretches to be compared further have a ``key`` as well.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            found = [(i, *stretches(raw, length)) for i, t in zip(ids, batch.column(1))
+            found = [(i, *stretches(raw, length, common)) for i, t in zip(ids, batch.column(1))
                      if len(raw := t.as_py().encode()) >= length]
             if not found:
                 continue
@@ -180,14 +217,13 @@ def repeated_windows(docs: DataFrame, length: int, most: int) -> DataFrame:
         copy = ids > np.repeat(ids[first], np.diff(np.r_[first, len(ids)]))
         texts = np.add.reduceat(new_text, np.flatnonzero(new_key)) if len(keys) else np.array([], int)
         unsettled = ~copy & np.repeat(texts > 1, np.diff(np.r_[np.flatnonzero(new_key), len(ids)]))
-        common = np.repeat(texts > most, np.diff(np.r_[np.flatnonzero(new_key), len(ids)]))
         kept = np.flatnonzero(copy | unsettled)
         return pa.table({"id": ids[kept], "start": column("starts", np.int32)[order][kept],
                          "windows": column("counts", np.uint8)[order][kept].astype(np.int32),
-                         "key": pa.array(keys[kept].view(np.int64), mask=copy[kept]), "common": common[kept]})
+                         "key": pa.array(keys[kept].view(np.int64), mask=copy[kept])})
 
     parts = map_batches(docs, cut, "bucket int, keys binary, digests binary, ids binary, starts binary, counts binary")
-    return map_groups(parts, "bucket", compare, "id long, start int, windows int, key long, common boolean")
+    return map_groups(parts, "bucket", compare, "id long, start int, windows int, key long")
 
 
 def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFrame:
@@ -200,22 +236,11 @@ def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFr
             for i, text, parts in zip(*batch.columns):
                 raw = text.as_py().encode() if parts.is_valid else b""
                 rows += [(i.as_py(), p["start"], p["key"], raw[p["start"]:p["start"] + p["windows"] + length - 1])
-                         for p in parts.as_py() or () if not p["common"]]
+                         for p in parts.as_py() or ()]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("id", "start", "key", "part"), r)) for r in rows],
                 pa.schema([("id", pa.int64()), ("start", pa.int32()), ("key", pa.int64()), ("part", pa.binary())]))
 
-    def fetch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text, parts in zip(*batch.columns):
-                wanted = [p for p in parts.as_py() or () if p["common"]]
-                if wanted:
-                    raw = text.as_py().encode()
-                    starts = [s for p in wanted for s in range(p["start"], p["start"] + p["windows"])]
-                    digests = [xxhash.xxh3_128_digest(raw[s:s + length]) for s in starts]
-                    yield pa.record_batch([pa.array(digests, pa.binary()), pa.array([i.as_py()] * len(starts), pa.int64()),
-                                           pa.array(starts, pa.int32())], ["digest", "id", "start"])
-
     def match(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids, starts = table.column("id").to_numpy(), table.column("start").to_numpy()
@@ -224,16 +249,11 @@ def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFr
         owners, places = (np.concatenate([f[i] for f in found]) for i in range(2))
         return pa.table({"id": owners, "start": places.astype(np.int32), "windows": np.ones(len(owners), np.int32)})
 
-    lists = unsettled.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "key", "common")).alias("parts"))
+    lists = unsettled.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("parts"))
     texts = docs.join(lists, "id", "left").select("id", "text", "parts")
     parts = map_batches(texts, fetch, "id long, start int, key long, part binary")
-    matched = map_groups(parts.withColumn("bucket", F.pmod("key", F.lit(buckets))), "bucket", match,
-                         "id long, start int, windows int")
-    if unsettled.where("common").isEmpty():
-        return matched
-    single = map_batches(texts, fetch_windows, "digest binary, id long, start int")
-    first = single.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return matched.unionByName(single.join(first, "digest").where("id > first").select("id", "start", F.lit(1).alias("windows")))
+    return map_groups(parts.withColumn("bucket", F.pmod("key", F.lit(buckets))), "bucket", match,
+                      "id long, start int, windows int")
 
 
 def cover(starts: np.ndarray, windows: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -251,20 +271,21 @@ def kept_bytes(raw: bytes, spans: list[dict]) -> bytes:
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
-                   text_column: str = "text", most: int = 1000) -> DataFrame:
+                   text_column: str = "text", sample: int = 4000) -> DataFrame:
     """``(id_column, text, spans)``: each text with the byte runs to remove, as (start, end) pairs.
 
     A byte is in a span if a string of ``length`` bytes (24 at least) that covers it also starts in a document
     with a smaller id; strings are judged on the texts as given. Ids are unique integers. A
     NULL text counts as empty, and texts under ``length`` bytes have no spans. Rows with a
-    NULL id come back without spans and never count as an earlier document. One index takes up to ``most``
-    different stretches with one key.
+    NULL id come back without spans and never count as an earlier document. Common strings are looked for in about
+    ``sample`` documents.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     # Stretches of a few dozen bytes each: the small table that both following steps read.
-    compared = repeated_windows(texts.where("id IS NOT NULL"), length, most).checkpoint()
-    settled = compared.where("key IS NULL").drop("key", "common")
+    known = texts.where("id IS NOT NULL")
+    compared = repeated_windows(known, length, common_strings(known, sample)).checkpoint()
+    settled = compared.where("key IS NULL").drop("key")
     windows = settled.unionByName(shared_windows(texts, compared.where("key IS NOT NULL"), length))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,10 +51,10 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
-def common_strings(texts: DataFrame, sample: int) -> np.ndarray:
-    """A table that holds 1 at the hashes of strings that many of about ``sample`` documents have, else 0."""
+def common_strings(texts: DataFrame, sample: int) -> bytes:
+    """One bit for each slot of the strings' hashes: 1 if many of about ``sample`` documents have it."""
     count = texts.count()
-    chosen = F.pmod(F.xxhash64(F.lit(SHORT), "id"), F.lit(1_000_003)) < F.lit(sample * 1_000_003 // max(count, 1))
+    chosen = F.pmod(F.xxhash64(F.lit(SHORT), "id"), F.lit(1 << 40)) < F.lit((sample << 40) // max(count, sample, 1))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, documents = np.zeros(1 << SLOT_BITS, np.int32), 0
@@ -63,14 +63,11 @@ def common_strings(texts: DataFrame, sample: int) -> np.ndarray:
                 if len(raw := text.as_py().encode()) >= SHORT:
                     seen[np.unique(slots(string_hashes(raw)))] += 1
                     documents += 1
-        yield pa.record_batch([pa.array(np.flatnonzero(seen > max(1, SHARE * documents)), pa.int32())], ["slot"])
+        yield pa.record_batch([pa.array([np.packbits(seen > max(1, SHARE * documents)).tobytes()])], ["bits"])
 
     # The sample has one size whatever the corpus, so one task takes it.
-    rows = map_batches(texts.where(chosen).select("text").coalesce(1), find, "slot int").toPandas() if sample else []
-    table = np.zeros(1 << SLOT_BITS, np.uint8)
-    if len(rows):
-        table[rows["slot"]] = 1
-    return table
+    row = map_batches(texts.where(chosen).select("text").repartition(1), find, "bits binary").first()
+    return row.bits if row else bytes((1 << SLOT_BITS) // 8)
 
 
 def window_keys(raw: bytes, length: int, common: np.ndarray) -> np.ndarray:
@@ -176,7 +173,7 @@ def earliest_windows(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarr
         group = index.group(index.back(ends[group], byte) - 1)
 
 
-def repeated_windows(docs: DataFrame, length: int, common: np.ndarray) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int, common: bytes) -> DataFrame:
     """``(id, start, windows)``: runs of windows of the texts that a smaller id also holds.
 
     Stretches to be compared further have a ``key`` as well.
@@ -184,9 +181,10 @@ def repeated_windows(docs: DataFrame, length: int, common: np.ndarray) -> DataFr
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(np.frombuffer(common, np.uint8))
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            found = [(i, *stretches(raw, length, common)) for i, t in zip(ids, batch.column(1))
+            found = [(i, *stretches(raw, length, table)) for i, t in zip(ids, batch.column(1))
                      if len(raw := t.as_py().encode()) >= length]
             if not found:
                 continue

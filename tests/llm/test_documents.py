@@ -76,7 +76,7 @@ def test_a_common_line_brings_few_different_texts_together(spark):
                 keys[key].add(digest)
         return max(map(len, keys.values()))
 
-    bits = common_strings(docs.select(F.col("doc_id").alias("id"), "text"), 1000)
+    bits = common_strings(docs.select(F.col("doc_id").alias("id"), "text"), 500, 1000)
     table = np.unpackbits(np.frombuffer(bits, np.uint8))
     # The line with one or two more letters may be common as well: so many endings exist, however many documents there are.
     assert most_under_a_key(table) < 250 and most_under_a_key(np.zeros_like(table)) > 400

@@ -31,6 +31,8 @@ KEPT = 5  # bytes of a key that are compared; keys that agree in them only cost
 LONGEST = 64  # windows in a stretch at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SLOT_BITS = 20  # the table of common strings has an entry for each value of a hash's highest bits
+BUCKET_BYTES = 8 << 20  # of text whose stretches are compared together, on average
+INDEX_BYTES = 1 << 20  # of text in one index, on average; an index takes some hundred times as much memory
 SHARE = 0.001  # of the sampled documents, from which on a string is common
 
 
@@ -51,9 +53,8 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
-def common_strings(texts: DataFrame, sample: int) -> bytes:
-    """One bit for each slot of the strings' hashes: 1 if many of about ``sample`` documents have it."""
-    count = texts.count()
+def common_strings(texts: DataFrame, count: int, sample: int) -> bytes:
+    """One bit for each slot of the strings' hashes: 1 if many of about ``sample`` of the ``count`` documents have it."""
     chosen = F.pmod(F.xxhash64(F.lit(SHORT), "id"), F.lit(1 << 40)) < F.lit((sample << 40) // max(count, sample, 1))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +174,11 @@ def earliest_windows(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarr
         group = index.group(index.back(ends[group], byte) - 1)
 
 
-def repeated_windows(docs: DataFrame, length: int, common: bytes) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int, common: bytes, buckets: int) -> DataFrame:
     """``(id, start, windows)``: runs of windows of the texts that a smaller id also holds.
 
     Stretches to be compared further have a ``key`` as well.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(np.frombuffer(common, np.uint8))
         for batch in batches:
@@ -226,7 +225,8 @@ def repeated_windows(docs: DataFrame, length: int, common: bytes) -> DataFrame:
 
 def shared_windows(docs: DataFrame, unsettled: DataFrame, length: int) -> DataFrame:
     """``(id, start, windows)`` of the windows in unsettled stretches that a smaller id also holds."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = unsettled.agg(F.sum(F.col("windows") + (length - 1))).first()[0] or 0
+    buckets = size // INDEX_BYTES + 1
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +282,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     # Stretches of a few dozen bytes each: the small table that both following steps read.
     known = texts.where("id IS NOT NULL")
-    compared = repeated_windows(known, length, common_strings(known, sample)).checkpoint()
+    count, size = known.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    compared = repeated_windows(known, length, common_strings(known, count, sample), size // BUCKET_BYTES + 1).checkpoint()
     settled = compared.where("key IS NULL").drop("key")
     windows = settled.unionByName(shared_windows(texts, compared.where("key IS NOT NULL"), length))
 

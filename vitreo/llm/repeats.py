@@ -98,14 +98,19 @@ def stretches(raw: bytes, length: int, common: np.ndarray) -> tuple[np.ndarray,
     return keys[starts], np.array(digests, np.uint64), starts, counts
 
 
-def packed(columns: dict[str, np.ndarray], pieces: np.ndarray) -> list[pa.Array]:
-    """Each column cut at ``pieces`` into binary values."""
-    arrays = []
-    for values in columns.values():
-        offsets = pa.array((pieces * values.dtype.itemsize).astype(np.int32))
-        arrays.append(pa.Array.from_buffers(pa.binary(), len(pieces) - 1, [None, offsets.buffers()[1], pa.py_buffer(
-            np.ascontiguousarray(values).tobytes())]))
-    return arrays
+def packed(values: np.ndarray, pieces: np.ndarray) -> pa.Array:
+    """Numbers cut at ``pieces`` into binary values: first the lowest byte of each, then the next ones.
+
+    High bytes are mostly zeros, and zeros in a row compress to nothing.
+    """
+    rows = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize)
+    return pa.array([rows[s:e].T.tobytes() for s, e in zip(pieces[:-1].tolist(), pieces[1:].tolist())], pa.binary())
+
+
+def unpacked(pieces: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    """The numbers of each piece."""
+    width = np.dtype(kind).itemsize
+    return [np.frombuffer(p, np.uint8).reshape(width, -1).T.ravel().view(kind) for p in pieces.to_pylist()]
 
 
 class RunLengthIndex:
@@ -193,19 +198,22 @@ def repeated_windows(docs: DataFrame, length: int, common: bytes, buckets: int)
             order = np.argsort(bucket, kind="stable")
             pieces = np.searchsorted(bucket[order], np.arange(buckets + 1))
             short = keys[order].view(np.uint8).reshape(-1, 8)[:, -KEPT:].copy().view(f"V{KEPT}").ravel()
-            columns = {"keys": short, "digests": digests[order], "ids": owners[order],
+            steps, firsts = np.diff(owners[order], prepend=0), pieces[:-1][pieces[:-1] < pieces[1:]]
+            steps[firsts] = owners[order][firsts]  # each piece begins with an id and goes on with the differences
+            columns = {"keys": short, "digests": digests[order], "ids": steps,
                        "starts": starts[order].astype(np.int32), "counts": counts[order].astype(np.uint8)}
-            yield pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), *packed(columns, pieces)],
+            yield pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), *(packed(c, pieces) for c in columns.values())],
                                   ["bucket", *columns])
 
     def compare(table: pa.Table) -> pa.Table:
         def column(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+            return np.concatenate(unpacked(table.column(name), kind))
 
-        short = column("keys", np.uint8).reshape(-1, KEPT)
+        short = column("keys", f"V{KEPT}").view(np.uint8).reshape(-1, KEPT)
         wide = np.zeros((len(short), 8), np.uint8)
         wide[:, :KEPT] = short
-        keys, digests, ids = wide.view(np.uint64).ravel(), column("digests", np.uint64), column("ids", np.int64)
+        keys, digests, ids = wide.view(np.uint64).ravel(), column("digests", "u8"), np.concatenate(
+            [steps.cumsum() for steps in unpacked(table.column("ids"), "i8")])
         order = np.lexsort((ids, digests, keys))
         keys, digests, ids = keys[order], digests[order], ids[order]
         new_key = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.array([], bool)
@@ -215,8 +223,8 @@ def repeated_windows(docs: DataFrame, length: int, common: bytes, buckets: int)
         texts = np.add.reduceat(new_text, np.flatnonzero(new_key)) if len(keys) else np.array([], int)
         unsettled = ~copy & np.repeat(texts > 1, np.diff(np.r_[np.flatnonzero(new_key), len(ids)]))
         kept = np.flatnonzero(copy | unsettled)
-        return pa.table({"id": ids[kept], "start": column("starts", np.int32)[order][kept],
-                         "windows": column("counts", np.uint8)[order][kept].astype(np.int32),
+        return pa.table({"id": ids[kept], "start": column("starts", "i4")[order][kept],
+                         "windows": column("counts", "u1")[order][kept].astype(np.int32),
                          "key": pa.array(keys[kept].view(np.int64), mask=copy[kept])})
 
     parts = map_batches(docs, cut, "bucket int, keys binary, digests binary, ids binary, starts binary, counts binary")

@@ -184,9 +184,10 @@ def repeated_windows(docs: DataFrame, length: int, common: bytes, buckets: int)
 
     Stretches to be compared further have a ``key`` as well.
     """
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(np.frombuffer(common, np.uint8))
-        for batch in batches:
+        for batch in (b.slice(first, 3000) for b in batches for first in range(0, len(b), 3000)):  # bounds the memory
             ids = batch.column(0).to_numpy()
             found = [(i, *stretches(raw, length, table)) for i, t in zip(ids, batch.column(1))
                      if len(raw := t.as_py().encode()) >= length]

@@ -46,6 +46,17 @@ def test_top_k_matches_brute_force_across_blocks(spark):
             assert got[(f"q{i}", rank)][0] == name and abs(got[(f"q{i}", rank)][1] + neg) < 1e-9
 
 
+def hashed_vectors(spark, n, prefix):
+    value = lambda i: F.pow(F.pmod(F.xxhash64("id", F.lit(prefix), i), F.lit(1000)) + 1, F.lit(3)).cast("float")
+    return spark.range(n).select(F.lit("v1").alias("model_version"), F.concat(F.lit(prefix), "id").alias("filename"),
+                                 F.lit(0).alias("cls"), F.transform(F.sequence(F.lit(1), F.lit(128)), value).alias("embedding"))
+
+
+def test_top_k_of_a_class_with_thousands_of_images(spark):
+    found = E.top_k_similar(hashed_vectors(spark, 50, "q"), hashed_vectors(spark, 9000, "c")).collect()
+    assert len(found) == 250 and {r["rank"] for r in found} == {1, 2, 3, 4, 5}
+
+
 def test_scaler_law(spark):
     vecs = RNG.random((30, 128)).astype(np.float32)
     vecs[:, 5] = 0.25

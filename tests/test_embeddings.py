@@ -57,6 +57,12 @@ def test_top_k_of_a_class_with_thousands_of_images(spark):
     assert len(found) == 250 and {r["rank"] for r in found} == {1, 2, 3, 4, 5}
 
 
+def test_unrelated_embeddings_are_no_candidates(spark):
+    rows = hashed_vectors(spark, 3000, "a")
+    copies = rows.where("id < 20").withColumn("filename", F.concat(F.lit("copy_"), "filename"))
+    assert E.alike_candidates(rows.union(copies)).count() == 20
+
+
 def test_scaler_law(spark):
     vecs = RNG.random((30, 128)).astype(np.float32)
     vecs[:, 5] = 0.25

@@ -1,6 +1,7 @@
 """Image decoding and pixel features against hand-computed values and plain-loop definitions."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -142,6 +143,13 @@ def test_bicubic_matches_loops():
     assert np.abs(pixels.resize_bicubic(img, 12, 12) - resize_by_loops(img, 12, cubic, 2)).max() <= 1
 
 
+def test_pixels_of_a_large_photo_take_no_longer_than_reading_it():
+    photo = np.random.default_rng(3).integers(0, 256, (1200, 1000, 3), dtype=np.uint8)
+    start = time.process_time()
+    pixels.pixel_vector(photo)
+    assert time.process_time() - start < 2
+
+
 def test_bilinear_and_tensor():
     img = RNG.integers(0, 256, (6, 9, 3)).astype(float)
     assert np.abs(pixels.resize_bilinear(img, 14, 14)

@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -164,3 +165,10 @@ def test_scoring_with_a_saved_classifier_leaves_it_as_it_was(spark, sf0001, tmp_
     names = [r["name"] for r in read_table(spark, sf0001, "class_names").orderBy("class_index").collect()]
     for r in rows:
         assert abs(sum(r.probabilities) - 1) < 1e-9 and r.class_name == names[int(np.argmax(r.probabilities))] == names[r.class_index]
+
+
+def test_raw_pixels_of_large_photos_take_no_longer_than_reading_them():
+    photos = [np.random.default_rng(i).integers(0, 256, (1000, 1200, 3), dtype=np.uint8) for i in range(2)]
+    start = time.process_time()
+    assert PhotoPixels(2082)(photos).shape == (2, 2082)
+    assert time.process_time() - start < 3

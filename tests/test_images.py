@@ -5,11 +5,12 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import types as T
 
 from pngs import write_png
 from vitreo.functions import pixels
 from vitreo.functions.png import PngError, _unfilter, decode
-from vitreo.operators.images import decode_and_featurise, duplicate_files
+from vitreo.operators.images import decode_and_featurise, duplicate_files, feature_batch
 
 RNG = np.random.default_rng(5)
 
@@ -150,6 +151,15 @@ def test_pixels_of_a_large_photo_take_no_longer_than_reading_it():
     assert time.process_time() - start < 2
 
 
+def test_feature_batch_keeps_values_and_gaps():
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("tensor", T.ArrayType(T.FloatType()))])
+    rows = [{"path": "a", "tensor": np.array([1, 2], np.float32)}, {"path": "b", "tensor": None},
+            {"path": None, "tensor": np.array([3], np.float32)}]
+    assert feature_batch(rows, schema).to_pylist() == [
+        {"path": "a", "tensor": [1, 2]}, {"path": "b", "tensor": None}, {"path": None, "tensor": [3]}]
+    assert feature_batch(rows[1:2], schema).to_pylist() == [{"path": "b", "tensor": None}]
+
+
 def test_bilinear_and_tensor():
     img = RNG.integers(0, 256, (6, 9, 3)).astype(float)
     assert np.abs(pixels.resize_bilinear(img, 14, 14)

@@ -172,3 +172,11 @@ def test_raw_pixels_of_large_photos_take_no_longer_than_reading_them():
     start = time.process_time()
     assert PhotoPixels(2082)(photos).shape == (2, 2082)
     assert time.process_time() - start < 3
+
+
+def test_vectors_are_classified_alike_in_small_batches(spark):
+    layers = [Layer(np.array([[1, 0], [0, 1]], np.float32), np.zeros(2, np.float32)),
+              Layer(np.array([[1, 0], [0, 1], [2, 2]], np.float32), np.zeros(2, np.float32))]
+    rows = spark.createDataFrame([(i, [float(i), 1.0] + [0.5] * (i % 2)) for i in range(7)], "id int, v array<double>").coalesce(1)
+    at_once, by_two = ([r[0] for r in rows.select(class_probabilities("v", layers, batch=n)).collect()] for n in (7, 2))
+    np.testing.assert_allclose(by_two, at_once)

@@ -78,14 +78,18 @@ def photo_vectors(files: DataFrame, model: Callable[[Sequence[np.ndarray]], np.n
         T.StructField("path", T.StringType()), T.StructField("error", T.StringType()), T.StructField("vector", VECTOR)]))
 
 
-def class_probabilities(vectors: str | Column, layers: Sequence[Layer]) -> Column:
-    """Class probabilities of feature vectors; each goes to the classifier in ``layers`` that takes its number of values."""
+def class_probabilities(vectors: str | Column, layers: Sequence[Layer], batch: int = 256) -> Column:
+    """Class probabilities of feature vectors; each goes to the classifier in ``layers`` that takes its number of values.
+
+    ``batch`` vectors are scored together, so that no second copy of all that Spark hands over is made.
+    """
 
     @F.pandas_udf(VECTOR)
     def run(rows: pd.Series) -> pd.Series:
         widths, out = rows.map(len, na_action="ignore").to_numpy(), [None] * len(rows)
         for layer in layers:
-            if len(own := np.flatnonzero(widths == len(layer.weights))):
+            fitting = np.flatnonzero(widths == len(layer.weights))
+            for own in (fitting[i:i + batch] for i in range(0, len(fitting), batch)):
                 for at, chances in zip(own, probabilities(np.stack(rows.iloc[own].to_numpy()), layer)):
                     out[at] = chances
         return pd.Series(out)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from vitreo.operators.keywords import fit_word_vectors
+from vitreo.operators.keywords import file_text_vectors, fit_word_vectors
 from vitreo.plans import text_jobs as tj
 
 
@@ -60,3 +60,26 @@ def test_few_values_still_bring_neighbours_together(spark):
     assert fit_word_vectors(rows.limit(0)).collect() == []
     alone = fit_word_vectors(spark.createDataFrame([("one",)] * 5, "keywords string")).collect()
     assert [(r.term, r.occurrences, r.vector) for r in alone] == [("one", 5, [0.0] * 100)]
+
+
+def test_only_the_files_asked_for_get_vectors_and_none_are_broadcast(spark):
+    """Two made-up texts stand for 600 files, so the joined table is far larger than what it is made from."""
+    names = [f"{i}_left.png" for i in range(600)]
+    exams = spark.createDataFrame([(n, n, "", ("clear lens", "drusen")[i % 2], "", i) for i, n in enumerate(names)],
+                                  "filename string, left_fundus string, right_fundus string, left_keywords string, "
+                                  "right_keywords string, loaded_at int")
+    words = spark.createDataFrame([("lens", [1.0] * 100), ("drusen", [2.0] * 100)], "term string, vector array<double>")
+    files = spark.createDataFrame([(n,) for n in [*names[:400], "unknown.png"]], "filename string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")
+    try:
+        vectors = file_text_vectors(files, exams, words)
+        joined = files.join(vectors, "filename", "left")
+        found = {r.filename: r.text_vector for r in joined.collect()}
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert found == {n: [1.0 + i % 2] * 100 for i, n in enumerate(names[:400])} | {"unknown.png": None}
+    assert vectors.count() == 400
+    assert "BroadcastExchange" not in plan

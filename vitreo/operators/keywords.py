@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitreo.operators.cohort import CODES, DX
-from vitreo.session import ship_package
+from vitreo.functions.cohort import own_keywords
+from vitreo.operators.cohort import CODES, DX, latest_per_key
+from vitreo.session import shared_dir, ship_package
 
 PHRASE_SEPARATORS = "[,，]"
 TERM_SEPARATORS = r"[^\p{L}\p{Nd}]+"
@@ -171,3 +172,16 @@ def text_vectors(texts: DataFrame, words: DataFrame) -> DataFrame:
     means = known.groupBy("keywords").agg(Summarizer.mean(F.col("vector")).alias("v")).select(
         "keywords", vector_to_array("v").alias("text_vector"))
     return distinct.join(means, "keywords", "left")
+
+
+def file_text_vectors(files: DataFrame, exams: DataFrame, words: DataFrame) -> DataFrame:
+    """``(filename, text_vector)`` of each of ``files``: the vector of its latest exam row's own-eye keywords.
+
+    Files without an exam row or a known term are left out. The table is stored, so that Spark knows its true
+    size when it is joined: one short text stands for many files, and each of them gets a whole vector.
+    """
+    shared_dir(exams.sparkSession)  # a local session may have no checkpoint folder yet
+    wanted = exams.join(files.select("filename").distinct(), "filename", "left_semi").withColumn("keywords", own_keywords())
+    latest = latest_per_key(wanted, ["filename"], ["keywords"]).select("filename", "keywords").checkpoint()
+    vectors = text_vectors(latest, words).where("text_vector IS NOT NULL").checkpoint()
+    return latest.join(vectors, "keywords").select("filename", "text_vector").checkpoint()

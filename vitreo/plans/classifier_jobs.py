@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vitreo.functions.cohort import own_keywords
 from vitreo.operators import classifiers as CL
 from vitreo.operators import keywords as K
-from vitreo.operators.cohort import latest_per_key
 from vitreo.operators.embeddings import usable
 from vitreo.operators.importances import exchange_losses, exchanged_values
 from vitreo.session import run_dir
@@ -87,18 +86,12 @@ def permutation_importances(spark: SparkSession, data_dir: str, model_dir: str |
     return reduce(DataFrame.unionByName, parts)
 
 
-def _image_text_vectors(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
-    """Per image file name: the text vector of its latest-loaded exam row's own-eye keywords."""
-    exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())
-    latest = latest_per_key(exams.filter(F.col("filename").isNotNull()), ["filename"], ["keywords"])
-    vectors = K.text_vectors(latest, K.fit_word_vectors(exams, size).checkpoint())
-    return latest.join(vectors, "keywords", "left").select("filename", "text_vector")
-
-
 def text_ablation(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Multinomial logistic regression with and without the keyword text vector, on one patient split."""
     split, classes = _eligible(spark, data_dir)
-    text = _image_text_vectors(spark, data_dir, size)
+    exams = read_table(spark, data_dir, "exam_records")
+    words = K.fit_word_vectors(exams.withColumn("keywords", own_keywords()), size).checkpoint()
+    text = K.file_text_vectors(split, exams, words)
     zeros = F.array_repeat(F.lit(0.0), size)
     rows = split.join(text, "filename", "left").withColumn("text_vector", F.coalesce("text_vector", zeros)).cache()
     results = []

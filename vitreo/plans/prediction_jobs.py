@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitreo.functions.cohort import own_keywords
 from vitreo.functions.networks import Classified, PhotoPixels
 from vitreo.operators import image_models as IMM
 from vitreo.operators import keywords as K
-from vitreo.operators.cohort import latest_per_key
 from vitreo.operators.images import file_name
 from vitreo.session import run_dir
 from vitreo.sources.tables import read_table, table_path
@@ -40,11 +38,9 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text vector of each file's latest exam row, where the saved vocabulary knows a term of its keywords."""
-    exams = read_table(spark, data_dir, "exam_records").withColumn("keywords", own_keywords())
-    latest = latest_per_key(exams.where("filename IS NOT NULL"), ["filename"], ["keywords"])
-    vectors = K.text_vectors(latest, read_table(spark, data_dir, "word_vectors"))
-    return latest.join(vectors, "keywords").where("text_vector IS NOT NULL").select("filename", "text_vector")
+    """The text vector of each photo's latest exam row, where the saved vocabulary knows a term of its keywords."""
+    photos = read_table(spark, data_dir, "fundus_images").select(file_name("path").alias("filename"))
+    return K.file_text_vectors(photos, read_table(spark, data_dir, "exam_records"), read_table(spark, data_dir, "word_vectors"))
 
 
 def image_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,9 @@ def fit_label_models(groups: DataFrame, max_iter: int = 10, parallelism: int = 8
     """
     rows = weighted_rows(groups).select("label", "features", "y", "w")
     usable = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    # The optimiser reads these few rows many times, so each task gets ``task_rows`` of them.
-    data = rows.coalesce(1 + sum(usable.values()) // task_rows).cache()
+    # The optimiser reads these few rows many times, so each task gets ``task_rows`` of them. They are dealt
+    # out anew: merged tasks would do all the grouping before this at once, and hold the memory of every one.
+    data = rows.repartition(1 + sum(usable.values()) // task_rows).cache()
 
     def fit(code: str) -> tuple:
         lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,

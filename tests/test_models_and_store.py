@@ -4,6 +4,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
@@ -168,3 +169,24 @@ def test_risk_models_of_many_sex_texts_and_an_unused_flag(spark):
     report = {r["label"]: r for r in R.model_report(indexed, R.fit_label_models(indexed)).collect()}
     assert len(report) == 8 and report["N"]["rows_used"] == 0 and report["N"]["intercept"] is None
     assert report["N"]["auc"] is None and 0 <= report["D"]["auc"] <= 1
+
+
+def test_no_task_of_a_fit_holds_several_parts_of_the_groups(spark):
+    class Listed(AccumulatorParam):
+        def zero(self, value):
+            return []
+
+        def addInPlace(self, some, others):
+            return some + others
+
+    tasks = spark.sparkContext.accumulator([], Listed())
+
+    def noted(batches):
+        tasks.add([TaskContext.get().taskAttemptId()])
+        yield from batches
+
+    groups = spark.createDataFrame([("N", 20 + i, float(i % 2), 3 + i % 5, 4) for i in range(40)],
+                                   "label string, age int, sex_index double, pos long, neg long")
+    parts = groups.repartition(4)
+    R.fit_label_models(parts.mapInPandas(noted, parts.schema)).collect()
+    assert len(tasks.value) == len(set(tasks.value)) >= 4

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pngs import write_png
@@ -24,6 +25,14 @@ def split_into_files(df, folder, parts, start=0):
             os.path.join(folder, f"part{start + i:03d}"))
 
 
+def test_results_are_one_file_made_by_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    ES._overwrite_sink(f"{tmp_path}/out")(spark.range(0, 40, 1, 4).select("id", task("id").alias("task")), 0)
+    assert len(list((tmp_path / "out").glob("*.parquet"))) == 1
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert found.count() == 40 and found.select("task").distinct().count() == 4
+
+
 def test_exam_totals_restart_counts_repeats_once(spark, sf0001):
     raw = read_table(spark, sf0001, "exam_records")
     src, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")

@@ -33,8 +33,9 @@ def row_fingerprint(columns: list[str]) -> F.Column:
 
 
 def _overwrite_sink(path: str):
+    """Writes each result as one file, after its groups were counted in tasks of their own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(path)
     return write
 
 

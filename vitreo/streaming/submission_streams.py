@@ -45,7 +45,7 @@ def run_daily_stats(stream: DataFrame, out_root: str, code: str, checkpoint: str
         batch.groupBy(day).agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(code_accepted(code)).alias("accepted"),
             F.count_if(~code_accepted(code)).alias("rejected")
-        ).coalesce(1).write.mode("overwrite").parquet(f"{out_root}/counts/batch={batch_id}")
+        ).repartition(1).write.mode("overwrite").parquet(f"{out_root}/counts/batch={batch_id}")
         batch.select(day, "request_id").distinct().write.mode("overwrite").parquet(
             f"{out_root}/requests/batch={batch_id}")
 

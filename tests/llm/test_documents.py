@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from vitreo.llm.chunk_dedup import shared_chunks
 from vitreo.llm.chunk_encoding import encode_documents
+from vitreo.llm.chunks import chunk_places
 from vitreo.llm.license_scan import license_scan
 from vitreo.llm.repeats import common_strings, repeated_spans, stretches
 from vitreo.llm.simhash import simhash_groups
@@ -111,6 +112,14 @@ def test_shared_chunks_find_passages_and_leave_the_first(odd_docs):
     assert all(spans[k] for k in (6, 8, 9, 14))
 
 
+def test_chunks_travel_with_short_digests_that_tell_them_apart(odd_docs):
+    texts = {r.doc_id: (r.text or "").encode() for r in odd_docs.collect()}
+    docs = odd_docs.selectExpr("doc_id AS id", "coalesce(text, '') AS text")
+    chunks = {(bytes(r.digest), texts[r.id][r.start:r.end]) for r in chunk_places(docs, "bigint", 4, 16, 1024).collect()}
+    assert {len(digest) for digest, _ in chunks} == {12}
+    assert len({digest for digest, _ in chunks}) == len(chunks) == len({chunk for _, chunk in chunks})
+
+
 def test_shared_chunks_find_passages_of_fifty_words(spark):
     rng = np.random.default_rng(7)
     words = ["".join(map(chr, rng.integers(97, 123, n))) for n in rng.integers(2, 8, 3000)]

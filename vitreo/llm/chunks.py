@@ -19,6 +19,9 @@ from vitreo.llm.tasks import map_batches
 #: One random 32-bit value for each byte value, the same in every process.
 GEAR = np.random.Generator(np.random.PCG64(20240101)).integers(0, 2**32, 256, np.uint32)
 
+#: Digests make up most of what is shuffled. With 96 bits, a million million chunks meet by chance once in 100,000 corpora.
+DIGEST_BYTES = 12
+
 
 def gear_hash(raw: np.ndarray, window: int) -> np.ndarray:
     """Gear hash of the ``window`` bytes (a power of two, 32 at most) that end at each byte."""
@@ -63,7 +66,7 @@ def chunk_places(docs: DataFrame, kind: str, bits: int, least: int, most: int) -
                 raw = text.as_py().encode()
                 cuts = cut_points(raw, bits, least, most)
                 begins = [0, *cuts[:-1]] if cuts else []
-                digests += [xxhash.xxh3_128_digest(raw[s:e]) for s, e in zip(begins, cuts)]
+                digests += [xxhash.xxh3_128_digest(raw[s:e])[:DIGEST_BYTES] for s, e in zip(begins, cuts)]
                 rows += [row] * len(cuts)
                 starts += begins
                 ends += cuts

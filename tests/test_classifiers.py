@@ -1,5 +1,7 @@
 """Laws of the trained classifiers: one split for all, better than guessing, and settings chosen by their own scores."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from vitreo.operators.classifiers import eligible_rows, load_with_classes
@@ -48,3 +50,27 @@ def test_forest_importances_sum_to_one(spark, sf001):
     found = clj.feature_importances(spark, sf001).collect()
     assert sorted(r.position for r in found) == list(range(128)) and min(r.importance for r in found) >= 0
     assert sum(r.importance for r in found) == pytest.approx(1, abs=1e-6)
+
+
+class Fitted(Exception):
+    """Ends a job where its first fit begins."""
+
+
+@pytest.mark.parametrize("job", [clj.train_classifiers, clj.feature_importances, clj.text_ablation])
+def test_a_small_table_is_fitted_in_one_task(spark, sf001, monkeypatch, job):
+    parts = []
+
+    def fit(rows, *_):
+        parts.append(rows.rdd.getNumPartitions())
+        raise Fitted
+
+    monkeypatch.setattr(clj.CL, "estimator", lambda kind: SimpleNamespace(fit=fit))
+    monkeypatch.setattr(clj.CL, "cross_validate", fit)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        with pytest.raises(Fitted):
+            job(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert parts == [1]

@@ -78,6 +78,17 @@ def features(rows: DataFrame, n_classes: int, extra: str | None = None) -> DataF
     return rows.withColumn("features", array_to_vector(vec)).withColumn("label", labelled("label", n_classes))
 
 
+def for_fitting(rows: DataFrame, most: int, least_rows: int = 2_000, most_rows: int = 200_000) -> DataFrame:
+    """``rows``, of which there are ``most`` at most, dealt by file to about one task for each core.
+
+    A fit reads its rows hundreds of times, and each task of a tree fit sends on the statistics of all open
+    nodes, however few rows it has. So the parts left by a shuffle, whose number the session sets for any table,
+    would cost far more than the arithmetic. A task gets ``least_rows`` to ``most_rows``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(cores, 1 + most // least_rows), most // most_rows), "filename")
+
+
 def estimator(kind: str, seed: int = 7):
     if kind == "logistic_regression":
         return LogisticRegression(family="multinomial", maxIter=100, regParam=0.0)

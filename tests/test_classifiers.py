@@ -56,7 +56,7 @@ class Fitted(Exception):
     """Ends a job where its first fit begins."""
 
 
-@pytest.mark.parametrize("job", [clj.train_classifiers, clj.feature_importances, clj.text_ablation])
+@pytest.mark.parametrize("job", [clj.train_classifiers, clj.cv_tuning, clj.feature_importances, clj.text_ablation])
 def test_a_small_table_is_fitted_in_one_task(spark, sf001, monkeypatch, job):
     parts = []
 

@@ -53,7 +53,7 @@ def cv_tuning(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     out = model_dir or run_dir(spark, "cv_tuning")
     classes = class_list(spark, data_dir)
     rows = CL.fold_by_patient(CL.eligible_rows(read_table(spark, data_dir, "image_embeddings"), classes))
-    data = CL.features(rows, len(classes)).select("features", "label", "fold").cache()
+    data = CL.features(_for_fitting(spark, data_dir, rows), len(classes)).select("features", "label", "fold").cache()
     results = []
     for kind in ("logistic_regression", "random_forest"):
         model, labels, metrics = CL.cross_validate(data, kind)

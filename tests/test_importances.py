@@ -4,11 +4,11 @@ import random
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from vitreo.operators.importances import exchange_losses, exchanged_values
+from vitreo.operators.importances import exchange_losses, exchanged_values, predicted
 from vitreo.plans import classifier_jobs as clj
 
 
@@ -41,6 +41,17 @@ def test_losses_equal_scoring_row_by_row(spark):
     assert losses == {0: (1, pytest.approx(wrong / 90, abs=0.02)), 1: (1, 0), 2: (1, 0)} and wrong > 20
 
 
+def test_classes_are_scored_side_by_side_with_the_same_predictions(spark):
+    rows = made_up_rows(spark, 90).select((F.col("embedding")[0] * 4).cast("int").cast("double").alias("label"),
+                                          array_to_vector("embedding").alias("features")).checkpoint()
+    model = PipelineModel([OneVsRest(classifier=GBTClassifier(maxIter=2, maxDepth=2, seed=1)).fit(rows)])
+    found, usual = predicted(model, rows), model.transform(rows)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, usual.select(found.columns).collect()))
+    assert found.select("prediction").distinct().count() == 4
+    losses = exchange_losses(rows.select("label", F.lit([0.5, 1.0, 7.0]).alias("embedding"), F.lit([0.1, 1.0, 7.0]).alias("exchanged")), model)
+    assert "array_insert" not in losses._jdf.queryExecution().optimizedPlan().toString()  # no list of scores grows from class to class
+
+
 def test_saved_classifiers_of_every_kind_are_compared(spark, sf0001, tmp_path):
     trained = {r.model_kind: r for r in clj.train_classifiers(spark, sf0001, str(tmp_path)).collect()}
     found = clj.permutation_importances(spark, sf0001, str(tmp_path)).collect()

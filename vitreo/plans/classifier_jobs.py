@@ -84,7 +84,9 @@ def permutation_importances(spark: SparkSession, data_dir: str, model_dir: str |
     if not model_dir:
         train_classifiers(spark, data_dir, models)
     split, _ = _eligible(spark, data_dir)
-    test = exchanged_values(split.where("is_test").select("filename", "label", "embedding"), "embedding", "filename").checkpoint()
+    test = exchanged_values(split.where("is_test").select("filename", "label", "embedding"), "embedding", "filename")
+    # Every row is scored once for each position, so a few hundred are work for a task, however small they are.
+    test = CL.for_fitting(test, read_table(spark, data_dir, "image_embeddings").count(), 200, 20_000).checkpoint()
     parts = [exchange_losses(test, CL.load_with_classes(spark, f"{models}/{kind}")[0]).select(
         F.lit(kind).alias("model_kind"), "position", "accuracy", "importance") for kind in CL.MODEL_KINDS]
     return reduce(DataFrame.unionByName, parts)

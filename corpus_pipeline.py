@@ -7,8 +7,6 @@ order of the document ids, so that rows with a repeated or NULL id are judged on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +15,8 @@ from vitreo.llm.chunk_encoding import encode_documents
 from vitreo.llm.decontamination import contaminated
 from vitreo.llm.quality_model import fit_quality_model, grade
 from vitreo.llm.queries import table, tokenizer_file
-from vitreo.llm.repeats import kept_bytes, repeated_spans
+from vitreo.llm.repeats import kept_bytes, map_spans
 from vitreo.llm.simhash import simhash_groups
-from vitreo.llm.tasks import map_batches
 from vitreo.session import run_dir
 
 
@@ -45,13 +42,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Of a character that a removed passage cuts in two, nothing stays.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [kept_bytes(t.as_py().encode(), s.as_py()).decode(errors="ignore")
-                     for t, s in zip(batch.column(1), batch.column(2))]
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
+    def cut(texts: pa.Array, spans: list[list[dict]]) -> list[pa.Array]:
+        return [pa.array([kept_bytes(t.as_py().encode(), s).decode(errors="ignore") for t, s in zip(texts, spans)], pa.string())]
 
-    texts = map_batches(repeated_spans(docs, length=50, id_column="row"), cut, "row long, text string").where("trim(text) != ''")
+    texts = map_spans(docs, cut, "text string", length=50, id_column="row").where("trim(text) != ''")
     return (docs.drop("text", "n_chars").join(texts, "row")
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 

@@ -1,10 +1,13 @@
 """The document operators against brute force and the tokenizer library. All texts are made up."""
 
+import os
 import random
 import re
+import sys
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,8 +16,9 @@ from vitreo.llm.chunk_dedup import shared_chunks
 from vitreo.llm.chunk_encoding import encode_documents
 from vitreo.llm.chunks import chunk_places
 from vitreo.llm.license_scan import license_scan
-from vitreo.llm.repeats import common_strings, repeated_spans, stretches
+from vitreo.llm.repeats import common_strings, kept_bytes, map_spans, repeated_spans, stretches
 from vitreo.llm.simhash import simhash_groups
+from vitreo.llm.tasks import map_batches
 from vitreo.llm.token_counts import token_counts
 
 
@@ -152,3 +156,31 @@ def test_empty_tables(odd_docs, tokenizer):
     for made in (encode_documents(none, tokenizer), token_counts(none, tokenizer), repeated_spans(none),
                  simhash_groups(none), shared_chunks(none), license_scan(none)):
         assert made.collect() == []
+
+
+def test_workers_give_freed_memory_back(spark):
+    def fill(batches):
+        many = [bytes(600) for _ in range(400_000)]
+        sys.made_last = bytes(600)  # like a cache, it stays above the freed memory
+        yield from batches
+        del many
+
+    def measure(batches):
+        for batch in batches:
+            used = int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+            yield pa.record_batch([pa.array([os.getpid()] * len(batch)), pa.array([used] * len(batch))], ["pid", "used"])
+
+    def workers():
+        return {r.pid: r.used for r in map_batches(spark.range(0, 64, 1, 64), measure, "pid long, used long").collect()}
+
+    before = workers()
+    map_batches(spark.range(0, 64, 1, 64), fill, "id long").collect()
+    assert all(used < before.get(pid, 150) + 120 for pid, used in workers().items())
+
+
+def test_texts_are_cut_where_their_spans_are_found(spark):
+    docs = spark.createDataFrame([(1, "a" * 60), (2, "b" + "a" * 60)], "doc_id long, text string")
+    cut = map_spans(docs, lambda texts, spans: [pa.array([kept_bytes(t.as_py().encode(), s).decode() for t, s in zip(texts, spans)])],
+                    "text string")
+    spans = repeated_spans(docs).collect()
+    assert {r.doc_id: r.text for r in cut.collect()} == {r.doc_id: kept_bytes(r.text.encode(), r.spans).decode() for r in spans}

@@ -14,7 +14,7 @@ never what is found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -287,6 +287,17 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     NULL id come back without spans and never count as an earlier document. Common strings are looked for in about
     ``sample`` documents.
     """
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    return map_spans(docs, lambda texts, spans: [texts, pa.array(spans, kind)],
+                     "text string, spans array<struct<start:int,end:int>>", length, id_column, text_column, sample)
+
+
+def map_spans(docs: DataFrame, result: Callable[[pa.Array, list[list[dict]]], list[pa.Array]], columns: str,
+              length: int = 50, id_column: str = "doc_id", text_column: str = "text", sample: int = 4000) -> DataFrame:
+    """``id_column`` and ``columns``, which ``result`` makes from some texts and the spans of each (see ``repeated_spans``).
+
+    It runs in the task that finds the spans; a second Python step after it would take a second worker, with memory of its own.
+    """
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     # Stretches of a few dozen bytes each: the small table that both following steps read.
@@ -296,6 +307,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     settled = compared.where("key IS NULL").drop("key")
     windows = settled.unionByName(shared_windows(texts, compared.where("key IS NOT NULL"), length))
 
+    names = [id_column, *(c.split()[0] for c in columns.split(", "))]
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
@@ -303,9 +316,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                 starts, counts = parts.values.flatten() if parts.is_valid else ([], [])
                 spans.append([{"start": s, "end": e} for s, e in cover(
                     starts.to_numpy(), counts.to_numpy(), length)] if len(starts) else [])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(spans, kind)], [id_column, "text", "spans"])
+            yield pa.record_batch([batch.column(0), *result(batch.column(1), spans)], names)
 
     lists = windows.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
     return map_batches(texts.join(lists, "id", "left").select("id", "text", "parts"), merge,
-                       f"`{id_column}` long, text string, spans array<struct<start:int,end:int>>")
+                       f"`{id_column}` long, {columns}")
